@@ -43,3 +43,4 @@ def is_unsigned_int(value) -> Column:
 def full_match(value, pattern: str) -> Column:
     """True when the whole text matches; null or no match gives False."""
     return F.coalesce(_col(value).rlike(f"^(?:{pattern})$"), F.lit(False))
+
