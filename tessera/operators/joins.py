@@ -18,10 +18,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 def cogroup_lists(left: DataFrame, right: DataFrame, key_l: str, key_r: str, val_l: str, val_r: str,
                   key: str, out_l: str, out_r: str) -> DataFrame:
-    """For each key on either side: the sorted value lists of both sides (empty when a side has
-    none).  Each side is aggregated before the full join, so only one row per key is shuffled."""
-    a = left.groupBy(F.col(key_l).alias(key)).agg(F.sort_array(F.collect_list(val_l)).alias(out_l))
-    b = right.groupBy(F.col(key_r).alias(key)).agg(F.sort_array(F.collect_list(val_r)).alias(out_r))
+    """For each key on either side: the ascending value lists of both sides, nulls kept and
+    placed last (empty when a side has no row).  Each side is aggregated before the full join,
+    so only one row per key meets the join."""
+    def values(v):
+        return F.array_sort(F.transform(F.collect_list(F.struct(F.col(v).alias("v"))), lambda s: s["v"]))
+    a = left.groupBy(F.col(key_l).alias(key)).agg(values(val_l).alias(out_l))
+    b = right.groupBy(F.col(key_r).alias(key)).agg(values(val_r).alias(out_r))
     empty = F.array().cast(a.schema[out_l].dataType)
     return (a.join(b, a[key].eqNullSafe(b[key]), "full")
              .select(F.coalesce(a[key], b[key]).alias(key),
