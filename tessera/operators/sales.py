@@ -102,9 +102,13 @@ def rate_limit(requests: DataFrame, keys: list[str], seconds: int = 5, max_count
     return ordered.mapInPandas(fold, schema)
 
 
-def activity_sessions(requests: DataFrame, key: str, ts: str, gap: str = "2 days") -> DataFrame:
+def activity_sessions(requests: DataFrame, key: str, ts: str, gap: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
     """Sessions per key that end after ``gap`` of silence, as Spark session windows (merged
-    per partition before the shuffle): start, end (first and last event) and event count."""
-    grouped = requests.groupBy(key, F.session_window(ts, gap).alias("_s")).agg(
+    per partition before the shuffle): start, end (first and last event) and event count.
+
+    An event exactly ``gap`` after the previous one starts a new session, while Spark merges
+    session windows that touch, so the window is one microsecond shorter than the gap."""
+    micros = (gap.days * 86_400 + gap.seconds) * 1_000_000 + gap.microseconds - 1
+    grouped = requests.groupBy(key, F.session_window(ts, f"{micros} microseconds").alias("_s")).agg(
         F.min(ts).alias("start"), F.max(ts).alias("end"), F.count(F.lit(1)).alias("events"))
     return grouped.select(key, "start", "end", "events")

@@ -171,7 +171,7 @@ def rate_limit(spark: SparkSession, data_dir: str, seconds: int = 5, max_count:
     return sales.rate_limit(req, ["uri", "user_id"], seconds, max_count)
 
 
-def activity_sessions(spark: SparkSession, data_dir: str, gap: str = "2 days") -> DataFrame:
+def activity_sessions(spark: SparkSession, data_dir: str, gap: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
     """Login sessions per token, each use renewing a ``gap`` expiry."""
     req = _requests(spark, data_dir).where(F.col("token").isNotNull()).dropDuplicates(["request_id"])
     return sales.activity_sessions(req.select("token", "ts"), "token", "ts", gap)
