@@ -9,19 +9,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+SPAN_TYPE = "array<struct<kind:string,start:int,end:int,term:string>>"
 
-def regex_spans(text, pattern: str) -> Column:
-    """Leftmost-longest, non-overlapping matches of ``pattern`` in each text as an array of
-    (start, end, term) with code-point offsets, end exclusive.
 
-    Spark has no built-in that returns match positions, so this small Arrow-batched helper runs
-    the scan inside each task; it needs no shuffle, unlike rebuilding offsets from extracted
-    pieces with a window per document."""
-    rx = re.compile(pattern, re.S)
+def regex_spans(text, patterns) -> Column:
+    """All leftmost-longest, non-overlapping matches of each pattern in each text, as an array
+    of (kind, start, end, term) with code-point offsets, end exclusive.
 
-    @pandas_udf("array<struct<start:int,end:int,term:string>>")
+    ``patterns`` is a list of (kind, regular expression); every pattern is scanned on its own,
+    so matches of different patterns may overlap.  Spark has no built-in that returns match
+    positions, so this small Arrow-batched helper scans each text once per pattern inside the
+    task that holds it, without any shuffle."""
+    compiled = [(kind, re.compile(p, re.S)) for kind, p in patterns]
+
+    @pandas_udf(SPAN_TYPE)
     def spans(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else [(m.start(), m.end(), m.group(0)) for m in rx.finditer(t)]
-                          for t in texts])
+        out = []
+        for t in texts:
+            if t is None:
+                out.append(None)
+                continue
+            out.append([(kind, m.start(), m.end(), m.group(0)) for kind, rx in compiled for m in rx.finditer(t)])
+        return pd.Series(out)
 
     return spans(F.col(text) if isinstance(text, str) else text)

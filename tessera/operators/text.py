@@ -55,24 +55,48 @@ CN_NUMERALS = "〇零一二两三四五六七八九十百千万亿"
 CN_UNITS = ["个", "辆", "元", "次", "条", "篇", "年", "天", "公里"]
 CJK_RANGE = "一-鿿"
 
+CJK_RUN = f"[{CJK_RANGE}]+"
+# A measure word right after a numeral or an ASCII digit, i.e. where a number run ends.
+UNIT_AFTER_NUMBER = "(?<=[0-9" + CN_NUMERALS + "])(?:" + "|".join(sorted(CN_UNITS, key=len, reverse=True)) + ")"
+QUANTITY_PATTERNS = [("TYPE_CNUM", f"[{CN_NUMERALS}]+"), ("TYPE_COUNT", UNIT_AFTER_NUMBER)]
+
 # Stop words dropped after segmentation.
 STOP_WORDS = ["的", "了", "和", "是", "在", "也", "就", "都", "a", "an", "the", "of", "and"]
 
 
+def span_rows(docs: DataFrame, norm: str, patterns, id_col: str = "id") -> DataFrame:
+    """One row (id, kind, start, end, term) per match of each (kind, pattern)."""
+    spans = docs.select(F.col(id_col).alias("id"), F.explode(regex_spans(norm, patterns)).alias("_s"))
+    return spans.select("id", F.col("_s.kind").alias("kind"), F.col("_s.start").alias("start"),
+                        F.col("_s.end").alias("end"), F.col("_s.term").alias("term"))
+
+
 def pattern_tokens(docs: DataFrame, norm: str, pattern: str, kind: str, id_col: str = "id") -> DataFrame:
     """Leftmost-longest, non-overlapping matches of ``pattern`` with code-point offsets."""
-    spans = docs.select(F.col(id_col).alias("id"), F.explode(regex_spans(norm, pattern)).alias("_s"))
-    return spans.select("id", F.col("_s.start").alias("start"), F.col("_s.end").alias("end"),
-                        F.col("_s.term").alias("term"), F.lit(kind).alias("type"))
+    return span_rows(docs, norm, [(kind, pattern)], id_col).select(
+        "id", "start", "end", "term", F.col("kind").alias("type"))
+
+
+def _alnum_from_spans(docs: DataFrame, norm: str, id_col: str) -> DataFrame:
+    """Letter and number tokens of every text in one scan; coinciding spans are resolved inside
+    each text's array (sorted by span, then pattern priority), so no shuffle is needed."""
+    prio = {k: i for i, (k, _) in enumerate(ALNUM_PATTERNS)}
+    rank = F.create_map(*[x for k, i in prio.items() for x in (F.lit(k), F.lit(i))])
+    found = docs.select(F.col(id_col).alias("id"), regex_spans(norm, ALNUM_PATTERNS).alias("_arr"))
+    keyed = F.transform("_arr", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
+                                                    rank[s["kind"]].alias("p"), s["term"].alias("term"),
+                                                    s["kind"].alias("kind")))
+    ordered = found.select("id", F.array_sort(keyed).alias("_ord"))
+    prev = lambda i: F.element_at(F.col("_ord"), i)
+    first = F.filter("_ord", lambda s, i: (i == 0) | ~((prev(i)["start"] == s["start"]) & (prev(i)["end"] == s["end"])))
+    toks = ordered.select("id", F.explode(first).alias("_t"))
+    return toks.select("id", F.col("_t.start").alias("start"), F.col("_t.end").alias("end"),
+                       F.col("_t.term").alias("term"), F.col("_t.kind").alias("type"))
 
 
 def alnum_tokens(docs: DataFrame, norm: str = "norm", id_col: str = "id") -> DataFrame:
     """ENGLISH, ARABIC and LETTER tokens; where spans coincide the first kind in that order wins."""
-    parts = [pattern_tokens(docs, norm, p, k, id_col).withColumn("_prio", F.lit(i))
-             for i, (k, p) in enumerate(ALNUM_PATTERNS)]
-    allt = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    best = allt.groupBy("id", "start", "end").agg(F.min_by(F.struct("term", "type"), "_prio").alias("_t"))
-    return best.select("id", "start", "end", F.col("_t.term").alias("term"), F.col("_t.type").alias("type"))
+    return _alnum_from_spans(docs, norm, id_col)
 
 
 def dictionary_from_tags(articles: DataFrame, tags: str = "tags") -> DataFrame:
@@ -82,20 +106,11 @@ def dictionary_from_tags(articles: DataFrame, tags: str = "tags") -> DataFrame:
     return t.select(w.alias("word")).where(F.col("word").rlike(f"^[{CJK_RANGE}]+$")).distinct()
 
 
-def dictionary_tokens(docs: DataFrame, dictionary: DataFrame, norm: str = "norm", id_col: str = "id",
-                      max_dictionary: int = 5_000_000) -> DataFrame:
-    """CN_WORD for every occurrence of every dictionary word (overlaps kept) and CN_CHAR for
-    each CJK character inside no word occurrence.
-
-    Dictionary words consist of CJK ideographs only, so matches lie inside maximal CJK runs:
-    each run is cut into (position, length) candidates for the distinct word lengths and the
-    candidates are joined to the dictionary (broadcast after a size check)."""
+def _dictionary_from_runs(runs: DataFrame, dictionary: DataFrame, max_dictionary: int) -> DataFrame:
     words = dictionary.select(F.col("word").alias("term")).distinct()
     lengths = sorted(r[0] for r in words.select(F.length("term")).distinct().collect()) or [1]
-    runs = pattern_tokens(docs, norm, f"[{CJK_RANGE}]+", "_RUN", id_col).select(
-        "id", F.col("start").alias("run_start"), F.col("term").alias("run"))
-    chars = runs.select("id", "run_start", "run",
-                        F.explode(F.sequence(F.lit(0), F.length("run") - 1)).alias("k"))
+    runs = runs.select("id", F.col("start").alias("run_start"), F.col("term").alias("run"))
+    chars = runs.select("id", "run_start", "run", F.explode(F.sequence(F.lit(0), F.length("run") - 1)).alias("k"))
     cands = (chars.select("id", "run_start", "run", "k", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("len"))
                   .where(F.col("k") + F.col("len") <= F.length("run"))
                   .select("id", (F.col("run_start") + F.col("k")).cast("int").alias("start"), "len",
@@ -112,34 +127,40 @@ def dictionary_tokens(docs: DataFrame, dictionary: DataFrame, norm: str = "norm"
     return cn_words.unionByName(singles)
 
 
+def dictionary_tokens(docs: DataFrame, dictionary: DataFrame, norm: str = "norm", id_col: str = "id",
+                      max_dictionary: int = 5_000_000) -> DataFrame:
+    """CN_WORD for every occurrence of every dictionary word (overlaps kept) and CN_CHAR for
+    each CJK character inside no word occurrence.
+
+    Dictionary words consist of CJK ideographs only, so matches lie inside maximal CJK runs:
+    each run is cut into (position, length) candidates for the distinct word lengths and the
+    candidates are joined to the dictionary (broadcast after a size check)."""
+    runs = span_rows(docs, norm, [("RUN", CJK_RUN)], id_col)
+    return _dictionary_from_runs(runs, dictionary, max_dictionary)
+
+
 def quantity_tokens(docs: DataFrame, norm: str = "norm", id_col: str = "id") -> DataFrame:
     """TYPE_CNUM for maximal numeral runs; TYPE_COUNT for a measure word that starts exactly
     where a numeral run or a run of ASCII digits ends (number and unit stay separate)."""
-    cnum = pattern_tokens(docs, norm, f"[{CN_NUMERALS}]+", "TYPE_CNUM", id_col)
-    digits = pattern_tokens(docs, norm, "[0-9]+", "_DIGITS", id_col)
-    ends = cnum.select("id", "end").unionByName(digits.select("id", "end")).distinct()
-    text = docs.select(F.col(id_col).alias("id"), F.col(norm).alias("_norm"))
-    after = ends.join(text, "id")
-    units_by_len = sorted(CN_UNITS, key=len, reverse=True)
-    unit = None
-    for u in units_by_len:
-        hit = F.substring(F.col("_norm"), F.col("end") + 1, len(u)) == u
-        unit = F.when(hit, F.lit(u)) if unit is None else unit.when(hit, F.lit(u))
-    counts = after.withColumn("term", unit).where(F.col("term").isNotNull()).select(
-        "id", F.col("end").alias("start"), (F.col("end") + F.length("term")).cast("int").alias("end"),
-        "term", F.lit("TYPE_COUNT").alias("type"))
-    return cnum.unionByName(counts)
+    return span_rows(docs, norm, QUANTITY_PATTERNS, id_col).select(
+        "id", "start", "end", "term", F.col("kind").alias("type"))
 
 
 def remove_stopwords(tokens: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     return tokens.where(~F.col("term").isin(list(stop_words)))
 
 
-def analyze(docs: DataFrame, text: str, dictionary: DataFrame, id_col: str = "id") -> DataFrame:
+def analyze(docs: DataFrame, text: str, dictionary: DataFrame, id_col: str = "id",
+            max_dictionary: int = 5_000_000) -> DataFrame:
     """All tokens of a text column after normalising: letters and numbers, dictionary words and
-    single characters, numerals and measure words, without stop words."""
+    single characters, numerals and measure words, without stop words.
+
+    Numerals, measure words and CJK runs come from one scan of every text; letter and number
+    tokens from a second that also settles coinciding spans in place."""
     normed = docs.select(F.col(id_col).alias("id"), normalize(text).alias("norm")) \
         .where(F.col("norm").isNotNull() & (F.col("norm") != ""))
-    toks = (alnum_tokens(normed).unionByName(dictionary_tokens(normed, dictionary))
-            .unionByName(quantity_tokens(normed)))
+    spans = span_rows(normed, "norm", QUANTITY_PATTERNS + [("RUN", CJK_RUN)])
+    quantity = spans.where(F.col("kind") != "RUN").select("id", "start", "end", "term", F.col("kind").alias("type"))
+    words = _dictionary_from_runs(spans.where(F.col("kind") == "RUN"), dictionary, max_dictionary)
+    toks = _alnum_from_spans(normed, "norm", "id").unionByName(words).unionByName(quantity)
     return remove_stopwords(toks).select(*TOKEN_COLUMNS)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tessera.functions.text import split_keep_inner, text_lines
 from tessera.operators.aggregates import word_class, word_counts
 from tessera.sources.files import read_lines, write_tsv
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case-sensitive counts of space-separated words over every document."""
-    return word_counts(read_table(spark, data_dir, "documents", "text"), "text")
+    return word_counts(spread(read_table(spark, data_dir, "documents", "text")), "text")
 
 
 WORDS_SQL = r"""
@@ -60,7 +60,7 @@ def postings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return postings(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    return postings(spread(read_table(spark, data_dir, "documents", "doc_id", "text")))
 
 
 INVERTED_INDEX_SQL = f"""

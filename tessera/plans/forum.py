@@ -15,11 +15,11 @@ from tessera.session import work_path
 from tessera.sources import access_log as al
 from tessera.sources import ip_rules as ipr
 from tessera.sources.files import read_lines, recompress_text, write_tsv
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return al.parse_access_log(read_table(spark, data_dir, "access_log", "file", "line"))
+    return al.parse_access_log(spread(read_table(spark, data_dir, "access_log", "file", "line")))
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tessera.operators import search, text
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.session import work_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 def _articles(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    return read_table(spark, data_dir, "articles", *cols)
+    return spread(read_table(spark, data_dir, "articles", *cols))
 
 
 def _normed(spark: SparkSession, data_dir: str) -> DataFrame:

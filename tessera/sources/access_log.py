@@ -26,20 +26,20 @@ def parse_access_log(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ip, local_time (timestamp without zone, as written), zone, request, status, bytes
     and valid to every row; other columns are kept."""
     ln = F.col(line)
-    bracket = r"^[^\[]*\[([^\]]*)\]"
-    # Stage 1: positions and the bracketed text, each computed once.
+    # Stage 1: positions of the separators and the bracketed text, each computed once.
+    open_b = F.instr(ln, "[")
+    after_open = F.substring(ln, open_b + 1, F.lit(1 << 30))
     staged = df.withColumns({
-        "_dash": F.locate("- -", ln),
-        "_inner": F.when(ln.rlike(bracket), F.regexp_extract(ln, bracket, 1)),
-        "_q1": F.locate('"', ln),
-        "_ql": F.length(ln) - F.locate('"', F.reverse(ln)) + 1,
+        "_dash": F.instr(ln, "- -"),
+        "_inner": F.when((open_b > 0) & (F.instr(after_open, "]") > 0), F.substring_index(after_open, "]", 1)),
+        "_q1": F.instr(ln, '"'),
+        "_ql": F.length(ln) - F.instr(F.reverse(ln), '"') + 1,
     })
     inner = F.col("_inner")
     has_quotes = (F.col("_q1") > 0) & (F.col("_ql") > F.col("_q1"))
-    # Stage 2: the time parts and the fields after the request.
+    # Stage 2: the time parts (d, MMM, yyyy, HH, mm, ss, zone) and the fields after the request.
     staged = staged.withColumns({
-        "_tparts": F.when(F.coalesce(inner.rlike(_TIME), F.lit(False)),
-                          F.array(*[F.regexp_extract(inner, _TIME, i) for i in range(1, 8)])),
+        "_tparts": F.when(F.coalesce(inner.rlike(_TIME), F.lit(False)), F.split(inner, "[/: ]")),
         "_tail": F.when(has_quotes, F.split(F.trim(F.substring(ln, F.col("_ql") + 1, F.lit(1 << 30))), " +")),
         "_ip": F.when(F.col("_dash") > 0, F.trim(F.substring(ln, F.lit(1), F.col("_dash") - 1))),
         "_request": F.when(has_quotes, F.substring(ln, F.col("_q1") + 1, F.col("_ql") - F.col("_q1") - 1)),
@@ -55,11 +55,10 @@ def parse_access_log(df: DataFrame, line: str = "line") -> DataFrame:
     })
     valid = (F.coalesce(F.col("_ip") != "", F.lit(False)) & F.col("_local_time").isNotNull()
              & F.col("_request").isNotNull() & F.col("_status").isNotNull())
-    parsed = parsed.withColumn("valid", valid)
-    keep = lambda c: F.when(F.col("valid"), F.col(f"_{c}")).alias(c)
-    others = [c for c in df.columns]
-    return parsed.select(*others, keep("ip"), keep("local_time"), keep("zone"), keep("request"),
-                         keep("status"), keep("bytes"), "valid")
+    fields = [F.when(valid, F.col(f"_{c}")).alias(c) for c in ("ip", "local_time", "zone", "request", "status", "bytes")]
+    # The parsed fields leave through a generator: filters on them (valid, request) then stay
+    # above it instead of being pushed down and re-evaluating the whole parse a second time.
+    return parsed.select(*df.columns, F.inline(F.array(F.struct(*fields, valid.alias("valid")))))
 
 
 # Request prefixes of static files and avatar calls, which are not page views.
