@@ -48,13 +48,27 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.analyze(_articles(spark, data_dir, "id", "content"), "content", _dictionary(spark, data_dir))
 
 
-def index_articles(articles: DataFrame, dictionary: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Postings and field lengths: title and content analysed, author kept whole, url stored only."""
+TEXT_FIELDS = ("title", "content")
+
+
+def index_articles(articles: DataFrame, dictionary: DataFrame, base: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Postings and field lengths: title and content analysed, author kept whole, url stored only.
+
+    With ``base`` the tokens of both text fields are computed once and stored there first, so
+    postings, lengths and the sort sample of the postings all read stored tokens instead of
+    tokenizing the corpus again for each of them."""
     def nonempty(c):
         return articles.where(F.col(c).isNotNull() & (F.col(c) != "")).select("id")
-    tokens = {f: text.analyze(articles.select("id", f), f, dictionary) for f in ("title", "content")}
-    return search.build_postings(tokens, {"author": articles.select("id", F.col("author").alias("value"))},
-                                 {f: nonempty(f) for f in ("title", "content")})
+    tokens = None
+    for f in TEXT_FIELDS:
+        t = text.analyze(articles.select("id", f), f, dictionary).withColumn("field", F.lit(f))
+        tokens = t if tokens is None else tokens.unionByName(t)
+    if base is not None:
+        tokens.write.mode("overwrite").parquet(f"{base}/tokens")
+        tokens = articles.sparkSession.read.parquet(f"{base}/tokens")
+    by_field = {f: tokens.where(F.col("field") == f).drop("field") for f in TEXT_FIELDS}
+    return search.build_postings(by_field, {"author": articles.select("id", F.col("author").alias("value"))},
+                                 {f: nonempty(f) for f in TEXT_FIELDS})
 
 
 def write_index(postings: DataFrame, lengths: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
@@ -70,9 +84,10 @@ def write_index(postings: DataFrame, lengths: DataFrame, base: str) -> tuple[Dat
 def _index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Build the article index once and store it in the work folder; queries read the stored
     index instead of re-tokenizing the corpus for every branch of their plan."""
+    base = work_path(spark, "article_index")
     postings, lengths = index_articles(_articles(spark, data_dir, "id", "title", "content", "author"),
-                                       _dictionary(spark, data_dir))
-    return write_index(postings, lengths, work_path(spark, "article_index"))
+                                       _dictionary(spark, data_dir), base)
+    return write_index(postings, lengths, base)
 
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
