@@ -117,3 +117,42 @@ def boolean_search(postings: DataFrame, lengths: DataFrame, field: str, must: Se
     scores = weights.where(F.col("term").isin(scoring)).groupBy("doc_id").agg(F.sum("weight").alias("_s"))
     return hits.join(scores, "doc_id", "left").select(
         F.col("doc_id").alias("id"), F.round(F.coalesce("_s", F.lit(0.0)), 6).alias("score"))
+
+
+def keyword_pieces(query_tokens: DataFrame, quick: bool = False) -> DataFrame:
+    """Pieces of smart-segmented keywords, as (query_id, piece, i, term, offset) rows.
+
+    Tokens come in offset order; a run of adjacent single-character tokens is glued into one
+    phrase piece, every longer token is a piece of its own.  In quick mode single characters
+    are dropped when longer tokens cover more than half of the token text."""
+    W = Window
+    t = query_tokens.select(F.col("id").alias("query_id"), "start", "end", "term")
+    w = W.partitionBy("query_id").orderBy("start", "end")
+    single = (F.col("end") - F.col("start")) == 1
+    t = t.withColumn("_single", single).withColumn("_prev_end", F.lag("end").over(w)) \
+         .withColumn("_prev_single", F.lag(single).over(w))
+    glued = F.col("_single") & F.coalesce(F.col("_prev_single"), F.lit(False)) & (F.col("_prev_end") == F.col("start"))
+    t = t.withColumn("piece", F.sum(F.when(glued, 0).otherwise(1)).over(w))
+    if quick:
+        totals = t.groupBy("query_id").agg(F.sum(F.col("end") - F.col("start")).alias("_all"),
+                                          F.sum(F.when(~F.col("_single"), F.col("end") - F.col("start"))
+                                                .otherwise(0)).alias("_long"))
+        t = t.join(totals, "query_id").where(~(F.col("_single") & (F.col("_long") * 2 > F.col("_all"))))
+    first = F.min("start").over(W.partitionBy("query_id", "piece"))
+    return t.select("query_id", "piece", F.row_number().over(W.partitionBy("query_id", "piece").orderBy("start")).alias("i"),
+                    "term", (F.col("start") - first).alias("offset"))
+
+
+def keyword_search(postings: DataFrame, pieces: DataFrame, field: str) -> DataFrame:
+    """Documents holding every piece of a query in ``field``: a one-token piece as a term, a
+    longer piece as a phrase (its tokens at the same relative character offsets)."""
+    p = (postings.where(F.col("field") == field).select("term", "doc_id", F.explode("positions").alias("pos")))
+    hits = pieces.join(p, "term").select("query_id", "piece", "i", "doc_id", (F.col("pos") - F.col("offset")).alias("anchor"))
+    sizes = pieces.groupBy("query_id", "piece").agg(F.countDistinct("i").alias("_k"))
+    per_piece = (hits.groupBy("query_id", "piece", "doc_id", "anchor").agg(F.countDistinct("i").alias("_n"))
+                     .join(sizes, ["query_id", "piece"]).where(F.col("_n") == F.col("_k"))
+                     .select("query_id", "piece", "doc_id").distinct())
+    n_pieces = pieces.groupBy("query_id").agg(F.countDistinct("piece").alias("_p"))
+    return (per_piece.groupBy("query_id", "doc_id").agg(F.count(F.lit(1)).alias("_m"))
+                     .join(n_pieces, "query_id").where(F.col("_m") == F.col("_p"))
+                     .select("query_id", F.col("doc_id").alias("id")))

@@ -164,3 +164,81 @@ def analyze(docs: DataFrame, text: str, dictionary: DataFrame, id_col: str = "id
     words = _dictionary_from_runs(spans.where(F.col("kind") == "RUN"), dictionary, max_dictionary)
     toks = _alnum_from_spans(normed, "norm", "id").unionByName(words).unionByName(quantity)
     return remove_stopwords(toks).select(*TOKEN_COLUMNS)
+
+
+def _path_key(path):
+    """Preference of a token path: most characters covered, fewest tokens, widest span, latest
+    end, largest product of lengths, largest sum of position x length."""
+    covered = sum(e - s for s, e, *_ in path)
+    begin, end = path[0][0], path[-1][1]
+    product, weighted = 1, 0
+    for i, (s, e, *_) in enumerate(path, 1):
+        product *= e - s
+        weighted += i * (e - s)
+    return covered, -len(path), end - begin, end, product, weighted
+
+
+def _forward(tokens, start_path):
+    """Extend a path with every following token that does not overlap the path's last token;
+    also return the tokens skipped because they conflict."""
+    path, skipped = list(start_path), []
+    for t in tokens:
+        if path and t[0] < path[-1][1]:
+            skipped.append(t)
+        else:
+            path.append(t)
+    return path, skipped
+
+
+def best_path(cluster):
+    """One non-overlapping path through a cluster of overlapping tokens (sorted by start, end):
+    the greedy path, plus for every token it skipped a path that keeps the greedy tokens before
+    it, takes it, and continues greedily; the most preferred candidate wins."""
+    greedy, skipped = _forward(cluster, [])
+    best, best_key = greedy, _path_key(greedy)
+    for c in skipped:
+        head = [t for t in greedy if t[1] <= c[0]]
+        rest = [t for t in cluster if t[0] >= c[1]]
+        cand, _ = _forward(rest, head + [c])
+        key = _path_key(cand)
+        if key > best_key:
+            best, best_key = cand, key
+    return best
+
+
+def resolve_overlaps(tokens: DataFrame) -> DataFrame:
+    """Smart-mode segmentation: within every cluster of overlapping tokens of a document keep
+    one non-overlapping path (see :func:`best_path`); tokens that overlap nothing stay.
+
+    Rows are hash-partitioned by document and sorted by offset inside each partition, so one
+    pass over the sorted rows meets each cluster as a run of consecutive rows and holds only
+    that cluster in memory."""
+    import pandas as pd
+
+    schema = "id bigint, start int, end int, term string, type string"
+
+    def choose(batches):
+        cur_id, cluster, reach = None, [], -1
+        out = []
+
+        def flush():
+            if cluster:
+                for s, e, term, kind in best_path(cluster):
+                    out.append((cur_id, s, e, term, kind))
+
+        for pdf in batches:
+            for rid, s, e, term, kind in zip(pdf["id"], pdf["start"], pdf["end"], pdf["term"], pdf["type"]):
+                if rid != cur_id or s >= reach:
+                    flush()
+                    cluster, reach, cur_id = [], -1, rid
+                cluster.append((int(s), int(e), term, kind))
+                reach = max(reach, int(e))
+            if len(out) > 10_000:
+                yield pd.DataFrame(out, columns=["id", "start", "end", "term", "type"])
+                out = []
+        flush()
+        if out:
+            yield pd.DataFrame(out, columns=["id", "start", "end", "term", "type"])
+
+    ordered = tokens.select(*TOKEN_COLUMNS).repartition("id").sortWithinPartitions("id", "start", F.col("end").desc())
+    return ordered.mapInPandas(choose, schema)

@@ -174,6 +174,23 @@ SELECT id, author FROM articles WHERE author IS DISTINCT FROM 'amy0' UNION ALL S
 """
 
 
+def resolve_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smart-mode content tokens: one non-overlapping path per cluster of overlapping tokens."""
+    return text.resolve_overlaps(remove_stopwords(spark, data_dir))
+
+
+# Keyword-search queries: (query id, keywords).
+KEYWORD_QUERIES = [(1, "数据分析"), (2, "共享单车 北京"), (3, "spark 集群 计算"), (4, "一百元")]
+
+
+def keyword_search(spark: SparkSession, data_dir: str, queries=KEYWORD_QUERIES, quick: bool = False) -> DataFrame:
+    """Articles whose content holds every piece of the smart-segmented keywords."""
+    postings, _ = _index(spark, data_dir)
+    q = spark.createDataFrame(queries, "id int, text string")
+    toks = text.resolve_overlaps(text.analyze(q, "text", _dictionary(spark, data_dir)))
+    return search.keyword_search(postings, search.keyword_pieces(toks, quick), "content")
+
+
 def author_buckets(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The ten authors with most documents (exact text, nulls skipped)."""
     counts = _articles(spark, data_dir, "author").where(F.col("author").isNotNull()) \

@@ -179,3 +179,57 @@ def test_boolean_search_semantics(spark, medium_dir):
     content = postings.where(F.col("field") == "content")
     has = lambda t: {r.doc_id for r in content.where(F.col("term") == t).collect()}
     assert hits == has("数据") - has("秒杀")
+
+
+def test_best_path_prefers_coverage_then_fewer_tokens():
+    # Overlapping candidates over "ABCD": AB, BC, CD, ABC, D
+    cluster = sorted([(0, 2, "ab", "W"), (1, 3, "bc", "W"), (2, 4, "cd", "W"), (0, 3, "abc", "W"), (3, 4, "d", "W")],
+                     key=lambda t: (t[0], -t[1]))
+    best = text.best_path(cluster)
+    assert [t[2] for t in best] == ["ab", "cd"]
+
+
+def test_resolve_overlaps_gives_non_overlapping_paths(spark, medium_dir):
+    toks = news.remove_stopwords(spark, medium_dir)
+    chosen = text.resolve_overlaps(toks)
+    by = collections.defaultdict(list)
+    for r in chosen.collect():
+        by[r.id].append((r.start, r.end))
+    for spans in by.values():
+        spans.sort()
+        assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+    # Every token that overlaps no other token survives unchanged.
+    allt = collections.defaultdict(list)
+    for r in toks.collect():
+        allt[r.id].append((r.start, r.end))
+    for d, spans in allt.items():
+        for s, e in spans:
+            if sum(1 for s2, e2 in spans if s2 < e and s < e2) == 1:
+                assert (s, e) in by[d]
+
+
+def test_keyword_search_requires_every_piece(spark, medium_dir):
+    got = {(r.query_id, r.id) for r in news.keyword_search(spark, medium_dir).collect()}
+    postings, _ = news._index(spark, medium_dir)
+    content = collections.defaultdict(dict)
+    for r in postings.where(F.col("field") == "content").collect():
+        content[r.doc_id][r.term] = set(r.positions)
+    q = spark.createDataFrame(news.KEYWORD_QUERIES, "id int, text string")
+    toks = text.resolve_overlaps(text.analyze(q, "text", news._dictionary(spark, medium_dir)))
+    from tessera.operators import search
+    pieces = collections.defaultdict(lambda: collections.defaultdict(list))
+    for r in search.keyword_pieces(toks).collect():
+        pieces[r.query_id][r.piece].append((r.term, r.offset))
+    expected = set()
+    for qid, ps in pieces.items():
+        for doc, terms in content.items():
+            ok = True
+            for piece in ps.values():
+                t0, o0 = piece[0]
+                anchors = {p - o0 for p in terms.get(t0, set())}
+                for t, o in piece[1:]:
+                    anchors &= {p - o for p in terms.get(t, set())}
+                ok = ok and bool(anchors)
+            if ok:
+                expected.add((qid, doc))
+    assert got == expected
