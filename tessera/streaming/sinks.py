@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Read the Parquet files of table ``name`` in ``data_dir`` as a stream, oldest first."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read table ``name`` of ``data_dir`` as a stream, oldest file first: the file
+    ``name.parquet`` and any later parts ``name-<suffix>.parquet`` dropped into the folder."""
+    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(data_dir))
 
 
