@@ -67,11 +67,17 @@ def term_range_search(postings: DataFrame, field: str, lo: str | None, hi: str |
     return postings.where(cond).select(F.col("doc_id").alias("id")).distinct()
 
 
-def bm25_terms(postings: DataFrame, lengths: DataFrame, field: str) -> DataFrame:
-    """Per (term, doc) of ``field``: its BM25 weight, with N, df and avgdl from the field."""
+def bm25_terms(postings: DataFrame, lengths: DataFrame, field: str, terms: DataFrame | None = None) -> DataFrame:
+    """Per (term, doc) of ``field``: its BM25 weight, with N, df and avgdl from the field.
+
+    With ``terms`` (a ``term`` column) only those terms are scored: the postings are cut to
+    them by a broadcast semi join before document frequencies are counted, so a query touches
+    only its own posting lists."""
     fl = lengths.where(F.col("field") == field)
     stats = fl.agg(F.count(F.lit(1)).alias("_n"), F.avg("length").alias("_avgdl"))
     p = postings.where(F.col("field") == field).select("term", "doc_id", "tf")
+    if terms is not None:
+        p = p.join(F.broadcast(terms.select("term").distinct()), "term", "left_semi")
     df_ = p.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     joined = (p.join(df_, "term").join(fl.select("doc_id", F.col("length").alias("_dl")), "doc_id")
                .withColumn("_one", F.lit(1)).join(F.broadcast(stats.withColumn("_one", F.lit(1))), "_one"))
@@ -85,11 +91,11 @@ def ranked_search(postings: DataFrame, lengths: DataFrame, query_terms: DataFram
                   k: int = 10) -> DataFrame:
     """Top k documents per query (``query_id, term`` rows): documents with any query term in any
     field, scored by the sum of the fields' BM25 weights, rounded to 6 decimals, ties by id."""
+    q = query_terms.select("query_id", "term").distinct()
     weights = None
     for f in fields:
-        w = bm25_terms(postings, lengths, f)
+        w = bm25_terms(postings, lengths, f, q)
         weights = w if weights is None else weights.unionByName(w)
-    q = query_terms.select("query_id", "term").distinct()
     scored = (q.join(weights, "term").groupBy("query_id", "doc_id")
                .agg(F.round(F.sum("weight"), 6).alias("score")))
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
@@ -103,7 +109,10 @@ def boolean_search(postings: DataFrame, lengths: DataFrame, field: str, must: Se
     must and should terms present.  Without a must term, should terms alone match when given;
     a query of only must_not terms matches nothing."""
     p = postings.where(F.col("field") == field)
-    weights = bm25_terms(postings, lengths, field)
+    scoring = list(must) + list(should)
+    spark = postings.sparkSession
+    weights = bm25_terms(postings, lengths, field,
+                         spark.createDataFrame([(t,) for t in scoring] or [("",)], "term string"))
     if must:
         hits = p.where(F.col("term").isin(list(must))).groupBy("doc_id").agg(
             F.countDistinct("term").alias("_n")).where(F.col("_n") == len(set(must))).select("doc_id")
@@ -113,7 +122,6 @@ def boolean_search(postings: DataFrame, lengths: DataFrame, field: str, must: Se
         return p.limit(0).select(F.col("doc_id").alias("id"), F.lit(0.0).alias("score"))
     if must_not:
         hits = hits.join(p.where(F.col("term").isin(list(must_not))).select("doc_id"), "doc_id", "left_anti")
-    scoring = list(must) + list(should)
     scores = weights.where(F.col("term").isin(scoring)).groupBy("doc_id").agg(F.sum("weight").alias("_s"))
     return hits.join(scores, "doc_id", "left").select(
         F.col("doc_id").alias("id"), F.round(F.coalesce("_s", F.lit(0.0)), 6).alias("score"))
@@ -146,7 +154,9 @@ def keyword_pieces(query_tokens: DataFrame, quick: bool = False) -> DataFrame:
 def keyword_search(postings: DataFrame, pieces: DataFrame, field: str) -> DataFrame:
     """Documents holding every piece of a query in ``field``: a one-token piece as a term, a
     longer piece as a phrase (its tokens at the same relative character offsets)."""
-    p = (postings.where(F.col("field") == field).select("term", "doc_id", F.explode("positions").alias("pos")))
+    wanted = F.broadcast(pieces.select("term").distinct())
+    p = (postings.where(F.col("field") == field).join(wanted, "term", "left_semi")
+                 .select("term", "doc_id", F.explode("positions").alias("pos")))
     hits = pieces.join(p, "term").select("query_id", "piece", "i", "doc_id", (F.col("pos") - F.col("offset")).alias("anchor"))
     sizes = pieces.groupBy("query_id", "piece").agg(F.countDistinct("i").alias("_k"))
     per_piece = (hits.groupBy("query_id", "piece", "doc_id", "anchor").agg(F.countDistinct("i").alias("_n"))

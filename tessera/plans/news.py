@@ -144,9 +144,9 @@ def delete_by_query(spark: SparkSession, data_dir: str, field: str = "content",
     base = work_path(spark, "delete_by_query")
     kept_docs.write.mode("overwrite").parquet(f"{base}/documents")
     kept_posts.write.mode("overwrite").parquet(f"{base}/postings")
-    deleted = hits.agg(F.count(F.lit(1)).alias("deleted"))
-    remaining = spark.read.parquet(f"{base}/documents").agg(F.count(F.lit(1)).alias("remaining"))
-    return deleted.crossJoin(remaining)
+    flagged = articles.select("id").join(hits.withColumn("_hit", F.lit(True)), "id", "left")
+    return flagged.agg(F.count_if(F.col("_hit").isNotNull()).alias("deleted"),
+                       F.count_if(F.col("_hit").isNull()).alias("remaining"))
 
 
 # The article added by the replacement job.

@@ -181,7 +181,7 @@ FROM (SELECT p_partkey, string_split(regexp_replace(p_name, ' +$', ''), ' ') AS
 """
 
 
-@udtf(returnType="pos: int, word: string")
+@udtf(returnType="pos: int, word: string", useArrow=True)
 class PartWords:
     """Table function: one row per space-separated word of a name, with its position."""
 
