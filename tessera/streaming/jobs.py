@@ -309,3 +309,114 @@ WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY goods_id, us
 SELECT goods_id, user_id, request_id, ts, sale_price AS price FROM (
   SELECT *, row_number() OVER (PARTITION BY goods_id ORDER BY request_id) AS pos FROM c) WHERE pos <= stock_count
 """
+
+
+# Stateless relays of the message stream -------------------------------------------------
+
+def _start_files(df: DataFrame, output: str, checkpoint: str, name: str, available_now: bool,
+                 partition_by: list[str] | None = None, fmt: str = "parquet") -> StreamingQuery:
+    w = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).option("path", output) \
+        .outputMode("append").queryName(name)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    return _trigger(w, available_now).start()
+
+
+def start_strip_log_marker(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
+                           available_now: bool = True, fmt: str = "parquet") -> StreamingQuery:
+    """Relay web-log messages with only the part after the ``>>>`` marker; key unchanged."""
+    m = _messages(spark, data_dir).where(F.col("topic") == "weblog")
+    out = m.select("partition", "offset", "key", broker.strip_marker(F.col("value")).alias("value"))
+    return _start_files(out, output, checkpoint, "strip_log_marker", available_now, fmt=fmt)
+
+
+def start_stamp_messages(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
+                         available_now: bool = True, fmt: str = "parquet") -> StreamingQuery:
+    """Relay every message with its value prefixed by epoch milliseconds and a comma."""
+    m = _messages(spark, data_dir)
+    out = m.select("topic", "partition", "offset", "key",
+                   F.concat(F.unix_millis("timestamp").cast("string"), F.lit(","), F.col("value")).alias("stamped"))
+    return _start_files(out, output, checkpoint, "stamp_messages", available_now, fmt=fmt)
+
+
+def start_route_messages(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Copy each message into the folder of every queue whose binding matches its routing key."""
+    from tessera.plans.messages import route
+    m = _messages(spark, data_dir)
+    keyed = m.withColumn("routing_key", F.concat(F.col("topic"), F.lit("."), F.coalesce("key", F.lit("none"))))
+    out = route(keyed, "routing_key").select("queue", "topic", "partition", "offset", "routing_key")
+    return _start_files(out, output, checkpoint, "route_messages", available_now, partition_by=["queue"])
+
+
+def start_delivery_counts(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Running counts of order messages that parse (ok) and that do not (failed)."""
+    m = broker.unique_messages(_messages(spark, data_dir).where(F.col("topic") == "orders"))
+    counts = broker.parse_order_messages(m).agg(F.count_if("counted").alias("ok"),
+                                                F.count_if(~F.col("counted")).alias("failed"))
+    return _start_versioned(counts, output, checkpoint, available_now, "delivery_counts")
+
+
+# Rate limiting and sessions on the request stream -----------------------------------------
+
+RATE_LIMIT_SCHEMA = "request_id bigint, uri string, user_id bigint, ts timestamp, allowed boolean"
+RATE_LIMIT_STATE = "window_end timestamp, used int"
+
+
+def _rate_limit_fn(seconds: int, max_count: int):
+    import datetime as dt
+    span = dt.timedelta(seconds=seconds)
+
+    def fold(key, batches, state: GroupState):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        end, used = (state.get[0], state.get[1]) if state.exists else (None, 0)
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "request_id"], kind="mergesort")
+        allowed = []
+        for t in rows["ts"]:
+            t = t.to_pydatetime()
+            if end is None or t >= end:
+                end, used = t + span, 1
+                allowed.append(True)
+            elif used < max_count:
+                used += 1
+                allowed.append(True)
+            else:
+                allowed.append(False)
+        state.update((end, used))
+        state.setTimeoutTimestamp(int(end.timestamp() * 1000))
+        out = rows[["request_id", "uri", "user_id", "ts"]].copy()
+        out["allowed"] = allowed
+        yield out
+
+    return fold
+
+
+def start_rate_limit(spark: SparkSession, data_dir: str, output: str, checkpoint: str, seconds: int = 5,
+                     max_count: int = 5, lateness: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+    """Rate limiting on the request stream: per (uri, user) the state holds the open window's
+    end and its count, and expires once the watermark passes the window end, so state stays
+    bounded by the users active within ``lateness``.  Requests later than the watermark are
+    dropped by Spark; within a micro-batch requests are taken in (ts, request_id) order."""
+    req = table_stream(spark, data_dir, "flash_requests", _schema(spark, data_dir, "flash_requests"))
+    req = req.where(F.col("user_id").isNotNull()).withWatermark("ts", lateness) \
+        .dropDuplicatesWithinWatermark(["request_id"])
+    out = req.select("request_id", "uri", "user_id", "ts").groupBy("uri", "user_id").applyInPandasWithState(
+        _rate_limit_fn(seconds, max_count), RATE_LIMIT_SCHEMA, RATE_LIMIT_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return _start_files(out, output, checkpoint, "rate_limit", available_now)
+
+
+def start_activity_sessions(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
+                            gap_seconds: int = 2 * 86400, lateness: str = "1 hour",
+                            available_now: bool = True) -> StreamingQuery:
+    """Login sessions on the request stream as session windows; a session is written once the
+    watermark passes its end, so state holds only sessions that may still grow."""
+    req = table_stream(spark, data_dir, "flash_requests", _schema(spark, data_dir, "flash_requests"))
+    req = req.where(F.col("token").isNotNull()).withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
+    out = req.groupBy("token", F.session_window("ts", gap).alias("_s")).agg(
+        F.min("ts").alias("start"), F.max("ts").alias("end"), F.count(F.lit(1)).alias("events")).drop("_s")
+    return _start_files(out, output, checkpoint, "activity_sessions", available_now)

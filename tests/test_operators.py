@@ -335,3 +335,13 @@ def test_keyed_patch_upsert_and_increments(spark):
     up = keyed.upsert_rows(base, changes, "id")
     assert rows(up, "id", "phone", "note") == [("a", "p1", None), ("b", None, "new"), ("c", None, None),
                                                ("z", None, "ins")]
+
+
+def test_parse_delimited_positions_from_both_ends(spark):
+    from tessera.sources.files import parse_delimited
+    # Made-up pipe-separated lines, one short and one with a bad number.
+    df = spark.createDataFrame([("a|1|x|2.5",), ("b|zz|y|3",), ("c",)], "value string")
+    got = parse_delimited(df, "|", {"k": (0, "string"), "n": (1, "int"), "last": (-1, "double")}).collect()
+    assert [tuple(r) for r in got] == [("a", 1, 2.5, True), ("b", None, 3.0, False), ("c", None, None, False)]
+    with pytest.raises(Exception):
+        parse_delimited(df, "|", {"n": (1, "int")}, strict=True).collect()

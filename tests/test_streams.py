@@ -110,3 +110,36 @@ def test_relay_and_archive_keep_each_message_once(spark, medium_dir):
 def test_batch_jobs_unaffected(spark, medium_dir):
     assert messages.delivery_counts(spark, medium_dir).count() == 1
     assert flash.allocate_stock(spark, medium_dir).count() > 0
+
+
+def _run_to_files(spark, start, data_dir):
+    base = tempfile.mkdtemp(prefix="tessera-stream-out-")
+    run_available(start(spark, data_dir, os.path.join(base, "out"), os.path.join(base, "ckpt")))
+    return spark.read.parquet(os.path.join(base, "out"))
+
+
+def test_stateless_relays_equal_batch(spark, medium_dir):
+    strip = _run_to_files(spark, jobs.start_strip_log_marker, medium_dir)
+    assert_same_bag([tuple(r) for r in strip.select("partition", "offset", "key", "value").collect()],
+                    [tuple(r) for r in messages.strip_log_marker(spark, medium_dir).collect()])
+    stamped = _run_to_files(spark, jobs.start_stamp_messages, medium_dir)
+    assert_same_bag([tuple(r) for r in stamped.select("topic", "partition", "offset", "key", "stamped").collect()],
+                    [tuple(r) for r in messages.stamp_messages(spark, medium_dir).collect()])
+    routed = _run_to_files(spark, jobs.start_route_messages, medium_dir)
+    assert_same_bag([tuple(r) for r in routed.select("queue", "topic", "partition", "offset", "routing_key").collect()],
+                    [tuple(r) for r in messages.route_messages(spark, medium_dir).collect()])
+
+
+def test_stream_rate_limit_and_sessions_equal_batch_for_one_batch(spark, medium_dir):
+    limited = _run_to_files(spark, jobs.start_rate_limit, medium_dir)
+    assert_same_bag([tuple(r) for r in limited.select("request_id", "uri", "user_id", "ts", "allowed").collect()],
+                    [tuple(r) for r in flash.rate_limit(spark, medium_dir).collect()])
+    # In append mode a session is written once the watermark (latest time minus the allowed
+    # lateness) has passed its end plus the gap; the sessions still open are not final yet.
+    sessions = _run_to_files(spark, jobs.start_activity_sessions, medium_dir)
+    from pyspark.sql import functions as F
+    latest = spark.read.parquet(os.path.join(medium_dir, "flash_requests.parquet")).agg(F.max("ts")).first()[0]
+    closed = flash.activity_sessions(spark, medium_dir).where(
+        F.col("end") + F.expr("INTERVAL 2 DAYS") <= F.lit(latest) - F.expr("INTERVAL 1 HOUR"))
+    assert_same_bag([tuple(r) for r in sessions.select("token", "start", "end", "events").collect()],
+                    [tuple(r) for r in closed.collect()])
