@@ -51,6 +51,11 @@ APPLOG_FIELDS = ["date", "phoneNum", "type", "amount", "lat", "log", "deposit",
 _APPLOG_SCHEMA = StructType([StructField(n, StringType()) for n in APPLOG_FIELDS])
 
 
+def trim_space(value: Column) -> Column:
+    """Text without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(value, r"^\s+|\s+$", "")
+
+
 def is_json_object(value: Column) -> Column:
     """True when the text is one complete JSON object."""
     return F.coalesce(F.json_object_keys(value).isNotNull() & F.rtrim(value).endswith("}"), F.lit(False))
@@ -68,7 +73,7 @@ def parse_applog(messages: DataFrame) -> DataFrame:
         "partition", "offset", "key", "value", "timestamp", "accepted",
         F.col("key").alias("kind"),
         F.col("_j.date").try_cast("timestamp").alias("event_time"),
-        F.trim(F.col("_j.phoneNum")).alias("phone"),
+        trim_space(F.col("_j.phoneNum")).alias("phone"),
         F.col("_j.type").alias("pay_type"),
         num("amount").alias("amount"), num("lat").alias("lat"), num("log").alias("lng"),
         num("deposit").alias("deposit"),
