@@ -187,3 +187,19 @@ SELECT token, min(ts) AS start, max(ts) AS "end", count(*) AS events FROM s GROU
 """
 
 
+
+
+RATE_LIMIT_SQL = """
+WITH RECURSIVE q AS (
+  SELECT request_id, uri, user_id, ts, row_number() OVER (PARTITION BY uri, user_id ORDER BY ts, request_id) AS rn
+  FROM (SELECT DISTINCT request_id, uri, user_id, ts FROM flash_requests WHERE user_id IS NOT NULL)),
+f(request_id, uri, user_id, ts, rn, wend, used, allowed) AS (
+  SELECT request_id, uri, user_id, ts, rn, ts + INTERVAL 5 SECOND, 1, true FROM q WHERE rn = 1
+  UNION ALL
+  SELECT q.request_id, q.uri, q.user_id, q.ts, q.rn,
+    CASE WHEN q.ts >= f.wend THEN q.ts + INTERVAL 5 SECOND ELSE f.wend END,
+    CASE WHEN q.ts >= f.wend THEN 1 WHEN f.used < 5 THEN f.used + 1 ELSE f.used END,
+    q.ts >= f.wend OR f.used < 5
+  FROM f JOIN q ON q.uri = f.uri AND q.user_id = f.user_id AND q.rn = f.rn + 1)
+SELECT request_id, uri, user_id, ts, allowed FROM f
+"""

@@ -118,3 +118,13 @@ TRAFFIC_SEQUENCE_FILE_SQL = f"""
 SELECT phone AS key, CAST(up AS VARCHAR) || chr(9) || CAST(down AS VARCHAR) || chr(9) || CAST(total AS VARCHAR) AS value
 FROM ({TRAFFIC_TOTALS_SQL})
 """
+
+
+TRAFFIC_TO_JSON_SQL = """
+WITH s AS (SELECT line, string_split(line, chr(9)) AS f FROM flow_log),
+k AS (SELECT line, f, least(len(f), 11) AS n FROM s)
+SELECT line, CAST(to_json(map_from_entries(list_zip(
+  ['ts_ms', 'phone', 'mac', 'ip', 'host', 'category', 'up_packets', 'down_packets', 'up_bytes', 'down_bytes', 'status'][1:n],
+  f[1:n]))) AS VARCHAR) AS json
+FROM k
+"""
