@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import search, text
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.session import work_path
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import read_table, spread, table_path
 
 
 def _articles(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -81,13 +81,38 @@ def write_index(postings: DataFrame, lengths: DataFrame, base: str) -> tuple[Dat
     return spark.read.parquet(f"{base}/postings"), spark.read.parquet(f"{base}/lengths")
 
 
+_BUILT_INDEXES: dict[tuple, str] = {}
+
+
+def _source_stamp(spark: SparkSession, path: str) -> tuple | None:
+    """(application, path, length, modification time) of an input file, or None when the file
+    system cannot be asked; an index built from an unchanged input can be reused."""
+    try:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        status = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath)
+        return spark.sparkContext.applicationId, path, status.getLen(), status.getModificationTime()
+    except Exception:
+        return None
+
+
 def _index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Build the article index once and store it in the work folder; queries read the stored
-    index instead of re-tokenizing the corpus for every branch of their plan."""
+    index instead of re-tokenizing the corpus for every branch of their plan.  Within one
+    application an index built from the same, unchanged articles file is reused."""
+    stamp = _source_stamp(spark, table_path(data_dir, "articles"))
+    if stamp in _BUILT_INDEXES:
+        base = _BUILT_INDEXES[stamp]
+        try:
+            return spark.read.parquet(f"{base}/postings"), spark.read.parquet(f"{base}/lengths")
+        except Exception:
+            del _BUILT_INDEXES[stamp]
     base = work_path(spark, "article_index")
     postings, lengths = index_articles(_articles(spark, data_dir, "id", "title", "content", "author"),
                                        _dictionary(spark, data_dir), base)
-    return write_index(postings, lengths, base)
+    stored = write_index(postings, lengths, base)
+    if stamp is not None:
+        _BUILT_INDEXES[stamp] = base
+    return stored
 
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
