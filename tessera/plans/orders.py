@@ -17,7 +17,7 @@ from tessera.operators import aggregates as agg
 from tessera.operators.joins import bounded_broadcast, cogroup_lists
 from tessera.operators.ranking import global_row_index, latest_per_key, top_k, top_n_per_group
 from tessera.sources.files import write_tsv
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 MONEY = "decimal(18,2)"
 
@@ -25,7 +25,7 @@ MONEY = "decimal(18,2)"
 def top_lines_per_order(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Each order's n lines with the highest part price times quantity, computed in exact
     decimals; ties go to the smaller part key, then the smaller line number."""
-    lines = read_table(spark, data_dir, "lineitem", "l_orderkey", "l_partkey", "l_linenumber", "l_quantity")
+    lines = spread(read_table(spark, data_dir, "lineitem", "l_orderkey", "l_partkey", "l_linenumber", "l_quantity"))
     parts = read_table(spark, data_dir, "part", "p_partkey", "p_retailprice")
     priced = lines.join(parts, lines.l_partkey == parts.p_partkey).select(
         "l_orderkey", "l_partkey", "l_linenumber",
@@ -242,7 +242,7 @@ def user_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     order line keeps one row whose order columns are null."""
     cust = read_table(spark, data_dir, "customer", "c_custkey", "c_name")
     orders = read_table(spark, data_dir, "orders", "o_orderkey", "o_custkey")
-    lines = read_table(spark, data_dir, "lineitem", "l_orderkey", "l_linenumber", "l_partkey", "l_quantity")
+    lines = spread(read_table(spark, data_dir, "lineitem", "l_orderkey", "l_linenumber", "l_partkey", "l_quantity"))
     part = read_table(spark, data_dir, "part", "p_partkey", "p_retailprice")
     ol = (orders.join(lines, orders.o_orderkey == lines.l_orderkey)
                 .join(part, F.col("l_partkey") == part.p_partkey, "left")
