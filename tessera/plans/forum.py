@@ -249,3 +249,34 @@ def recompress_access_log(spark: SparkSession, data_dir: str, codec: str = "gzip
 
 
 RECOMPRESS_ACCESS_LOG_SQL = "SELECT line FROM access_log"
+
+
+def overlapping_ip_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality check of the rule file: pairs of valid rules whose ranges overlap, which
+    would give a request two provinces."""
+    return ipr.overlapping_rules(_rules(spark, data_dir))
+
+
+OVERLAPPING_IP_RULES_SQL = f"""
+WITH r AS ({RULES_SQL})
+SELECT a.lo AS a_lo, a.hi AS a_hi, a.province AS a_province, b.lo AS b_lo, b.hi AS b_hi, b.province AS b_province
+FROM r a JOIN r b ON a.lo <= b.hi AND b.lo <= a.hi
+  AND (a.lo < b.lo OR (a.lo = b.lo AND (a.hi < b.hi OR (a.hi = b.hi AND a.province < b.province))))
+"""
+
+
+def unknown_ip_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log day: valid requests, those whose IP no rule covers, and their share, to watch
+    the coverage of the rule file."""
+    v = _valid(spark, data_dir).select("ip", F.to_date("local_time").alias("day"))
+    located = ipr.locate_ips(v, _rules(spark, data_dir))
+    out = located.groupBy("day").agg(F.count(F.lit(1)).alias("requests"),
+                                     F.count_if(F.col("province") == ipr.UNKNOWN).alias("unknown"))
+    return out.withColumn("share", F.col("unknown") / F.col("requests"))
+
+
+UNKNOWN_IP_SHARE_SQL = f"""
+SELECT CAST(local_time AS DATE) AS day, count(*) AS requests, count(*) FILTER (WHERE province = '未知') AS unknown,
+  count(*) FILTER (WHERE province = '未知') / count(*) AS share
+FROM ({LOCATED_SQL}) GROUP BY 1
+"""

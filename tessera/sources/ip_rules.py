@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.net import ipv4_to_long
-from tessera.operators.ranges import range_join
+from tessera.operators.ranges import bucket_ranges, range_join
 
 # Label of addresses that no rule covers ("unknown").
 UNKNOWN = "未知"
@@ -37,3 +37,17 @@ def range_join_ips(requests: DataFrame, rules: DataFrame, ip: str = "ip") -> Dat
     """Inner range join: requests with the bounds and province of their covering rule."""
     with_num = requests.withColumn("ip_num", ipv4_to_long(ip))
     return range_join(with_num, "ip_num", rules.select("lo", "hi", "province"), how="inner")
+
+
+def overlapping_rules(rules: DataFrame, bits: int = 16) -> DataFrame:
+    """Pairs of distinct rules whose ranges share at least one address (each pair once, the
+    rule with the smaller (lo, hi, province) first).  Rules are copied to the buckets they
+    touch and compared only with rules of the same bucket, so no pair is formed between rules
+    far apart; a pair that shares several buckets is reported once."""
+    b = bucket_ranges(rules.select("lo", "hi", "province"), bits=bits)
+    a = b.select(*[F.col(c).alias(f"a_{c}") for c in ("lo", "hi", "province", "_bucket")])
+    c = b.select(*[F.col(c).alias(f"b_{c}") for c in ("lo", "hi", "province", "_bucket")])
+    first = F.struct("a_lo", "a_hi", "a_province") < F.struct("b_lo", "b_hi", "b_province")
+    pairs = a.join(c, (F.col("a__bucket") == F.col("b__bucket")) & (F.col("a_lo") <= F.col("b_hi"))
+                   & (F.col("b_lo") <= F.col("a_hi")) & first)
+    return pairs.select("a_lo", "a_hi", "a_province", "b_lo", "b_hi", "b_province").distinct()

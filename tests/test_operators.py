@@ -345,3 +345,16 @@ def test_parse_delimited_positions_from_both_ends(spark):
     assert [tuple(r) for r in got] == [("a", 1, 2.5, True), ("b", None, 3.0, False), ("c", None, None, False)]
     with pytest.raises(Exception):
         parse_delimited(df, "|", {"n": (1, "int")}, strict=True).collect()
+
+
+def test_overlapping_rules_match_brute_force(spark):
+    random.seed(9)
+    rules = []
+    for i in range(80):
+        lo = random.randrange(0, 3_000_000)
+        rules.append((lo, lo + random.randrange(0, 200_000), f"p{i % 7}"))
+    df = spark.createDataFrame(rules, "lo bigint, hi bigint, province string").distinct()
+    got = rows(ip_rules.overlapping_rules(df, bits=14))
+    uniq = sorted(set(rules))
+    expected = sorted((a + b) for i, a in enumerate(uniq) for b in uniq[i + 1:] if a[0] <= b[1] and b[0] <= a[1])
+    assert got == expected
