@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
-from tessera.functions.text import split_keep_inner
 from tessera.operators import aggregates as agg
 from tessera.operators.joins import bounded_broadcast, cogroup_lists
 from tessera.operators.ranking import global_row_index, latest_per_key, top_k, top_n_per_group
