@@ -181,11 +181,10 @@ NEW_ARTICLE = (999999999999, "替换", "新的数据分析", "amy0")
 def replace_by_term(spark: SparkSession, data_dir: str, term: str = "amy0", new_article=NEW_ARTICLE) -> DataFrame:
     """Delete every article whose author term equals ``term``, then index and add one article."""
     articles = _articles(spark, data_dir, "id", "title", "content", "author")
-    dictionary = _dictionary(spark, data_dir)
-    postings, _ = index_articles(articles, dictionary)
+    postings, _ = _index(spark, data_dir)
     gone = search.term_search(postings, "author", term)
     new = spark.createDataFrame([new_article], "id bigint, title string, content string, author string")
-    new_posts, _ = index_articles(new, dictionary)
+    new_posts, _ = index_articles(new, _dictionary(spark, data_dir))
     docs = articles.join(gone, "id", "left_anti").unionByName(new)
     posts = postings.join(gone.withColumnRenamed("id", "doc_id"), "doc_id", "left_anti").unionByName(new_posts)
     base = work_path(spark, "replace_by_term")
