@@ -13,11 +13,12 @@ The per-string segmenters of a search analyzer become corpus jobs:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.spans import regex_spans
-from tessera.operators.joins import bounded_broadcast
 
 TOKEN_COLUMNS = ["id", "start", "end", "term", "type"]
 
@@ -106,16 +107,36 @@ def dictionary_from_tags(articles: DataFrame, tags: str = "tags") -> DataFrame:
     return t.select(w.alias("word")).where(F.col("word").rlike(f"^[{CJK_RANGE}]+$")).distinct()
 
 
-def _dictionary_from_runs(runs: DataFrame, dictionary: DataFrame, max_dictionary: int) -> DataFrame:
+@dataclass(frozen=True)
+class PreparedDictionary:
+    """Dictionary words (column ``term``), marked for broadcast when their number is within
+    the bound, and the distinct word lengths; prepared once and shared by every text field and
+    query that is tokenized with it."""
+
+    words: DataFrame
+    lengths: tuple
+
+
+def prepare_dictionary(dictionary, max_rows: int = 5_000_000) -> PreparedDictionary:
+    """Check the dictionary's size and collect its distinct word lengths in one small job."""
+    if isinstance(dictionary, PreparedDictionary):
+        return dictionary
     words = dictionary.select(F.col("word").alias("term")).distinct()
-    lengths = sorted(r[0] for r in words.select(F.length("term")).distinct().collect()) or [1]
+    stats = words.agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set(F.length("term"))).alias("lens")).first()
+    hinted = F.broadcast(words) if stats["n"] <= max_rows else words
+    return PreparedDictionary(hinted, tuple(stats["lens"]) or (1,))
+
+
+def _dictionary_from_runs(runs: DataFrame, dictionary, max_dictionary: int) -> DataFrame:
+    prepared = prepare_dictionary(dictionary, max_dictionary)
+    words, lengths = prepared.words, prepared.lengths
     runs = runs.select("id", F.col("start").alias("run_start"), F.col("term").alias("run"))
     chars = runs.select("id", "run_start", "run", F.explode(F.sequence(F.lit(0), F.length("run") - 1)).alias("k"))
     cands = (chars.select("id", "run_start", "run", "k", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("len"))
                   .where(F.col("k") + F.col("len") <= F.length("run"))
                   .select("id", (F.col("run_start") + F.col("k")).cast("int").alias("start"), "len",
                           F.substring("run", F.col("k") + 1, F.col("len")).alias("term")))
-    hits = cands.join(bounded_broadcast(words, max_dictionary), "term")
+    hits = cands.join(words, "term")
     cn_words = hits.select("id", "start", (F.col("start") + F.col("len")).cast("int").alias("end"),
                            "term", F.lit("CN_WORD").alias("type"))
     covered = cn_words.select("id", F.explode(F.sequence("start", F.col("end") - 1)).alias("start")).distinct()

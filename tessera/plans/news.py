@@ -59,6 +59,7 @@ def index_articles(articles: DataFrame, dictionary: DataFrame, base: str | None
     tokenizing the corpus again for each of them."""
     def nonempty(c):
         return articles.where(F.col(c).isNotNull() & (F.col(c) != "")).select("id")
+    dictionary = text.prepare_dictionary(dictionary)
     tokens = None
     for f in TEXT_FIELDS:
         t = text.analyze(articles.select("id", f), f, dictionary).withColumn("field", F.lit(f))
@@ -134,7 +135,7 @@ RANKED_QUERIES = [(1, "数据分析"), (2, "spark集群"), (3, "共享单车 北
 
 
 def _query_terms(spark: SparkSession, dictionary: DataFrame, queries=RANKED_QUERIES) -> DataFrame:
-    q = spark.createDataFrame(queries, "query_id int, text string")
+    q = spark.createDataFrame(queries, "query_id int, text string").coalesce(1)
     toks = text.analyze(q.withColumnRenamed("query_id", "id"), "text", dictionary)
     return toks.select(F.col("id").alias("query_id"), "term").distinct()
 
@@ -210,7 +211,7 @@ KEYWORD_QUERIES = [(1, "数据分析"), (2, "共享单车 北京"), (3, "spark 
 def keyword_search(spark: SparkSession, data_dir: str, queries=KEYWORD_QUERIES, quick: bool = False) -> DataFrame:
     """Articles whose content holds every piece of the smart-segmented keywords."""
     postings, _ = _index(spark, data_dir)
-    q = spark.createDataFrame(queries, "id int, text string")
+    q = spark.createDataFrame(queries, "id int, text string").coalesce(1)
     toks = text.resolve_overlaps(text.analyze(q, "text", _dictionary(spark, data_dir)))
     return search.keyword_search(postings, search.keyword_pieces(toks, quick), "content")
 
