@@ -8,7 +8,9 @@
     python -m tessera run MODULE.FUNCTION INPUT OUTPUT [MORE_OUTPUTS...]
         Run an entry point (the ``run_*`` functions of ``tessera.plans``) that reads INPUT
         and writes its own output format, e.g.
-        ``python -m tessera run forum.run_clean_access_log logs/ cleaned/``.
+        ``python -m tessera run forum.run_clean_access_log logs/ cleaned/``.  Stream starters
+        work the same way and run until the stream ends, e.g.
+        ``python -m tessera run streaming.jobs.start_running_revenue tables/ out/ checkpoint/``.
 
 The master URL and other settings come from ``spark-submit`` or the environment; when
 ``spark.checkpoint.dir`` is not set, a local folder is used (fine on one machine only).
@@ -41,7 +43,9 @@ def main(argv: list[str]) -> int:
     if mode == "query":
         fn(spark, paths[0]).write.mode("overwrite").parquet(paths[1])
     else:
-        fn(spark, *paths)
+        result = fn(spark, *paths)
+        if hasattr(result, "awaitTermination"):
+            result.awaitTermination()
     spark.stop()
     return 0
 
