@@ -103,12 +103,46 @@ def rate_limit(requests: DataFrame, keys: list[str], seconds: int = 5, max_count
 
 
 def activity_sessions(requests: DataFrame, key: str, ts: str, gap: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
-    """Sessions per key that end after ``gap`` of silence, as Spark session windows (merged
-    per partition before the shuffle): start, end (first and last event) and event count.
-
-    An event exactly ``gap`` after the previous one starts a new session, while Spark merges
-    session windows that touch, so the window is one microsecond shorter than the gap."""
-    micros = (gap.days * 86_400 + gap.seconds) * 1_000_000 + gap.microseconds - 1
-    grouped = requests.groupBy(key, F.session_window(ts, f"{micros} microseconds").alias("_s")).agg(
-        F.min(ts).alias("start"), F.max(ts).alias("end"), F.count(F.lit(1)).alias("events"))
-    return grouped.select(key, "start", "end", "events")
+    """Sessions per key that end after ``gap`` of silence: start, end (first and last event)
+    and event count.  An event exactly ``gap`` after the previous one starts a new session.
+
+    Sessions are built in two exact steps so that a key with a huge share of the events is
+    reduced before any shuffle: each input partition, sorted in place by (key, time), folds
+    its own events into local sessions; the local sessions are then shuffled by key and
+    chained (sorted by start, a session joins the previous chain when it starts less than
+    ``gap`` after the latest end so far)."""
+    import pandas as pd
+
+    gap_us = (gap.days * 86_400 + gap.seconds) * 1_000_000 + gap.microseconds
+    key_type = requests.schema[key].dataType.simpleString()
+    schema = f"`{key}` {key_type}, start timestamp, end timestamp, events bigint"
+
+    def local_sessions(batches):
+        cur, first, last, n = None, None, None, 0
+        out = []
+        for pdf in batches:
+            times = pdf[ts].to_numpy().astype("datetime64[us]").astype("int64")
+            for k, t in zip(pdf[key], times):
+                if n and k == cur and t - last < gap_us:
+                    last, n = t, n + 1
+                    continue
+                if n:
+                    out.append((cur, first, last, n))
+                cur, first, last, n = k, t, t, 1
+        if n:
+            out.append((cur, first, last, n))
+        if out:
+            frame = pd.DataFrame(out, columns=[key, "start", "end", "events"])
+            for c in ("start", "end"):
+                frame[c] = pd.to_datetime(frame[c], unit="us", utc=True)
+            yield frame
+
+    local = (requests.select(key, ts).where(F.col(ts).isNotNull())
+             .sortWithinPartitions(key, ts).mapInPandas(local_sessions, schema))
+    w = Window.partitionBy(key).orderBy("start", "end")
+    latest_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = latest_end.isNull() | ((F.unix_micros("start") - F.unix_micros(latest_end)) >= gap_us)
+    chained = local.withColumn("_open", F.when(opens, 1).otherwise(0)) \
+        .withColumn("_sid", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return chained.groupBy(key, "_sid").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                            F.sum("events").alias("events")).drop("_sid")

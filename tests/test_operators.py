@@ -358,3 +358,34 @@ def test_overlapping_rules_match_brute_force(spark):
     uniq = sorted(set(rules))
     expected = sorted((a + b) for i, a in enumerate(uniq) for b in uniq[i + 1:] if a[0] <= b[1] and b[0] <= a[1])
     assert got == expected
+
+
+def test_sessions_do_not_depend_on_partitioning(spark):
+    base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    random.seed(13)
+    events = []
+    for tok in ("hot", "a", "b"):
+        t = 0.0
+        for _ in range(400 if tok == "hot" else 30):
+            t += random.choice([1, 10, 3600, 40 * 3600, 48 * 3600, 60 * 3600])
+            events.append((tok, base + dt.timedelta(seconds=t)))
+    random.shuffle(events)
+    gap = dt.timedelta(days=2)
+    expected = []
+    for tok in ("hot", "a", "b"):
+        times = sorted(t for k, t in events if k == tok)
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if t - prev < gap:
+                n += 1
+            else:
+                expected.append((tok, start, prev, n))
+                start, n = t, 1
+            prev = t
+        expected.append((tok, start, prev, n))
+    df = spark.createDataFrame(events, "token string, ts timestamp")
+    for parts in (1, 5, 17):
+        got = sorted((r.token, r.start, r.end, r.events)
+                     for r in sales.activity_sessions(df.repartition(parts), "token", "ts", gap).collect())
+        assert got == sorted((k, s.replace(tzinfo=None), e.replace(tzinfo=None), n) for k, s, e, n in expected)
