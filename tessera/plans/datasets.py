@@ -45,7 +45,7 @@ def catalog_key_value_table(spark: SparkSession, data_dir: str, database: str =
         .write.mode("overwrite").text(src)
     table = f"kv_{uuid.uuid4().hex[:10]}"
     location = work_path(spark, "kv_table")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{work_path(spark, database)}'")
     spark.sql(f"CREATE TABLE {database}.{table} (key INT, value STRING) USING csv "
               f"OPTIONS (sep '\t', header 'false') LOCATION '{location}'")
     spark.read.text(src).select(
