@@ -187,44 +187,70 @@ def analyze(docs: DataFrame, text: str, dictionary: DataFrame, id_col: str = "id
     return remove_stopwords(toks).select(*TOKEN_COLUMNS)
 
 
-def _path_key(path):
-    """Preference of a token path: most characters covered, fewest tokens, widest span, latest
-    end, largest product of lengths, largest sum of position x length."""
-    covered = sum(e - s for s, e, *_ in path)
-    begin, end = path[0][0], path[-1][1]
-    product, weighted = 1, 0
-    for i, (s, e, *_) in enumerate(path, 1):
-        product *= e - s
-        weighted += i * (e - s)
-    return covered, -len(path), end - begin, end, product, weighted
-
-
-def _forward(tokens, start_path):
-    """Extend a path with every following token that does not overlap the path's last token;
-    also return the tokens skipped because they conflict."""
-    path, skipped = list(start_path), []
-    for t in tokens:
-        if path and t[0] < path[-1][1]:
-            skipped.append(t)
-        else:
-            path.append(t)
-    return path, skipped
-
-
 def best_path(cluster):
-    """One non-overlapping path through a cluster of overlapping tokens (sorted by start, end):
-    the greedy path, plus for every token it skipped a path that keeps the greedy tokens before
-    it, takes it, and continues greedily; the most preferred candidate wins."""
-    greedy, skipped = _forward(cluster, [])
-    best, best_key = greedy, _path_key(greedy)
-    for c in skipped:
-        head = [t for t in greedy if t[1] <= c[0]]
-        rest = [t for t in cluster if t[0] >= c[1]]
-        cand, _ = _forward(rest, head + [c])
-        key = _path_key(cand)
-        if key > best_key:
-            best, best_key = cand, key
-    return best
+    """One non-overlapping path through a cluster of overlapping tokens (``(start, end, ...)``
+    tuples sorted by start, longer first).
+
+    Candidates are the greedy path (take every token that does not overlap the last one
+    taken) and, for every token the greedy path skips, the path that keeps the greedy tokens
+    ending before it, takes it, and continues greedily.  The winner covers the most
+    characters, then has the fewest tokens, the widest span, the latest end, the largest
+    product of lengths and the largest sum of position x length; the earlier candidate wins a
+    full tie.  Greedy continuations are shared through a table over token positions, so a
+    cluster of n tokens costs O(n log n) rather than a walk per candidate."""
+    import bisect
+
+    n = len(cluster)
+    starts = [t[0] for t in cluster]
+    lens = [t[1] - t[0] for t in cluster]
+    nxt = [bisect.bisect_left(starts, cluster[i][1], i + 1) for i in range(n)]
+    cov, cnt, last_end, prod, wrel = [0] * (n + 1), [0] * (n + 1), [0] * (n + 1), [1] * (n + 1), [0] * (n + 1)
+    for i in range(n - 1, -1, -1):
+        j = nxt[i]
+        cov[i] = lens[i] + cov[j]
+        cnt[i] = 1 + cnt[j]
+        last_end[i] = last_end[j] if j < n else cluster[i][1]
+        prod[i] = lens[i] * prod[j]
+        wrel[i] = lens[i] + wrel[j] + cov[j]
+
+    greedy, i = [], 0
+    while i < n:
+        greedy.append(i)
+        i = nxt[i]
+    on_greedy = set(greedy)
+    greedy_ends = [cluster[g][1] for g in greedy]
+    # Prefix figures of the greedy path: covered, product and weighted sum of its first h tokens.
+    hcov, hprod, hw = [0], [1], [0]
+    for h, g in enumerate(greedy, 1):
+        hcov.append(hcov[-1] + lens[g])
+        hprod.append(hprod[-1] * lens[g])
+        hw.append(hw[-1] + h * lens[g])
+
+    def key_of(h, c, j):
+        begin = cluster[greedy[0]][0] if h else cluster[c][0]
+        end = last_end[j] if j < n else cluster[c][1]
+        covered = hcov[h] + lens[c] + cov[j]
+        return (covered, -(h + 1 + cnt[j]), end - begin, end, hprod[h] * lens[c] * prod[j],
+                hw[h] + (h + 1) * lens[c] + wrel[j] + (h + 1) * cov[j])
+
+    best = None
+    best_key = (cov[0], -cnt[0], last_end[0] - cluster[0][0], last_end[0], prod[0], wrel[0])
+    for c in range(n):
+        if c in on_greedy:
+            continue
+        h = bisect.bisect_right(greedy_ends, cluster[c][0])
+        j = bisect.bisect_left(starts, cluster[c][1])
+        k = key_of(h, c, j)
+        if k > best_key:
+            best, best_key = (h, c, j), k
+    if best is None:
+        return [cluster[g] for g in greedy]
+    h, c, j = best
+    path = [cluster[g] for g in greedy[:h]] + [cluster[c]]
+    while j < n:
+        path.append(cluster[j])
+        j = nxt[j]
+    return path
 
 
 def resolve_overlaps(tokens: DataFrame) -> DataFrame:

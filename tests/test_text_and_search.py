@@ -233,3 +233,43 @@ def test_keyword_search_requires_every_piece(spark, medium_dir):
             if ok:
                 expected.add((qid, doc))
     assert got == expected
+
+
+def _reference_best_path(cluster):
+    """Straightforward version: build every candidate path and compare them."""
+    def key(path):
+        covered = sum(e - s for s, e, *_ in path)
+        product, weighted = 1, 0
+        for i, (s, e, *_) in enumerate(path, 1):
+            product *= e - s
+            weighted += i * (e - s)
+        return covered, -len(path), path[-1][1] - path[0][0], path[-1][1], product, weighted
+
+    def forward(tokens, path):
+        path, skipped = list(path), []
+        for t in tokens:
+            if path and t[0] < path[-1][1]:
+                skipped.append(t)
+            else:
+                path.append(t)
+        return path, skipped
+
+    greedy, skipped = forward(cluster, [])
+    best, best_key = greedy, key(greedy)
+    for c in skipped:
+        cand, _ = forward([t for t in cluster if t[0] >= c[1]], [t for t in greedy if t[1] <= c[0]] + [c])
+        if key(cand) > best_key:
+            best, best_key = cand, key(cand)
+    return best
+
+
+def test_best_path_equals_candidate_enumeration():
+    import random
+    rnd = random.Random(21)
+    for _ in range(400):
+        toks = set()
+        for _ in range(rnd.randrange(1, 25)):
+            s = rnd.randrange(0, 30)
+            toks.add((s, s + rnd.randrange(1, 5), "t", "W"))
+        cluster = sorted(toks, key=lambda t: (t[0], -t[1]))
+        assert text.best_path(cluster) == _reference_best_path(cluster)
