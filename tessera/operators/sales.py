@@ -63,23 +63,68 @@ def sale_status(goods: DataFrame, as_of: dt.datetime) -> DataFrame:
     return goods.select("goods_id", status.alias("status"), secs.alias("remaining_seconds"))
 
 
-def rate_limit(requests: DataFrame, keys: list[str], seconds: int = 5, max_count: int = 5) -> DataFrame:
+def _group_slices(batches, key_cols, value_cols):
+    """Consecutive row groups of a partition sorted by ``key_cols``, as (key, {column: numpy
+    array}) pairs; the rows of the last group of a batch are held back until the next batch
+    shows whether the group goes on."""
+    import numpy as np
+
+    held_key, held = None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = list(zip(*[pdf[k].tolist() for k in key_cols]))
+        cols = {c: pdf[c].to_numpy() for c in value_cols}
+        bounds = [0] + [i for i in range(1, len(keys)) if keys[i] != keys[i - 1]] + [len(keys)]
+        for a, b in zip(bounds, bounds[1:]):
+            part = {c: v[a:b] for c, v in cols.items()}
+            if held is not None:
+                if keys[a] == held_key:
+                    part = {c: np.concatenate([held[c], part[c]]) for c in value_cols}
+                else:
+                    yield held_key, held
+                held = None
+            held_key, held = keys[a], part
+    if held is not None:
+        yield held_key, held
+
+
+RATE_LIMIT_SCHEMA = "request_id bigint, uri string, user_id bigint, ts timestamp, allowed boolean"
+
+
+def rate_limit(requests: DataFrame, keys: list[str], seconds: int = 5, max_count: int = 5,
+               chunk_seconds: int = 3600, hot_rows: int = 100_000) -> DataFrame:
     """Per key, in (ts, request_id) order: a request opens a window [ts, ts + seconds) when none
     is open; the first ``max_count`` requests of a window pass, the rest are rejected and do not
     extend it.
 
-    Windows chain on the previous opener, so each key is an ordered fold.  Rows are hash-
-    partitioned by key and sorted inside each partition; one pass over the sorted rows then
-    carries only (key, window end, count) from row to row, so memory stays constant however
-    many requests one key has."""
-    schema = "request_id bigint, uri string, user_id bigint, ts timestamp, allowed boolean"
+    Each window depends on the previous one, so every key is a fold over time.  Keys with at
+    most ``hot_rows`` requests are folded in one pass over rows sorted inside their partition
+    (:func:`_rate_limit_sorted`); the few hotter keys are split into time chunks that are folded
+    in parallel and stitched together exactly (:func:`_rate_limit_chunked`)."""
+    from tessera.operators.joins import bounded_broadcast
+
+    req = requests.select("request_id", "uri", "user_id", "ts")
+    hot = (req.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > hot_rows).select(*keys))
+    if hot.limit(1).count() == 0:
+        return _rate_limit_sorted(req, keys, seconds, max_count)
+    hot = bounded_broadcast(hot, 1_000_000)
+    calm = _rate_limit_sorted(req.join(hot, list(keys), "left_anti"), keys, seconds, max_count)
+    busy = _rate_limit_chunked(req.join(hot, list(keys), "left_semi"), keys, seconds, max_count, chunk_seconds)
+    return calm.unionByName(busy)
+
+
+def _rate_limit_sorted(requests: DataFrame, keys: list[str], seconds: int, max_count: int) -> DataFrame:
+    """The fold in one pass: rows hash-partitioned by key and sorted inside each partition;
+    only (key, window end, count) is carried from row to row."""
     span = int(seconds) * 1_000_000
     cols = ["request_id", "uri", "user_id", "ts"]
 
     def fold(batches):
         cur_key, end, used = None, None, 0
         for pdf in batches:
-            key_rows = list(zip(*[pdf[k] for k in keys])) if len(keys) > 1 else list(pdf[keys[0]])
+            key_rows = list(zip(*[pdf[k].tolist() for k in keys]))
             micros = pdf["ts"].to_numpy().astype("datetime64[us]").astype("int64")
             allowed = []
             for k, t in zip(key_rows, micros):
@@ -97,9 +142,117 @@ def rate_limit(requests: DataFrame, keys: list[str], seconds: int = 5, max_count
             out["allowed"] = allowed
             yield out
 
-    ordered = (requests.select(*cols).repartition(*keys)
-                       .sortWithinPartitions(*keys, "ts", "request_id"))
-    return ordered.mapInPandas(fold, schema)
+    ordered = requests.select(*cols).repartition(*keys).sortWithinPartitions(*keys, "ts", "request_id")
+    return ordered.mapInPandas(fold, RATE_LIMIT_SCHEMA)
+
+
+def _rate_limit_chunked(requests: DataFrame, keys: list[str], seconds: int = 5, max_count: int = 5,
+                        chunk_seconds: int = 3600) -> DataFrame:
+    """The fold split into time chunks of ``chunk_seconds`` and made exact in three steps:
+
+    1. every (key, chunk) summarises how its fold ends for each way it can begin: a window
+       carried in from the previous chunk ends within the first ``seconds`` of the chunk, so it
+       only decides how many of the chunk's first requests it covers;
+    2. per key, a scan over the small chunk summaries in time order fixes the state each chunk
+       really begins with;
+    3. every (key, chunk) is folded again from its true starting state.
+
+    Steps 1 and 3 run per chunk in parallel; only step 2 sees a whole key, as one short
+    summary row per chunk."""
+    import numpy as np
+    import pandas as pd
+
+    if chunk_seconds < seconds:
+        raise ValueError("chunk_seconds must be at least the window length")
+    span, width = int(seconds) * 1_000_000, int(chunk_seconds) * 1_000_000
+    group = list(keys) + ["_chunk"]
+    rows = (requests.select("request_id", "uri", "user_id", "ts")
+            .withColumn("_us", F.unix_micros("ts"))
+            .withColumn("_chunk", F.floor(F.col("_us") / F.lit(width)).cast("bigint")))
+    key_ddl = ", ".join(f"`{k}` {requests.schema[k].dataType.simpleString()}" for k in keys)
+
+    def summarise(batches):
+        out = []
+        for gkey, g in _group_slices(batches, group, ["_us"]):
+            ts = g["_us"].astype("int64")
+            n, chunk_start = len(ts), gkey[-1] * width
+            nxt = np.searchsorted(ts, ts + span, side="left")
+            exit_end, exit_used = np.full(n + 1, -1, dtype="int64"), np.zeros(n + 1, dtype="int64")
+            for o in range(n - 1, -1, -1):
+                if nxt[o] < n:
+                    exit_end[o], exit_used[o] = exit_end[nxt[o]], exit_used[nxt[o]]
+                elif ts[o] + span > chunk_start + width:
+                    exit_end[o], exit_used[o] = ts[o] + span, min(max_count, n - o)
+            heads = int(np.searchsorted(ts, chunk_start + span, side="left"))
+            run_p, run_end, run_used = [], [], []
+            for p in range(heads + 1):
+                if not run_p or exit_end[p] != run_end[-1] or exit_used[p] != run_used[-1]:
+                    run_p.append(p)
+                    run_end.append(int(exit_end[p]))
+                    run_used.append(int(exit_used[p]))
+            out.append(list(gkey) + [ts[:heads].tolist(), run_p, run_end, run_used])
+        if out:
+            yield pd.DataFrame(out, columns=group + ["heads", "run_p", "run_end", "run_used"])
+
+    summary_ddl = f"{key_ddl}, _chunk bigint, heads array<bigint>, run_p array<int>, run_end array<bigint>, " \
+                  "run_used array<int>"
+    by_chunk = rows.repartition(*group).sortWithinPartitions(*group, "ts", "request_id")
+    summaries = by_chunk.select(*group, "_us").mapInPandas(summarise, summary_ddl)
+
+    def scan(batches):
+        out = []
+        key_now, carry_end, carry_used, prev = None, -1, 0, None
+        for pdf in batches:
+            for rd in pdf.to_dict("records"):
+                k = tuple(rd[c] for c in keys)
+                chunk = rd["_chunk"]
+                if k != key_now:
+                    key_now, carry_end, carry_used, prev = k, -1, 0, None
+                if prev is None or chunk != prev + 1 or carry_end < 0:
+                    entry_end, entry_used, p = -1, 0, 0
+                else:
+                    entry_end, entry_used = carry_end, carry_used
+                    p = int(np.searchsorted(np.asarray(rd["heads"], dtype="int64"), carry_end, side="left"))
+                run = int(np.searchsorted(np.asarray(rd["run_p"]), p, side="right")) - 1
+                carry_end, carry_used = int(rd["run_end"][run]), int(rd["run_used"][run])
+                out.append(list(k) + [chunk, entry_end, entry_used])
+                prev = chunk
+        if out:
+            yield pd.DataFrame(out, columns=list(keys) + ["_chunk", "_entry_end", "_entry_used"])
+
+    entry_ddl = f"{key_ddl}, _chunk bigint, _entry_end bigint, _entry_used bigint"
+    entries = (summaries.repartition(*keys).sortWithinPartitions(*keys, "_chunk")
+               .mapInPandas(scan, entry_ddl))
+
+    cols = ["request_id", "uri", "user_id", "ts"]
+
+    def fold(batches):
+        group_now, end, used = None, None, 0
+        for pdf in batches:
+            groups = list(zip(*[pdf[c].tolist() for c in group]))
+            times = pdf["_us"].to_numpy(dtype="int64")
+            entry_end, entry_used = pdf["_entry_end"].to_numpy(), pdf["_entry_used"].to_numpy()
+            allowed = []
+            for i, t in enumerate(times):
+                if groups[i] != group_now:
+                    group_now = groups[i]
+                    end = None if entry_end[i] < 0 else int(entry_end[i])
+                    used = int(entry_used[i])
+                if end is None or t >= end:
+                    end, used = t + span, 1
+                    allowed.append(True)
+                elif used < max_count:
+                    used += 1
+                    allowed.append(True)
+                else:
+                    allowed.append(False)
+            out = pdf[cols].copy()
+            out["allowed"] = allowed
+            yield out
+
+    joined = rows.join(entries, group)
+    return (joined.repartition(*group).sortWithinPartitions(*group, "ts", "request_id")
+                  .select(*cols, "_us", "_chunk", "_entry_end", "_entry_used").mapInPandas(fold, RATE_LIMIT_SCHEMA))
 
 
 def activity_sessions(requests: DataFrame, key: str, ts: str, gap: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:

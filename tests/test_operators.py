@@ -389,3 +389,32 @@ def test_sessions_do_not_depend_on_partitioning(spark):
         got = sorted((r.token, r.start, r.end, r.events)
                      for r in sales.activity_sessions(df.repartition(parts), "token", "ts", gap).collect())
         assert got == sorted((k, s.replace(tzinfo=None), e.replace(tzinfo=None), n) for k, s, e, n in expected)
+
+
+@pytest.mark.parametrize("chunk_seconds,hot_rows", [(5, 0), (7, 0), (13, 100), (3600, 0), (3600, 10**6)])
+def test_chunked_rate_limit_matches_sequential_rule(spark, chunk_seconds, hot_rows):
+    base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    rnd = random.Random(17 + chunk_seconds)
+    reqs, rid = [], 0
+    for user in (1, 2, 3):
+        t = 0.0
+        for _ in range(300 if user == 1 else 40):
+            t += rnd.choice([0.0, 0.1, 0.5, 1.0, 2.5, 4.9, 5.0, 6.0])
+            reqs.append((rid, "/flash/buy" if user != 3 else "/goods/detail/1", user, base + dt.timedelta(seconds=t)))
+            rid += 1
+    rnd.shuffle(reqs)
+    df = spark.createDataFrame(reqs, "request_id long, uri string, user_id long, ts timestamp").repartition(4)
+    got = {r.request_id: r.allowed for r in sales.rate_limit(df, ["uri", "user_id"], chunk_seconds=chunk_seconds,
+                                                          hot_rows=hot_rows).collect()}
+    expected = {}
+    for key in {(r[1], r[2]) for r in reqs}:
+        end, used = None, 0
+        for r in sorted((x for x in reqs if (x[1], x[2]) == key), key=lambda x: (x[3], x[0])):
+            if end is None or r[3] >= end:
+                end, used, ok = r[3] + dt.timedelta(seconds=5), 1, True
+            elif used < 5:
+                used, ok = used + 1, True
+            else:
+                ok = False
+            expected[r[0]] = ok
+    assert got == expected
