@@ -21,9 +21,16 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
-def unique_messages(df: DataFrame) -> DataFrame:
-    """Each message once, however often it was delivered."""
-    return df.dropDuplicates(MESSAGE_ID)
+def unique_messages(df: DataFrame, within: str | None = None) -> DataFrame:
+    """Each message once, however often it was delivered.
+
+    On a stream, plain de-duplication remembers every message id.  With ``within`` (for
+    example ``"7 days"``) ids are forgotten once the broker-time watermark has passed them by
+    that much: state stays bounded, but a redelivery later than that counts again and rows
+    older than the watermark are dropped."""
+    if within is None:
+        return df.dropDuplicates(MESSAGE_ID)
+    return df.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(MESSAGE_ID)
 
 
 def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
@@ -39,9 +46,9 @@ def parse_order_messages(df: DataFrame, value: str = "value") -> DataFrame:
     }).withColumn("counted", counted & F.col("price").isNotNull())
 
 
-def counted_orders(messages: DataFrame) -> DataFrame:
+def counted_orders(messages: DataFrame, within: str | None = None) -> DataFrame:
     """Unique, parseable order messages with ip, category and price."""
-    orders = unique_messages(messages.where(F.col("topic") == "orders"))
+    orders = unique_messages(messages.where(F.col("topic") == "orders"), within)
     return parse_order_messages(orders).where("counted")
 
 

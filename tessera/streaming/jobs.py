@@ -4,7 +4,8 @@ running word counts, topic relay and archive, log tailing and continuous stock a
 Every ``start_*`` function starts a query that reads its source from the earliest data (or
 from the offsets stored in ``checkpoint``), keeps offsets and state in ``checkpoint``, and
 writes to ``output``; restarting it with the same checkpoint resumes without losing or
-repeating data.  The ``(spark, data_dir)`` functions run a query to the end of the
+repeating data.  Jobs that drop redelivered messages keep every message id by default;
+``dedupe_within`` bounds that state with a broker-time watermark instead.  The ``(spark, data_dir)`` functions run a query to the end of the
 available data (``availableNow``) in a fresh work folder and return what the sink holds.
 """
 
@@ -60,11 +61,12 @@ def revenue_totals(orders: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def start_running_revenue(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
-                          by: str | None = None, available_now: bool = True) -> StreamingQuery:
+                          by: str | None = None, available_now: bool = True,
+                          dedupe_within: str | None = None) -> StreamingQuery:
     """Running revenue and order count since the start: overall (``by=None``), per category
     (``by='category'``) or per province of the buyer IP (``by='province'``, a stream-static
     range join with the IP rules)."""
-    orders = broker.counted_orders(_messages(spark, data_dir))
+    orders = broker.counted_orders(_messages(spark, data_dir), dedupe_within)
     if by == "province":
         rules = ipr.parse_ip_rules(read_table(spark, data_dir, "ip_rules", "line"))
         orders = ipr.locate_ips(orders, rules)
@@ -93,12 +95,12 @@ def running_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_revenue_counters(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, dedupe_within: str | None = None) -> StreamingQuery:
     """One keyed counter table of absolute revenue totals: (metric, key) for the overall total,
     every category and every province.  Each order contributes to three keys of one
     aggregation, so the three totals share one state store and one checkpoint."""
     rules = ipr.parse_ip_rules(read_table(spark, data_dir, "ip_rules", "line"))
-    orders = ipr.locate_ips(broker.counted_orders(_messages(spark, data_dir)), rules)
+    orders = ipr.locate_ips(broker.counted_orders(_messages(spark, data_dir), dedupe_within), rules)
     keyed = orders.select("price", F.explode(F.array(
         F.struct(F.lit("total").alias("metric"), F.lit("").alias("key")),
         F.struct(F.lit("category").alias("metric"), F.col("category").alias("key")),
@@ -117,10 +119,12 @@ def revenue_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 # Word counts -----------------------------------------------------------------------------
 
 def start_stream_word_count(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
-                            every: str = "5 seconds", available_now: bool = True) -> StreamingQuery:
-    """Word counts per tumbling window of broker time.  No watermark: a message is counted in
-    its own window however late it arrives."""
-    m = broker.unique_messages(_messages(spark, data_dir)).where(F.col("value").isNotNull())
+                            every: str = "5 seconds", available_now: bool = True,
+                            dedupe_within: str | None = None) -> StreamingQuery:
+    """Word counts per tumbling window of broker time.  Without ``dedupe_within`` there is no
+    watermark: a message is counted in its own window however late it arrives.  With it, state
+    of old ids and windows is released and rows later than the watermark are dropped."""
+    m = broker.unique_messages(_messages(spark, data_dir), dedupe_within).where(F.col("value").isNotNull())
     words = m.select("timestamp", F.explode(split_keep_inner("value", " ")).alias("word"))
     counts = words.groupBy(F.window("timestamp", every).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
@@ -153,14 +157,15 @@ MESSAGE_COLUMNS = ["topic", "partition", "offset", "key", "value"]
 
 
 def start_relay_topic(spark: SparkSession, data_dir: str, output: str, checkpoint: str, topic: str | None = None,
-                      fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
+                      fmt: str = "parquet", available_now: bool = True,
+                      dedupe_within: str | None = None) -> StreamingQuery:
     """Copy every message (of ``topic``, or all) once to the output.  Offsets are stored in the
     checkpoint; redeliveries are dropped by message id, and the file sink commits each batch
     exactly once.  With ``fmt='kafka'`` the same query produces to a topic."""
     m = _messages(spark, data_dir)
     if topic:
         m = m.where(F.col("topic") == topic)
-    out = broker.unique_messages(m).select(*MESSAGE_COLUMNS)
+    out = broker.unique_messages(m, dedupe_within).select(*MESSAGE_COLUMNS)
     w = out.writeStream.format(fmt).option("checkpointLocation", checkpoint).option("path", output) \
         .outputMode("append").queryName("relay_topic")
     return _trigger(w, available_now).start()
@@ -173,10 +178,11 @@ def relay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_archive_messages(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
-                           max_records_per_file: int = 100_000, available_now: bool = True) -> StreamingQuery:
+                           max_records_per_file: int = 100_000, available_now: bool = True,
+                           dedupe_within: str | None = None) -> StreamingQuery:
     """Archive messages into ``topic=<topic>/day=<yyyy-MM-dd>`` folders by broker time (UTC),
     rolling to a new file every ``max_records_per_file`` rows."""
-    m = broker.unique_messages(_messages(spark, data_dir)).withColumn(
+    m = broker.unique_messages(_messages(spark, data_dir), dedupe_within).withColumn(
         "day", F.date_format("timestamp", "yyyy-MM-dd"))
     w = (m.select("topic", "day", "partition", "offset", "key", "value").writeStream.format("parquet")
          .partitionBy("topic", "day").option("maxRecordsPerFile", max_records_per_file)
@@ -350,9 +356,9 @@ def start_route_messages(spark: SparkSession, data_dir: str, output: str, checkp
 
 
 def start_delivery_counts(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, dedupe_within: str | None = None) -> StreamingQuery:
     """Running counts of order messages that parse (ok) and that do not (failed)."""
-    m = broker.unique_messages(_messages(spark, data_dir).where(F.col("topic") == "orders"))
+    m = broker.unique_messages(_messages(spark, data_dir).where(F.col("topic") == "orders"), dedupe_within)
     counts = broker.parse_order_messages(m).agg(F.count_if("counted").alias("ok"),
                                                 F.count_if(~F.col("counted")).alias("failed"))
     return _start_versioned(counts, output, checkpoint, available_now, "delivery_counts")

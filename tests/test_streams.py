@@ -143,3 +143,11 @@ def test_stream_rate_limit_and_sessions_equal_batch_for_one_batch(spark, medium_
         F.col("end") + F.expr("INTERVAL 2 DAYS") <= F.lit(latest) - F.expr("INTERVAL 1 HOUR"))
     assert_same_bag([tuple(r) for r in sessions.select("token", "start", "end", "events").collect()],
                     [tuple(r) for r in closed.collect()])
+
+
+def test_bounded_dedupe_equals_exact_when_redeliveries_are_recent(spark, medium_dir):
+    base = tempfile.mkdtemp(prefix="tessera-dedupe-")
+    run_available(jobs.start_running_revenue(spark, medium_dir, os.path.join(base, "out"), os.path.join(base, "ck"),
+                                             dedupe_within="2 days"))
+    got = read_latest(spark, os.path.join(base, "out"), [], ["revenue", "orders"]).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in jobs.running_revenue(spark, medium_dir).collect()]
