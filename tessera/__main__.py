@@ -33,6 +33,7 @@ def _resolve(path: str):
 
 
 def main(argv: list[str]) -> int:
+    """Parse the command line and run one job on a new session."""
     if len(argv) < 4 or argv[0] not in ("query", "run"):
         print(__doc__)
         return 2

@@ -37,6 +37,7 @@ def field(parts, i: int) -> Column:
 
 
 def is_unsigned_int(value) -> Column:
+    """True when the text is one or more ASCII digits; null gives False."""
     return F.coalesce(_col(value).rlike(r"^[0-9]+$"), F.lit(False))
 
 

@@ -36,6 +36,8 @@ def put_cells(writes: DataFrame, policy: dict = DEFAULT_POLICY) -> DataFrame:
 
 
 def retain_versions(cells: DataFrame, policy: dict) -> DataFrame:
+    """Keep per cell the newest versions its family's policy allows; families missing from the
+    policy keep no version."""
     w = Window.partitionBy(*CELL).orderBy(F.col("version").desc())
     ranked = cells.withColumn("_rank", F.row_number().over(w))
     return ranked.where(F.col("_rank") <= _policy_limit(policy, F.col("family"))).drop("_rank")

@@ -45,6 +45,7 @@ def allocate(purch: DataFrame, max_stock: int, order: tuple[str, ...] = ("ts", "
 
 
 def competing_pairs(purch: DataFrame) -> DataFrame:
+    """Distinct (item, user) pairs among the purchases."""
     return purch.select("goods_id", "user_id").distinct()
 
 

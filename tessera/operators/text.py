@@ -168,6 +168,7 @@ def quantity_tokens(docs: DataFrame, norm: str = "norm", id_col: str = "id") ->
 
 
 def remove_stopwords(tokens: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
+    """Tokens whose term is not a stop word (exact match)."""
     return tokens.where(~F.col("term").isin(list(stop_words)))
 
 

@@ -60,6 +60,7 @@ def postings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of the corpus: the (document, count) list sorted by document."""
     return postings(spread(read_table(spark, data_dir, "documents", "doc_id", "text")))
 
 

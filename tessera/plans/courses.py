@@ -25,6 +25,7 @@ def _dims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subject and teacher of every well-formed visit URL."""
     return _dims(spark, data_dir)
 
 
@@ -54,6 +55,7 @@ FROM ({URL_DIMS_SQL}) GROUP BY teacher
 
 
 def run_teacher_popularity(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Read URL lines from ``input_dir`` and write the popularity report as tab-separated text."""
     dims = split_url(read_lines(spark, input_dir).withColumnRenamed("value", "url"))
     write_tsv(_popularity(dims), output_dir)
 
@@ -78,6 +80,7 @@ SELECT subject, teacher, visits, rank FROM (
 
 
 def run_top_teacher_per_subject(spark: SparkSession, input_dir: str, output_dir: str, n: int = 1) -> None:
+    """Read URL lines from ``input_dir`` and write the top teachers per subject as tab-separated text."""
     dims = split_url(read_lines(spark, input_dir).withColumnRenamed("value", "url"))
     write_tsv(_top_per_subject(dims, n), output_dir)
 

@@ -151,6 +151,7 @@ SALE_AS_OF = dt.datetime(2024, 5, 3, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def sale_status(spark: SparkSession, data_dir: str, as_of: dt.datetime = SALE_AS_OF) -> DataFrame:
+    """Status and seconds left of every flash-sale item at ``as_of``."""
     return sales.sale_status(_goods(spark, data_dir), as_of)
 
 

@@ -113,6 +113,7 @@ FROM c GROUP BY url ORDER BY visits DESC, url LIMIT 5
 
 
 def run_top_pages(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Read the log folder and write the five most visited pages as tab-separated text."""
     lines = read_lines(spark, input_dir, with_file=True)
     cleaned = al.clean_access_log(al.parse_access_log(lines))
     visits = cleaned.groupBy("url").agg(F.count(F.lit(1)).alias("visits"))

@@ -27,6 +27,7 @@ def normalize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alnum_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letter and number tokens of the normalised article content."""
     return text.alnum_tokens(_normed(spark, data_dir).where(F.col("norm").isNotNull()))
 
 
@@ -35,11 +36,13 @@ def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary words and uncovered single CJK characters of the normalised article content."""
     return text.dictionary_tokens(_normed(spark, data_dir).where(F.col("norm").isNotNull()),
                                   _dictionary(spark, data_dir))
 
 
 def quantity_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chinese numeral runs and measure words after numbers in the normalised article content."""
     return text.quantity_tokens(_normed(spark, data_dir).where(F.col("norm").isNotNull()))
 
 
@@ -122,11 +125,13 @@ def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_search(spark: SparkSession, data_dir: str, field: str = "author", term: str = "amy0") -> DataFrame:
+    """Ids of articles with exactly ``term`` in ``field`` (no analysis)."""
     return search.term_search(_index(spark, data_dir)[0], field, term)
 
 
 def term_range_search(spark: SparkSession, data_dir: str, lo: str | None = "a", hi: str | None = "m",
                       lo_closed: bool = True, hi_closed: bool = False) -> DataFrame:
+    """Ids of articles with a content term in the given code-point range."""
     return search.term_range_search(_index(spark, data_dir)[0], "content", lo, hi, lo_closed, hi_closed)
 
 
@@ -156,6 +161,7 @@ def multi_field_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def boolean_search(spark: SparkSession, data_dir: str, must=("数据",), should=("spark",),
                    must_not=("秒杀",)) -> DataFrame:
+    """Articles with every must term and no must-not term in their content, BM25-scored."""
     postings, lengths = _index(spark, data_dir)
     return search.boolean_search(postings, lengths, "content", list(must), list(should), list(must_not))
 

@@ -47,6 +47,7 @@ WHERE rank <= 3
 
 
 def run_top_lines_per_order(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Read the tables of ``input_dir`` and write the top lines per order as tab-separated text."""
     write_tsv(top_lines_per_order(spark, input_dir), output_dir)
 
 
@@ -106,6 +107,7 @@ FROM nation GROUP BY n_regionkey
 
 
 def sum_of_bucket_maxima(spark: SparkSession, data_dir: str, seed: float = 0.0) -> DataFrame:
+    """Per return flag: seed plus the sum over line numbers of the largest quantity."""
     li = read_table(spark, data_dir, "lineitem", "l_returnflag", "l_linenumber", "l_quantity")
     return agg.sum_of_bucket_maxima(li, "l_returnflag", "l_linenumber", "l_quantity", seed)
 
@@ -117,6 +119,7 @@ SELECT l_returnflag, 0 + sum(m) AS total FROM (
 
 
 def latest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest event of every user (latest time, then highest event id)."""
     ev = read_table(spark, data_dir, "events", "user_id", "event_id", "ts", "event_type", "value")
     return latest_per_key(ev, ["user_id"], ["ts", "event_id"], ["event_id", "ts", "event_type", "value"])
 
@@ -129,6 +132,7 @@ WHERE rn = 1
 
 
 def largest_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k orders with the highest total price, with their position."""
     o = read_table(spark, data_dir, "orders", "o_orderkey", "o_totalprice")
     ranked = top_k(o, [F.col("o_totalprice").desc(), F.col("o_orderkey").asc()], k)
     return ranked.select(F.col("pos").cast("int"), "o_orderkey", "o_totalprice")
@@ -156,6 +160,7 @@ WHERE o_orderkey IN (1, 2, 3, 7, 32, 999999999999)
 
 def orders_in_price_range(spark: SparkSession, data_dir: str, lo: float = 100000, hi: float = 200000,
                           upper_open: bool = False) -> DataFrame:
+    """Orders whose total price lies in [lo, hi] (or [lo, hi) with ``upper_open``)."""
     o = read_table(spark, data_dir, "orders", "o_orderkey", "o_totalprice")
     p = F.col("o_totalprice")
     upper = p < hi if upper_open else p <= hi
@@ -199,6 +204,7 @@ def part_words_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and suppliers as one bag of (side, key, name, nation)."""
     c = read_table(spark, data_dir, "customer").select(
         F.lit("c").alias("side"), F.col("c_custkey").alias("key"), F.col("c_name").alias("name"),
         F.col("c_nationkey").alias("nationkey"))
@@ -215,6 +221,7 @@ UNION ALL SELECT 's', s_suppkey, s_name, s_nationkey FROM supplier
 
 
 def distinct_nation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nation keys used by customers or suppliers, each once."""
     c = read_table(spark, data_dir, "customer").select(F.col("c_nationkey").alias("nationkey"))
     s = read_table(spark, data_dir, "supplier").select(F.col("s_nationkey").alias("nationkey"))
     return c.unionByName(s).distinct()
@@ -226,6 +233,7 @@ SELECT c_nationkey AS nationkey FROM customer UNION SELECT s_nationkey FROM supp
 
 
 def common_nation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nation keys used by both customers and suppliers."""
     c = read_table(spark, data_dir, "customer").select(F.col("c_nationkey").alias("nationkey"))
     s = read_table(spark, data_dir, "supplier").select(F.col("s_nationkey").alias("nationkey"))
     return c.intersect(s)
@@ -263,10 +271,12 @@ ON c_custkey = o_custkey
 
 
 def run_user_order_details(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Read the tables of ``input_dir`` and write customer order details as tab-separated text."""
     write_tsv(user_order_details(spark, input_dir), output_dir)
 
 
 def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with the order's customer name; repeated keys multiply."""
     orders = read_table(spark, data_dir, "orders", "o_orderkey", "o_custkey")
     cust = read_table(spark, data_dir, "customer", "c_custkey", "c_name")
     lines = read_table(spark, data_dir, "lineitem", "l_orderkey", "l_linenumber", "l_partkey", "l_quantity")
@@ -282,10 +292,12 @@ FROM orders JOIN customer ON o_custkey = c_custkey JOIN lineitem ON o_orderkey =
 
 
 def run_enrich_order_lines(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Read the tables of ``input_dir`` and write the enriched lines as tab-separated text."""
     write_tsv(enrich_order_lines(spark, input_dir), output_dir)
 
 
 def orders_right_join_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its lines, or one row with null line columns."""
     lines = read_table(spark, data_dir, "lineitem", "l_orderkey", "l_linenumber")
     orders = read_table(spark, data_dir, "orders", "o_orderkey")
     return lines.join(orders, lines.l_orderkey == orders.o_orderkey, "right").select(
@@ -298,6 +310,7 @@ SELECT o_orderkey, l_orderkey, l_linenumber FROM lineitem RIGHT JOIN orders ON l
 
 
 def customer_supplier_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and suppliers matched on equal keys, unmatched rows of both sides kept."""
     c = read_table(spark, data_dir, "customer", "c_custkey", "c_name")
     s = read_table(spark, data_dir, "supplier", "s_suppkey", "s_name")
     return c.join(s, c.c_custkey == s.s_suppkey, "full").select("c_custkey", "c_name", "s_suppkey", "s_name")
@@ -309,6 +322,7 @@ SELECT c_custkey, c_name, s_suppkey, s_name FROM customer FULL JOIN supplier ON
 
 
 def orders_with_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that have at least one line, each once."""
     o = read_table(spark, data_dir, "orders", "o_orderkey", "o_custkey", "o_totalprice")
     li = read_table(spark, data_dir, "lineitem", "l_orderkey")
     return o.join(li, o.o_orderkey == li.l_orderkey, "left_semi")
@@ -320,6 +334,7 @@ SELECT o_orderkey, o_custkey, o_totalprice FROM orders WHERE EXISTS (SELECT 1 FR
 
 
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that no line refers to."""
     o = read_table(spark, data_dir, "orders", "o_orderkey", "o_custkey", "o_totalprice")
     li = read_table(spark, data_dir, "lineitem", "l_orderkey")
     return o.join(li, o.o_orderkey == li.l_orderkey, "left_anti")
@@ -355,6 +370,7 @@ NATION_REGION_CROSS_SQL = "SELECT n_nationkey, r_regionkey FROM nation CROSS JOI
 
 
 def nation_balance_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per nation key: customer and supplier balance lists and their combined sum."""
     c = read_table(spark, data_dir, "customer", "c_nationkey", "c_acctbal")
     s = read_table(spark, data_dir, "supplier", "s_nationkey", "s_acctbal")
     grouped = cogroup_lists(c, s, "c_nationkey", "s_nationkey", "c_acctbal", "s_acctbal", "nationkey",
@@ -399,6 +415,7 @@ def map_lookup(col, mapping: dict, default):
 
 
 def order_priority_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with the numeric code of their priority text (0 when unknown)."""
     o = read_table(spark, data_dir, "orders", "o_orderkey", "o_orderpriority")
     return o.withColumn("code", map_lookup("o_orderpriority", PRIORITY_CODES, 0).cast("int"))
 
@@ -410,6 +427,7 @@ SELECT o_orderkey, o_orderpriority, CAST(CASE o_orderpriority WHEN '1-URGENT' TH
 
 
 def partition_layout_totals(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """Lines and quantity per return flag, processed per partition after co-locating the flags."""
     li = read_table(spark, data_dir, "lineitem", "l_returnflag", "l_quantity")
     return agg.co_located_totals(li, "l_returnflag", "l_quantity", n)
 

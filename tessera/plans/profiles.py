@@ -54,6 +54,7 @@ SCAN_START, SCAN_STOP = "0000000100", "0000000200"
 
 def scan_cells(spark: SparkSession, data_dir: str, start: str | None = SCAN_START,
                stop: str | None = SCAN_STOP) -> DataFrame:
+    """Current cells of the rows in the half-open key range [start, stop)."""
     return cells.scan(cells.current_cells(_retained(spark, data_dir)), start, stop)
 
 
@@ -101,6 +102,7 @@ NEW_POLICY = {"info": 1, "stats": 1}
 
 
 def apply_family_policy(spark: SparkSession, data_dir: str, policy: dict = NEW_POLICY) -> DataFrame:
+    """Retained cells under new family settings (shrunk limits, dropped families)."""
     return cells.apply_family_policy(_retained(spark, data_dir), policy)
 
 

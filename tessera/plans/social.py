@@ -11,6 +11,7 @@ from tessera.sources.tables import read_table
 
 
 def common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (a, b, friend) with a < b where both owners list the friend."""
     edges = graph.parse_adjacency(read_table(spark, data_dir, "friend_lists", "line"))
     return graph.common_friends(edges)
 
@@ -35,6 +36,7 @@ def run_common_friends(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 
 def common_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair with a common friend: the sorted list of common friends and its size."""
     return graph.common_friend_lists(common_friends(spark, data_dir))
 
 

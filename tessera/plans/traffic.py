@@ -18,6 +18,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per phone text: summed upload and download bytes and their total."""
     return fl.traffic_totals(_lines(spark, data_dir))
 
 
@@ -30,6 +31,7 @@ SELECT phone, sum(up) AS up, sum(down) AS down, sum(up) + sum(down) AS total FRO
 
 
 def run_traffic_totals(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Read probe lines from ``input_dir`` and write phone, up, down, total as tab-separated text."""
     lines = files.read_lines(spark, input_dir).withColumnRenamed("value", "line")
     files.write_tsv(fl.traffic_totals(lines).select("phone", "up", "down", "total"), output_dir)
 
@@ -63,6 +65,7 @@ SELECT row_number() OVER (ORDER BY total DESC, phone) AS pos, phone, up, down, t
 
 
 def run_traffic_sorted(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Read probe lines from ``input_dir`` and write the sorted report as tab-separated text."""
     lines = files.read_lines(spark, input_dir).withColumnRenamed("value", "line")
     totals = fl.traffic_totals(lines)
     out = global_row_index(totals, [F.col("total").desc(), F.col("phone").asc()], "pos")
@@ -89,6 +92,7 @@ def run_validate_phones(spark: SparkSession, input_dir: str, valid_dir: str, rej
 
 
 def traffic_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every probe line as a JSON object of named string fields."""
     return fl.to_json_records(_lines(spark, data_dir))
 
 

@@ -69,6 +69,7 @@ PROTOCOL_SUFFIX = " HTTP/1.1"
 
 
 def is_page_view(request: Column) -> Column:
+    """True when the request is not a static-file or avatar request."""
     skip = None
     for p in SKIPPED_PREFIXES:
         c = request.startswith(p)

@@ -95,6 +95,7 @@ APPLOG_COLUMNS = ["partition", "offset", "kind", "event_time", "phone", "pay_typ
 
 
 def applog_events(messages: DataFrame) -> DataFrame:
+    """Accepted bike-app events as a typed table."""
     return parse_applog(messages).where("accepted").select(*APPLOG_COLUMNS)
 
 

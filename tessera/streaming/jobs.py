@@ -56,6 +56,7 @@ def _start_versioned(df: DataFrame, output: str, checkpoint: str, available_now:
 # Running revenue -------------------------------------------------------------------------
 
 def revenue_totals(orders: DataFrame, keys: list[str]) -> DataFrame:
+    """Revenue sum and order count, overall or per key."""
     agg = [F.sum("price").cast(REVENUE).alias("revenue"), F.count(F.lit(1)).alias("orders")]
     return orders.groupBy(*keys).agg(*agg) if keys else orders.agg(*agg)
 
@@ -83,14 +84,17 @@ def _run_revenue(spark: SparkSession, data_dir: str, by: str | None) -> DataFram
 
 
 def running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and order count over the whole order stream."""
     return _run_revenue(spark, data_dir, None)
 
 
 def running_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and order count per product category over the order stream."""
     return _run_revenue(spark, data_dir, "category")
 
 
 def running_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and order count per buyer province over the order stream."""
     return _run_revenue(spark, data_dir, "province")
 
 
@@ -111,6 +115,7 @@ def start_revenue_counters(spark: SparkSession, data_dir: str, output: str, chec
 
 
 def revenue_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed counter table of absolute revenue totals after the whole stream."""
     base = work_path(spark, "revenue_counters")
     run_available(start_revenue_counters(spark, data_dir, f"{base}/out", f"{base}/checkpoint"))
     return read_latest(spark, f"{base}/out", ["metric", "key"], ["revenue"])
@@ -132,6 +137,7 @@ def start_stream_word_count(spark: SparkSession, data_dir: str, output: str, che
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts per 5-second window of broker time after the whole stream."""
     base = work_path(spark, "stream_word_count")
     run_available(start_stream_word_count(spark, data_dir, f"{base}/out", f"{base}/checkpoint"))
     return read_latest(spark, f"{base}/out", ["window_start", "word"], ["window_end", "count"]).select(
@@ -146,6 +152,7 @@ def start_running_word_count(spark: SparkSession, data_dir: str, output: str, ch
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts over the document stream after all documents."""
     base = work_path(spark, "running_word_count")
     run_available(start_running_word_count(spark, data_dir, f"{base}/out", f"{base}/checkpoint"))
     return read_latest(spark, f"{base}/out", ["word"], ["count"])
@@ -172,6 +179,7 @@ def start_relay_topic(spark: SparkSession, data_dir: str, output: str, checkpoin
 
 
 def relay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the output topic holds after relaying the whole message stream."""
     base = work_path(spark, "relay_topic")
     run_available(start_relay_topic(spark, data_dir, f"{base}/out", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/out").select(*MESSAGE_COLUMNS)
@@ -192,6 +200,7 @@ def start_archive_messages(spark: SparkSession, data_dir: str, output: str, chec
 
 
 def archive_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the dated archive holds after the whole message stream."""
     base = work_path(spark, "archive_messages")
     run_available(start_archive_messages(spark, data_dir, f"{base}/out", f"{base}/checkpoint"))
     return (spark.read.schema("partition int, offset bigint, key string, value string, topic string, day string")
@@ -213,6 +222,7 @@ def tail_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tail_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log line delivered by following the log as a file stream."""
     base = work_path(spark, "tail_access_log")
     stream = table_stream(spark, data_dir, "access_log", _schema(spark, data_dir, "access_log"))
     run_available(start_tail_log(stream.select("file", "line"), f"{base}/out", f"{base}/checkpoint"))
@@ -262,6 +272,7 @@ def start_stream_allocate_stock(spark: SparkSession, data_dir: str, output: str,
 
 
 def stream_allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winners of the continuous stock allocation after the whole request stream."""
     base = work_path(spark, "stream_allocate_stock")
     run_available(start_stream_allocate_stock(spark, data_dir, f"{base}/out", f"{base}/checkpoint"))
     return spark.read.schema(ALLOCATION_SCHEMA).parquet(f"{base}/out")
