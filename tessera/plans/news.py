@@ -254,3 +254,15 @@ SELECT author, rank, tag, docs FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY author ORDER BY docs DESC, tag) AS INTEGER) AS rank FROM c) WHERE rank <= 10
 """
 
+
+
+TERM_SEARCH_SQL = "SELECT DISTINCT id FROM articles WHERE author = 'amy0'"
+
+# A dictionary word is a content term wherever it occurs, so the articles holding the term are
+# those whose content contains it, provided the word is in the tag dictionary.
+DELETE_BY_QUERY_SQL = r"""
+WITH d AS (SELECT count(*) > 0 AS known FROM (SELECT unnest(tags) AS t FROM articles)
+           WHERE lower(regexp_replace(t, '^\s+|\s+$', '', 'g')) = '秒杀'),
+a AS (SELECT coalesce(known AND contains(content, '秒杀'), false) AS hit FROM articles, d)
+SELECT count(*) FILTER (WHERE hit) AS deleted, count(*) FILTER (WHERE NOT hit) AS remaining FROM a
+"""
