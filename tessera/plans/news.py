@@ -266,3 +266,23 @@ WITH d AS (SELECT count(*) > 0 AS known FROM (SELECT unnest(tags) AS t FROM arti
 a AS (SELECT coalesce(known AND contains(content, '秒杀'), false) AS hit FROM articles, d)
 SELECT count(*) FILTER (WHERE hit) AS deleted, count(*) FILTER (WHERE NOT hit) AS remaining FROM a
 """
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+# The character mapping of the normaliser, stated as one SQL translate.
+_NORMALIZED_SQL = f"translate(content, {_sql_text(text._NORM_SRC)}, {_sql_text(text._NORM_DST)})"
+
+NORMALIZE_CORPUS_SQL = f"SELECT id, {_NORMALIZED_SQL} AS norm FROM articles"
+
+# Content terms from "a" up to "m" can only be letter tokens (numbers sort before "a", CJK
+# tokens after "m"), so they are the word and letter-run matches of the normalised text that
+# are not stop words.
+TERM_RANGE_SEARCH_SQL = f"""
+WITH n AS (SELECT id, {_NORMALIZED_SQL} AS norm FROM articles WHERE content IS NOT NULL AND content <> '')
+SELECT id FROM n WHERE len(list_filter(
+  list_concat(regexp_extract_all(norm, '[a-z]+'), regexp_extract_all(norm, '[a-z0-9][a-z0-9#&+.@_-]*')),
+  lambda x: x >= 'a' AND x < 'm' AND x NOT IN ('a', 'an', 'the', 'of', 'and'))) > 0
+"""
