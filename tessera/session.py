@@ -2,14 +2,14 @@
 
 Jobs that must write before they can return a result (round trips, streams, table
 changes) write below the folder named by ``spark.checkpoint.dir``: on a cluster that is a
-shared file system every executor can reach.  The library never picks a machine-local
-folder on its own; :func:`ensure_checkpoint_dir` only fills the setting in when nothing
-set it, which is what tests and single-machine runs want.
+shared file system every executor can reach.  :func:`ensure_checkpoint_dir` fills the
+setting in on a single machine only.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,21 +40,22 @@ def build_session(master: str = "local[*]", app: str = "tessera", shuffle_partit
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, or None when nothing set it."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, choosing a fresh local one only when none is set."""
-    found = checkpoint_dir(spark)
+    """Return the shared checkpoint folder of the session.
+
+    It comes from ``setCheckpointDir`` or the setting ``spark.checkpoint.dir``.  Where neither is set, a
+    session on one machine gets a fresh local folder, and a cluster an error: its executors would each
+    write to a disk of their own."""
+    context = spark.sparkContext
+    if found := context.getCheckpointDir():
+        return found
+    found = context.getConf().get("spark.checkpoint.dir")
     if not found:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         found = tempfile.mkdtemp(prefix="tessera-ckpt-")
-    spark.sparkContext.setCheckpointDir(found)
-    return spark.sparkContext.getCheckpointDir() or found
+    context.setCheckpointDir(found)
+    return context.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, name: str) -> str:
