@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+_MARKS = ".,;:!?"
 _UNKNOWN = -1
 _HELD = 400_000  # words and pairs whose results a worker remembers
 
@@ -51,7 +52,10 @@ class PieceEncoder(dict):
                 self.halves[piece] = tuple(whole)
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
+        inner = {b for piece in self.ids for a, b in zip(piece, piece[1:]) if a.isalpha()}
+        self.marks = "".join(c for c in _MARKS if c not in inner)  # no piece joins one of these to a letter before it
         self.apart: dict[int, bool] = {}
+        self.tails: dict[str, bytes] = {}
 
     def merged(self, text: str, until: int = 1) -> list[str]:
         """The pieces of a short text by plain merging, the best pair first and the leftmost of equals,
@@ -103,12 +107,15 @@ class PieceEncoder(dict):
 
     def word(self, text: str) -> list[int]:
         """Ids of a text without inner spaces."""
-        last, settled = [_UNKNOWN] * (len(text) + 1), 0
+        last, apart, total = [_UNKNOWN] * (len(text) + 1), self.apart, len(self.pieces)
         for end, (piece, size) in self.automaton.iter(text):
-            if last[end + 1] == _UNKNOWN and self.fits(last[end + 1 - size], piece):
-                last[end + 1] = piece
+            if last[end + 1] == _UNKNOWN:
+                before = last[end + 1 - size]
+                fits = before < 0 or apart.get(before * total + piece)
+                if fits or fits is None and self.fits(before, piece):
+                    last[end + 1] = piece
         ids, at = [], len(text)
-        while at > settled:
+        while at:
             if last[at] == _UNKNOWN:
                 ids += [self.bytes[b] for b in reversed(text[at - 1].encode("utf-8", "replace"))]
                 at -= 1
@@ -131,8 +138,20 @@ class PieceEncoder(dict):
                 n -= 1
         return [self.ids[SPACE * k] for k in parts]
 
+    def tail(self, marks: str) -> bytes:
+        """Packed ids of the sentence marks behind a word."""
+        if (found := self.tails.get(marks)) is None:
+            found = np.array(self.word(marks), "<u4").tobytes()
+            if len(marks) < 8:
+                self.tails[marks] = found
+        return found
+
     def __missing__(self, word: str) -> bytes:
-        packed = np.array(self.word(SPACE + word), "<u4").tobytes()
+        core = word.rstrip(self.marks)
+        if core != word and core[-1:].isalpha():
+            packed = self[core] + self.tail(word[len(core):])
+        else:
+            packed = np.array(self.word(SPACE + word), "<u4").tobytes()
         if len(word) < 64:
             if len(self) >= _HELD:
                 self.clear()
@@ -163,6 +182,19 @@ class PieceEncoder(dict):
         return b"".join(out)
 
 
+    def ends(self) -> tuple[bytes, bytes]:
+        """The packed begin and end ids."""
+        return self.model.bos_id().to_bytes(4, "little"), self.model.eos_id().to_bytes(4, "little")
+
+    def text(self, packed: bytes) -> str:
+        """The text that packed ids stand for."""
+        return self.model.decode(np.frombuffer(packed, "<u4").tolist())
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 @cache
 def encoder(path: str) -> PieceEncoder:
     """The encoder for a model file, made once in each Python worker."""
@@ -176,20 +208,20 @@ def encoded(docs: DataFrame, model: str) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = encoder(model)
-        first, last = (i.to_bytes(4, "little") for i in (own.model.bos_id(), own.model.eos_id()))
+        first, last = own.ends()
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [first + own.packed(t) + last for t in batch["text"]]})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInPandas(encode, "doc_id long, ids binary")
+    return _rows(docs).mapInPandas(encode, "doc_id long, ids binary")
 
 
 def decoded(ids: DataFrame, model: str) -> DataFrame:
     """The texts of :func:`encoded` rows: (doc_id, ids, text)."""
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = encoder(model).model
+        own = encoder(model)
         for batch in batches:
-            yield batch.assign(text=[own.decode(np.frombuffer(x, "<u4").tolist()) for x in batch["ids"]])
+            yield batch.assign(text=[own.text(x) for x in batch["ids"]])
 
     return ids.mapInPandas(decode, "doc_id long, ids binary, text string")
 
@@ -201,8 +233,11 @@ def round_trip(docs: DataFrame, model: str) -> DataFrame:
     The digests are lower-case SHA-256 of the packed ids and of the decoded text in UTF-8."""
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sha = lambda x: hashlib.sha256(x).hexdigest()
+        own, sha = encoder(model), lambda x: hashlib.sha256(x).hexdigest()
+        first, last = own.ends()
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(x) // 4 for x in batch["ids"]], "ids_sha256": [sha(x) for x in batch["ids"]], "decoded_sha256": [sha(t.encode("utf-8", "replace")) for t in batch["text"]]})
+            ids = [first + own.packed(t) + last for t in batch["text"]]
+            texts = [own.text(x).encode("utf-8", "replace") for x in ids]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids_sha256": [*map(sha, ids)], "decoded_sha256": [*map(sha, texts)]})
 
-    return decoded(encoded(docs, model), model).mapInPandas(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _rows(docs).mapInPandas(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
