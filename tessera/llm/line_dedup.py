@@ -82,7 +82,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = rows.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
     lines = lines.select("doc_id", "text_id", "line_no", "line", F.when(_solid(F.col("line")), F.xxhash64("line")).alias("id"))
 
-    banded = rows.select("text").mapInArrow(_banded, "id long, keys array<long>")
+    banded = rows.select("text").mapInArrow(_banded, "id long, keys array<long>").checkpoint()
     units = in_blocks(candidate_groups(banded.select("id", F.explode("keys").alias("key")))).checkpoint()
     wanted = units.select("id").distinct().hint("shuffle_hash")
     texts = lines.select("id", F.col("line").alias("text")).join(wanted, "id").dropDuplicates(["id"])
