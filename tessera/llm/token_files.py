@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_HELD = 400_000  # words whose ids a worker remembers
+_HELD = 700_000  # words whose ids a worker remembers
 _MARKS = ".,;:!?|#$%&*()"
 _BLOCK = 4_000_000  # ids in a block of a file, more only when one document has more
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1  # bytes of four values, by control byte
