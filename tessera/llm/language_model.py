@@ -131,7 +131,7 @@ def _average(parts: DataFrame) -> list[np.ndarray]:
     return [np.frombuffer(r["packed"], np.float32) for r in parts.collect()]
 
 
-def score_texts(docs: DataFrame, held_out: Column, vocabulary: int = 511, head: int = 500_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, vocabulary: int = 511, head: int = 200_000) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text) with models learned from the rows that are not
     ``held_out`` (a boolean column expression over ``docs``).
 
