@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # elements without content, elements that are never shown, and elements that stand on lines of their own
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object svg math datalist select textarea audio video canvas".split())
+HIDDEN = set("head title script style template noscript iframe object svg math datalist select textarea audio video canvas".split())
 BLOCK = set("html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul caption tr thead tbody tfoot".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
 # an opening tag ends the open elements named here, up to the nearest element that keeps them apart

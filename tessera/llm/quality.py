@@ -96,7 +96,7 @@ def quality_rules(docs: DataFrame, model: str, spread: float = 1.5) -> DataFrame
     inside = F.lit(True)
     for m in MEASURES:
         low, middle, high = (F.col(f"{m}_q")[k] for k in range(3))
-        reach = F.greatest(spread * (high - low) + 4 * middle / F.sqrt("n_tokens"), F.lit(0.2))
+        reach = F.greatest(spread * (high - low) + 4 * middle / F.sqrt(F.greatest("n_tokens", F.lit(1))), F.lit(0.2))
         inside = inside & F.col(m).between(low - reach, high + reach)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     names = [c.split()[0] for c in _COUNTS.split(", ")]
