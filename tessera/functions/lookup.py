@@ -1,48 +1,16 @@
-"""SQL-callable lookup functions over small, broadcast reference data."""
+"""Functions that SQL statements can call."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql import SparkSession
 
-MAX_RULES = 5_000_000
 
+def register_ip_number(spark: SparkSession, name: str) -> None:
+    """Register ``name(ip string) -> bigint``: the number of a dotted IPv4 address, null for other text.
 
-def register_ip_lookup(spark: SparkSession, name: str, rules: DataFrame, unknown: str) -> None:
-    """Register ``name(ip string) -> string``: the province of the rule covering a dotted IPv4
-    address, ``unknown`` otherwise.
-
-    The rules (lo, hi, province; non-overlapping) are checked against ``MAX_RULES``, sorted
-    and broadcast once to every executor as three arrays; each Arrow batch of addresses is
-    then located with one vectorised binary search."""
-    n = rules.limit(MAX_RULES + 1).count()
-    if n > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; use the range join instead of a lookup function")
-    table = rules.select("lo", "hi", "province").orderBy("lo").toArrow()
-    lo = np.asarray(table.column("lo").to_numpy(zero_copy_only=False), dtype=np.int64)
-    hi = np.asarray(table.column("hi").to_numpy(zero_copy_only=False), dtype=np.int64)
-    prov = np.asarray(table.column("province").to_pylist(), dtype=object)
-    bc = spark.sparkContext.broadcast((lo, hi, prov))
-
-    @F.pandas_udf(StringType())
-    def lookup(ips: pd.Series) -> pd.Series:
-        lo_a, hi_a, prov_a = bc.value
-        parts = ips.str.extract(r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$")
-        nums = parts.apply(pd.to_numeric, errors="coerce")
-        ok = nums.notna().all(axis=1) & (nums <= 255).all(axis=1)
-        num = (nums[0].fillna(0) * 16777216 + nums[1].fillna(0) * 65536 + nums[2].fillna(0) * 256
-               + nums[3].fillna(0)).astype("int64").to_numpy()
-        idx = np.searchsorted(lo_a, num, side="right") - 1
-        safe = np.clip(idx, 0, max(len(lo_a) - 1, 0))
-        hit = ok.to_numpy() & (idx >= 0) & (len(lo_a) > 0)
-        if len(lo_a):
-            hit &= num <= hi_a[safe]
-        out = np.full(len(ips), unknown, dtype=object)
-        if len(lo_a):
-            out[hit] = prov_a[safe[hit]]
-        return pd.Series(out)
-
-    spark.udf.register(name, lookup)
+    The function is plain SQL, which Spark puts into the plan of each statement that calls it."""
+    part = lambda i: f"try_cast(nullif(regexp_extract(ip, '^([0-9]+)[.]([0-9]+)[.]([0-9]+)[.]([0-9]+)$', {i}), '') AS BIGINT)"
+    parts = ", ".join(part(i) for i in range(1, 5))
+    total = " + ".join(f"{part(i)} * {1 << 8 * (4 - i)}" for i in range(1, 5))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(ip STRING) RETURNS BIGINT RETURN "
+              f"CASE WHEN array_max(array({parts})) <= 255 THEN {total} END")

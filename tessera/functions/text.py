@@ -38,10 +38,10 @@ def field(parts, i: int) -> Column:
 
 def is_unsigned_int(value) -> Column:
     """True when the text is one or more ASCII digits; null gives False."""
-    return F.coalesce(_col(value).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(value).rlike(r"\A[0-9]+\z"), F.lit(False))
 
 
 def full_match(value, pattern: str) -> Column:
     """True when the whole text matches; null or no match gives False."""
-    return F.coalesce(_col(value).rlike(f"^(?:{pattern})$"), F.lit(False))
+    return F.coalesce(_col(value).rlike(rf"\A(?:{pattern})\z"), F.lit(False))
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import bounded_broadcast
+from tessera.session import ensure_checkpoint_dir
 
 
 def _orders(order: Sequence) -> list[Column]:
@@ -38,48 +39,45 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence, n: int
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
 
 
-def _range_buckets(df: DataFrame, order: Sequence, buckets: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, *_orders(order))
-              .withColumn("_bucket", F.spark_partition_id()))
+def _numbered(df: DataFrame, order: Sequence, buckets: int | None) -> DataFrame:
+    """Rows in ordered buckets, with ``_bucket`` and the 1-based place ``_local`` within it.
+
+    Boundaries come from a sample, which a plan that needs the rows twice would draw twice.  So the
+    sorted rows are written to the checkpoint folder once, with their numbers, and everything that
+    follows reads them from there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *_orders(order)).sortWithinPartitions(*_orders(order))
+    stored = ranged.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    return stored.withColumns({"_bucket": F.shiftright("_at", 33), "_local": F.col("_at").bitwiseAND((1 << 33) - 1) + 1}).drop("_at")
+
+
+def _before(totals: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """For each bucket the sums of ``cols`` over all earlier ones; one row per bucket, so it is safe to broadcast."""
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(totals.select("_bucket", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_pre{c}") for c in cols]))
 
 
 def global_row_index(df: DataFrame, order: Sequence, name: str = "i", start: int = 1,
                      buckets: int | None = None) -> DataFrame:
     """Number all rows 1..N (plus ``start - 1``) in ``order``, which must be a total order."""
-    ranged = _range_buckets(df, order, buckets)
-    w = Window.partitionBy("_bucket").orderBy(*_orders(order))
-    local = ranged.withColumn("_local", F.row_number().over(w))
-    sizes = local.groupBy("_bucket").agg(F.max("_local").alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    joined = local.join(bounded_broadcast(offsets.select("_bucket", "_offset"), 1_000_000), "_bucket")
-    return (joined.withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint"))
-                  .drop("_bucket", "_local", "_offset"))
+    rows = _numbered(df, order, buckets)
+    sizes = rows.groupBy("_bucket").agg(F.max("_local").alias("_rows"))
+    joined = rows.join(_before(sizes, ["_rows"]), "_bucket")
+    return (joined.withColumn(name, (F.col("_pre_rows") + F.col("_local") + F.lit(start - 1)).cast("bigint"))
+                  .drop("_bucket", "_local", "_pre_rows"))
 
 
 def running_totals(df: DataFrame, order: Sequence, cols: Sequence[str], pos: str | None = None,
                    buckets: int | None = None) -> DataFrame:
     """Cumulative sums of ``cols`` over all rows in ``order`` (never reset), with an optional
     1-based position column."""
-    ranged = _range_buckets(df, order, buckets)
-    w = Window.partitionBy("_bucket").orderBy(*_orders(order)).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged
-    for c in cols:
-        local = local.withColumn(f"_run_{c}", F.sum(c).over(w))
-    local = local.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*_orders(order))))
-    agg = [F.sum(c).alias(f"_tot_{c}") for c in cols] + [F.count(F.lit(1)).alias("_tot_rows")]
-    totals = local.groupBy("_bucket").agg(*agg)
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select("_bucket", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_pre_{c}")
-                                        for c in cols + ["rows"]])
-    joined = local.join(bounded_broadcast(prefix, 1_000_000), "_bucket")
-    out = joined
-    for c in cols:
-        out = out.withColumn(c, F.col(f"_pre_{c}") + F.col(f"_run_{c}"))
+    rows = _numbered(df, order, buckets)
+    totals = rows.groupBy("_bucket").agg(F.max("_local").alias("_rows"), *[F.sum(c).alias(f"_{c}") for c in cols])
+    w = Window.partitionBy("_bucket").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumns({f"_run_{c}": F.sum(c).over(w) for c in cols})
+    out = local.join(_before(totals, ["_rows", *[f"_{c}" for c in cols]]), "_bucket")
+    out = out.withColumns({c: F.col(f"_pre_{c}") + F.col(f"_run_{c}") for c in cols})
     if pos:
         out = out.withColumn(pos, (F.col("_pre_rows") + F.col("_local")).cast("bigint"))
     return out.drop("_bucket", "_local", "_pre_rows", *[f"_{p}_{c}" for c in cols for p in ("run", "pre")])

@@ -269,14 +269,13 @@ def activity_sessions(requests: DataFrame, key: str, ts: str, gap: dt.timedelta
 
     gap_us = (gap.days * 86_400 + gap.seconds) * 1_000_000 + gap.microseconds
     key_type = requests.schema[key].dataType.simpleString()
-    schema = f"`{key}` {key_type}, start timestamp, end timestamp, events bigint"
+    schema = f"`{key}` {key_type}, start bigint, end bigint, events bigint"  # microseconds: no session zone comes between
 
     def local_sessions(batches):
         cur, first, last, n = None, None, None, 0
         out = []
         for pdf in batches:
-            times = pdf[ts].to_numpy().astype("datetime64[us]").astype("int64")
-            for k, t in zip(pdf[key], times):
+            for k, t in zip(pdf[key], pdf[ts].tolist()):
                 if n and k == cur and t - last < gap_us:
                     last, n = t, n + 1
                     continue
@@ -286,13 +285,11 @@ def activity_sessions(requests: DataFrame, key: str, ts: str, gap: dt.timedelta
         if n:
             out.append((cur, first, last, n))
         if out:
-            frame = pd.DataFrame(out, columns=[key, "start", "end", "events"])
-            for c in ("start", "end"):
-                frame[c] = pd.to_datetime(frame[c], unit="us", utc=True)
-            yield frame
+            yield pd.DataFrame(out, columns=[key, "start", "end", "events"])
 
-    local = (requests.select(key, ts).where(F.col(ts).isNotNull())
-             .sortWithinPartitions(key, ts).mapInPandas(local_sessions, schema))
+    local = (requests.select(key, F.unix_micros(ts).alias(ts)).where(F.col(ts).isNotNull())
+             .sortWithinPartitions(key, ts).mapInPandas(local_sessions, schema)
+             .withColumns({c: F.timestamp_micros(c) for c in ("start", "end")}))
     w = Window.partitionBy(key).orderBy("start", "end")
     latest_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     opens = latest_end.isNull() | ((F.unix_micros("start") - F.unix_micros(latest_end)) >= gap_us)

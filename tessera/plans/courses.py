@@ -15,7 +15,7 @@ def split_url(df: DataFrame, url: str = "url") -> DataFrame:
     text before its first dot, teacher the text after the last ``/`` (possibly empty)."""
     u = F.col(url)
     host = F.regexp_extract(u, "://([^/]*)", 1)
-    return (df.where(F.coalesce(u.rlike("://[^/]"), F.lit(False)))
+    return (df.where(F.coalesce(host != "", F.lit(False)))
               .select(url, F.substring_index(host, ".", 1).alias("subject"),
                       F.substring_index(u, "/", -1).alias("teacher")))
 
@@ -32,7 +32,7 @@ def url_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 URL_DIMS_SQL = r"""
 SELECT url, split_part(regexp_extract(url, '://([^/]*)', 1), '.', 1) AS subject,
        regexp_extract(url, '([^/]*)$', 1) AS teacher
-FROM course_visits WHERE regexp_matches(url, '://[^/]')
+FROM course_visits WHERE regexp_extract(url, '://([^/]*)', 1) <> ''
 """
 URL_DIMENSIONS_SQL = URL_DIMS_SQL
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.lookup import register_ip_lookup
+from tessera.functions.lookup import register_ip_number
+from tessera.operators.ranges import DEFAULT_BUCKET_BITS, bucket_ranges
 from tessera.operators.ranking import top_k
 from tessera.session import work_path
 from tessera.sources import access_log as al
@@ -73,7 +74,7 @@ FROM d
 PARSE_ACCESS_LOG_SQL = PARSED_LOG_SQL
 
 CLEANED_LOG_SQL = f"""
-WITH p AS ({PARSED_LOG_SQL}),
+WITH p AS ({PARSED_LOG_SQL.replace(" AND status0 IS NOT NULL", "")}),
 k AS (SELECT ip, local_time, request,
         CASE WHEN starts_with(request, 'GET /') THEN substr(request, 6)
              WHEN starts_with(request, 'POST /') THEN substr(request, 7) ELSE request END AS u
@@ -86,7 +87,8 @@ FROM k
 
 def clean_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page requests as (ip, compact time, url)."""
-    return al.clean_access_log(_parsed(spark, data_dir))
+    lines = spread(read_table(spark, data_dir, "access_log", "line"))
+    return al.clean_access_log(al.parse_access_log(lines, need_status=False))
 
 
 CLEAN_ACCESS_LOG_SQL = CLEANED_LOG_SQL
@@ -95,7 +97,7 @@ CLEAN_ACCESS_LOG_SQL = CLEANED_LOG_SQL
 def run_clean_access_log(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Read every log file of ``input_dir`` and write tab-separated ip, time, url lines."""
     lines = read_lines(spark, input_dir, with_file=True)
-    write_tsv(al.clean_access_log(al.parse_access_log(lines)), output_dir)
+    write_tsv(al.clean_access_log(al.parse_access_log(lines, need_status=False)), output_dir)
 
 
 def top_pages(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -115,7 +117,7 @@ FROM c GROUP BY url ORDER BY visits DESC, url LIMIT 5
 def run_top_pages(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Read the log folder and write the five most visited pages as tab-separated text."""
     lines = read_lines(spark, input_dir, with_file=True)
-    cleaned = al.clean_access_log(al.parse_access_log(lines))
+    cleaned = al.clean_access_log(al.parse_access_log(lines, need_status=False))
     visits = cleaned.groupBy("url").agg(F.count(F.lit(1)).alias("visits"))
     write_tsv(top_k(visits, [F.col("visits").desc(), F.col("url").asc()], 5, "rank")
               .select("rank", "url", "visits"), output_dir)
@@ -221,12 +223,16 @@ def run_hits_by_region(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 
 def hits_by_region_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same report as SQL over registered views, calling a registered lookup function."""
+    """The same report as SQL over registered views, with a registered function for the addresses.  The rules
+    are joined by bucket, so their number has no bound."""
+    register_ip_number(spark, "ip_number")
     _valid(spark, data_dir).select("ip").createOrReplaceTempView("valid_requests")
-    rules = _rules(spark, data_dir)
-    rules.createOrReplaceTempView("ip_rule_ranges")
-    register_ip_lookup(spark, "ip_province", rules, ipr.UNKNOWN)
-    return spark.sql("SELECT ip_province(ip) AS province, count(*) AS hits FROM valid_requests GROUP BY 1")
+    bucket_ranges(_rules(spark, data_dir)).createOrReplaceTempView("ip_rule_buckets")
+    return spark.sql(f"""
+        WITH numbered AS (SELECT ip_number(ip) AS n FROM valid_requests)
+        SELECT CASE WHEN r.lo IS NULL THEN '{ipr.UNKNOWN}' ELSE r.province END AS province, count(*) AS hits
+        FROM numbered LEFT JOIN ip_rule_buckets r ON n >> {DEFAULT_BUCKET_BITS} = r._bucket AND n BETWEEN r.lo AND r.hi
+        GROUP BY 1""")
 
 
 def region_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,47 +76,22 @@ def index_articles(articles: DataFrame, dictionary: DataFrame, base: str | None
 
 
 def write_index(postings: DataFrame, lengths: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
-    """Store the postings range-partitioned and sorted by (field, term), so term lookups read
-    few row groups, and the field lengths beside them; return both as read back."""
+    """Store the postings range-partitioned and sorted by (field, term, doc_id), so term lookups read
+    few row groups, a frequent term is spread over tasks, and the field lengths beside them; return both as read back."""
     spark = postings.sparkSession
-    postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "doc_id") \
+    postings.repartitionByRange("field", "term", "doc_id").sortWithinPartitions("field", "term", "doc_id") \
         .write.mode("overwrite").parquet(f"{base}/postings")
     lengths.write.mode("overwrite").parquet(f"{base}/lengths")
     return spark.read.parquet(f"{base}/postings"), spark.read.parquet(f"{base}/lengths")
 
 
-_BUILT_INDEXES: dict[tuple, str] = {}
-
-
-def _source_stamp(spark: SparkSession, path: str) -> tuple | None:
-    """(application, path, length, modification time) of an input file, or None when the file
-    system cannot be asked; an index built from an unchanged input can be reused."""
-    try:
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-        status = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath)
-        return spark.sparkContext.applicationId, path, status.getLen(), status.getModificationTime()
-    except Exception:
-        return None
-
-
 def _index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Build the article index once and store it in the work folder; queries read the stored
-    index instead of re-tokenizing the corpus for every branch of their plan.  Within one
-    application an index built from the same, unchanged articles file is reused."""
-    stamp = _source_stamp(spark, table_path(data_dir, "articles"))
-    if stamp in _BUILT_INDEXES:
-        base = _BUILT_INDEXES[stamp]
-        try:
-            return spark.read.parquet(f"{base}/postings"), spark.read.parquet(f"{base}/lengths")
-        except Exception:
-            del _BUILT_INDEXES[stamp]
+    """Build the article index and store it in the work folder; the query reads the stored index instead of
+    re-tokenizing the corpus for every branch of its plan."""
     base = work_path(spark, "article_index")
     postings, lengths = index_articles(_articles(spark, data_dir, "id", "title", "content", "author"),
                                        _dictionary(spark, data_dir), base)
-    stored = write_index(postings, lengths, base)
-    if stamp is not None:
-        _BUILT_INDEXES[stamp] = base
-    return stored
+    return write_index(postings, lengths, base)
 
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,10 @@ def _month_number(name: Column) -> Column:
     return F.try_element_at(m, name)
 
 
-def parse_access_log(df: DataFrame, line: str = "line") -> DataFrame:
+def parse_access_log(df: DataFrame, line: str = "line", need_status: bool = True) -> DataFrame:
     """Add ip, local_time (timestamp without zone, as written), zone, request, status, bytes
-    and valid to every row; other columns are kept."""
+    and valid to every row; other columns are kept.  Without ``need_status``, a line is also valid
+    when no whole number follows its request."""
     ln = F.col(line)
     # Stage 1: positions of the separators and the bracketed text, each computed once.
     open_b = F.instr(ln, "[")
@@ -54,7 +55,7 @@ def parse_access_log(df: DataFrame, line: str = "line") -> DataFrame:
         "_bytes": F.try_element_at("_tail", F.lit(2)).try_cast("bigint"),
     })
     valid = (F.coalesce(F.col("_ip") != "", F.lit(False)) & F.col("_local_time").isNotNull()
-             & F.col("_request").isNotNull() & F.col("_status").isNotNull())
+             & F.col("_request").isNotNull() & (F.col("_status").isNotNull() | F.lit(not need_status)))
     fields = [F.when(valid, F.col(f"_{c}")).alias(c) for c in ("ip", "local_time", "zone", "request", "status", "bytes")]
     # The parsed fields leave through a generator: filters on them (valid, request) then stay
     # above it instead of being pushed down and re-evaluating the whole parse a second time.

@@ -18,7 +18,7 @@ from tessera.functions.text import split_keep_inner
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 # A price: optional minus, digits, optional dot and digits.
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PRICE_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def unique_messages(df: DataFrame, within: str | None = None) -> DataFrame:
@@ -64,8 +64,9 @@ def trim_space(value: Column) -> Column:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.coalesce(F.json_object_keys(value).isNotNull() & F.rtrim(value).endswith("}"), F.lit(False))
+    """True when the text is one complete JSON object, with nothing but white space around it."""
+    single = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1  # more text behind an object breaks the array
+    return F.coalesce(F.json_object_keys(value).isNotNull() & single, F.lit(False))
 
 
 def parse_applog(messages: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def parse_applog(messages: DataFrame) -> DataFrame:
     app = unique_messages(messages.where(F.col("topic") == "applog"))
     ok = is_json_object(F.col("value"))
     j = F.from_json(F.col("value"), _APPLOG_SCHEMA)
-    num = lambda c: F.trim(F.col(f"_j.{c}")).try_cast("double")
+    number = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"  # the cast alone takes 12d and NaN too
+    num = lambda c: F.when(F.col(f"_j.{c}").rlike(number), F.trim(F.col(f"_j.{c}")).try_cast("double"))
     parsed = app.withColumn("accepted", ok).withColumn("_j", F.when(ok, j))
     return parsed.select(
         "partition", "offset", "key", "value", "timestamp", "accepted",

@@ -21,10 +21,10 @@ from pyspark.sql.types import StructType
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Read table ``name`` of ``data_dir`` as a stream, oldest file first: the file
-    ``name.parquet`` and any later parts ``name-<suffix>.parquet`` dropped into the folder."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(data_dir))
+    """Read table ``name`` of ``data_dir`` as a stream, oldest file first: ``name.parquet``, a file or a
+    folder of part files, and any later parts ``name-<suffix>.parquet`` dropped beside it."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(os.path.join(data_dir, f"{{{name}.parquet,{name}-*.parquet}}")))
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
