@@ -153,7 +153,7 @@ class PieceEncoder(dict):
         else:
             packed = np.array(self.word(SPACE + word), "<u4").tobytes()
         if len(word) < 64:
-            if len(self) >= _HELD:
+            if len(self) >= _HELD * 5 // 8:
                 self.clear()
             self[word] = packed
         return packed
