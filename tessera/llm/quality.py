@@ -18,6 +18,7 @@ SYMBOLS = "#*$%&|<>"
 _WHITE = " \t\n\x0b\x0c\r"
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
+_SALTS = 256  # a language may hold most documents, so its band is copied to this many join keys
 _TYPE = f"doc_id long, text_id long, language string, {_COUNTS}, n_tokens long, {', '.join(m + ' double' for m in MEASURES)}"
 
 
@@ -92,7 +93,9 @@ def quality_rules(docs: DataFrame, model: str, spread: float = 1.5) -> DataFrame
     measured = rows.mapInPandas(measure, _TYPE).checkpoint()
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in MEASURES]
     bands = measured.where("n_words >= 10").groupBy("language").agg(*quartiles)
-    judged = measured.join(bands, "language", "left")
+    bands = bands.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salt = F.pmod(F.xxhash64("doc_id", "text_id"), F.lit(_SALTS)).cast("int")
+    judged = measured.withColumn("salt", salt).join(bands, ["language", "salt"], "left")
     inside = F.lit(True)
     for m in MEASURES:
         low, middle, high = (F.col(f"{m}_q")[k] for k in range(3))
