@@ -84,13 +84,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     banded = rows.select("text").mapInArrow(_banded, "id long, keys array<long>").checkpoint()
     units = in_blocks(candidate_groups(banded.select("id", F.explode("keys").alias("key")))).checkpoint()
-    wanted = units.select("id").distinct().hint("shuffle_hash")
-    texts = lines.select("id", F.col("line").alias("text")).join(wanted, "id").dropDuplicates(["id"])
+    wanted = units.select("id").hint("shuffle_hash")
+    texts = lines.select("id", F.col("line").alias("text")).join(wanted, "id", "left_semi").dropDuplicates(["id"])
     components = connected_components(verified_links(units, texts, char_shingles, percent))
 
     places = lines.select("id", F.struct("doc_id", "text_id", "line_no").alias("place"))
     solid = places.where("id is not null").join(components, "id", "left").select(F.coalesce("component", "id").alias("id"), "place")
-    first = solid.groupBy("id").agg(F.min("place").alias("first"))
+    # stored, because Spark splits a very frequent line over tasks only where a join reads both sides as they are
+    first = solid.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
     later = solid.join(first, "id").where("place > first").select("place.*")
     removed = later.groupBy("doc_id", "text_id").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
     whole = rows.select("doc_id", F.xxhash64("text").alias("text_id"), F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines")).distinct()
