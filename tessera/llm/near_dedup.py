@@ -104,7 +104,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     wanted = first.join(units.select("id").distinct(), "id").select(F.col("id").alias("doc_id"), "text_id")
     texts = rows.join(wanted, ["doc_id", "text_id"]).dropDuplicates(["doc_id", "text_id"]).select(F.col("doc_id").alias("id"), "text")
     components = connected_components(verified_links(units, texts, word_shingles, percent))
-    found = sketched.select("doc_id", "n_shingles", "set_id").join(nodes, "set_id", "left").join(components, "id", "left")
+    found = sketched.select("doc_id", "n_shingles", "set_id").join(first.select("set_id", "id"), "set_id", "left").join(components, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"))
 
