@@ -130,18 +130,20 @@ def prepare_dictionary(dictionary, max_rows: int = 5_000_000) -> PreparedDiction
 def _dictionary_from_runs(runs: DataFrame, dictionary, max_dictionary: int) -> DataFrame:
     prepared = prepare_dictionary(dictionary, max_dictionary)
     words, lengths = prepared.words, prepared.lengths
-    runs = runs.select("id", F.col("start").alias("run_start"), F.col("term").alias("run"))
-    chars = runs.select("id", "run_start", "run", F.explode(F.sequence(F.lit(0), F.length("run") - 1)).alias("k"))
-    cands = (chars.select("id", "run_start", "run", "k", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("len"))
-                  .where(F.col("k") + F.col("len") <= F.length("run"))
-                  .select("id", (F.col("run_start") + F.col("k")).cast("int").alias("start"), "len",
-                          F.substring("run", F.col("k") + 1, F.col("len")).alias("term")))
+    # Words are cut inside the array of a run's characters, so no row carries the run and the work is linear in it.
+    runs = runs.select("id", F.col("start").alias("run_start"), F.split("term", "").alias("chars"))
+    cut = F.transform(F.sequence(F.lit(0), F.size("chars") - F.col("len")), lambda k: F.struct(
+        (F.col("run_start") + k).cast("int").alias("start"),
+        F.array_join(F.slice("chars", k + 1, F.col("len")), "").alias("term")))
+    cands = (runs.select("*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("len"))
+                 .where(F.size("chars") >= F.col("len"))
+                 .select("id", "len", F.explode(cut).alias("w")).select("id", "len", "w.start", "w.term"))
     hits = cands.join(words, "term")
     cn_words = hits.select("id", "start", (F.col("start") + F.col("len")).cast("int").alias("end"),
                            "term", F.lit("CN_WORD").alias("type"))
     covered = cn_words.select("id", F.explode(F.sequence("start", F.col("end") - 1)).alias("start")).distinct()
-    singles = (chars.select("id", (F.col("run_start") + F.col("k")).cast("int").alias("start"),
-                            F.substring("run", F.col("k") + 1, F.lit(1)).alias("term"))
+    singles = (runs.select("id", "run_start", F.posexplode("chars").alias("k", "term"))
+               .select("id", (F.col("run_start") + F.col("k")).cast("int").alias("start"), "term")
                .join(covered, ["id", "start"], "left_anti")
                .select("id", "start", (F.col("start") + 1).cast("int").alias("end"), "term",
                        F.lit("CN_CHAR").alias("type")))
