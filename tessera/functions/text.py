@@ -12,6 +12,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_text(time, pattern: str) -> Column:
+    """A timestamp as text in UTC, whatever zone the session shows times in."""
+    return F.date_format(F.to_utc_timestamp(_col(time), F.current_timezone()), pattern)
+
+
 def split_keep_inner(value, sep: str = " ") -> Column:
     """Split on a literal separator like a classic ``String.split``: trailing empty fields are
     dropped, leading and inner empty fields are kept.  An empty string gives one empty field and a

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.functions.text import split_keep_inner
+from tessera.functions.text import split_keep_inner, utc_text
 from tessera.operators.aggregates import word_counts
 from tessera.plans.corpus import WORD_COUNT_SQL as _WORD_COUNT_SQL
 from tessera.plans.flash import PURCHASES_SQL as _PURCHASES_SQL
@@ -191,7 +191,7 @@ def start_archive_messages(spark: SparkSession, data_dir: str, output: str, chec
     """Archive messages into ``topic=<topic>/day=<yyyy-MM-dd>`` folders by broker time (UTC),
     rolling to a new file every ``max_records_per_file`` rows."""
     m = broker.unique_messages(_messages(spark, data_dir), dedupe_within).withColumn(
-        "day", F.date_format("timestamp", "yyyy-MM-dd"))
+        "day", utc_text("timestamp", "yyyy-MM-dd"))
     w = (m.select("topic", "day", "partition", "offset", "key", "value").writeStream.format("parquet")
          .partitionBy("topic", "day").option("maxRecordsPerFile", max_records_per_file)
          .option("checkpointLocation", checkpoint).option("path", output).outputMode("append")

@@ -92,6 +92,15 @@ def test_sessions_do_not_depend_on_the_session_zone(spark):
     assert found == [(0, 60, 2)]
 
 
+def test_message_times_are_shown_in_utc(spark, small_dir):
+    expected = messages.message_time_formats(spark, small_dir).orderBy("topic", "partition", "offset", "epoch_ms").collect()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+        assert messages.message_time_formats(spark, small_dir).orderBy("topic", "partition", "offset", "epoch_ms").collect() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_streams_read_files_and_folders_of_part_files(spark, tmp_path):
     for name, parts in (("one", 1), ("many", 3)):
         folder = tmp_path / name
