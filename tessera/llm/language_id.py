@@ -92,7 +92,7 @@ def identify_languages(docs: DataFrame, learn_from: Column, per_language: int =
     """Return (doc_id, lang_pred, score, ambiguous) for every row of ``docs`` (doc_id, text, lang).
 
     The model learns from rows where ``learn_from`` (a boolean column expression) holds and both text
-    and lang are given: ``per_language`` texts of each language, drawn by a hash of the text, of which the
+    and lang are given: ``per_language`` texts of each language, drawn by a hash of doc_id and text, of which the
     first ``characters`` are used.  That bounds what the driver holds; predictions read whole texts and
     never look at lang.
 
@@ -100,9 +100,13 @@ def identify_languages(docs: DataFrame, learn_from: Column, per_language: int =
     letter; ``score`` is the confidence from 0 to 1 and ``ambiguous`` marks texts whose second language is
     at least half as likely.  Repeated rows and null doc_ids get their own predictions.  Other columns are
     ignored.  Without any row to learn from, every prediction is ``und``.  No rows: an empty result."""
-    known = docs.where(F.coalesce(learn_from, F.lit(False))).select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).where("lang is not null and text is not null")
+    known = docs.where(F.coalesce(learn_from, F.lit(False))).select(F.col("lang").cast("string").alias("lang"), F.left(F.col("text").cast("string"), F.lit(characters)).alias("text"), F.xxhash64("doc_id", "text").alias("draw")).where("lang is not null and text is not null")
+    # a first draw leaves about twice the texts that are wanted, so the ranking of a frequent language stays small;
+    # the shares are one number for each language, of which the driver holds whole texts below
+    share = known.groupBy("lang").agg((2 * per_language / F.count("*")).alias("share"))
+    known = known.join(F.broadcast(share), "lang").where(F.col("draw") / 2.0**64 + 0.5 < F.col("share"))
     turn = Window.partitionBy("lang").orderBy("draw", "text")
-    known = known.select("lang", F.left("text", F.lit(characters)).alias("text"), F.xxhash64("text").alias("draw")).withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= per_language)
+    known = known.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= per_language)
     sample = [(r["lang"], letters(r["text"])) for r in known.orderBy("lang", "turn").collect()]
     sample = [(lang, t) for lang, t in sample if t]
     names = sorted({lang for lang, _ in sample})
