@@ -175,9 +175,10 @@ def remove_stopwords(tokens: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
 
 
 def analyze(docs: DataFrame, text: str, dictionary: DataFrame, id_col: str = "id",
-            max_dictionary: int = 5_000_000) -> DataFrame:
+            max_dictionary: int = 5_000_000, smart: bool = False) -> DataFrame:
     """All tokens of a text column after normalising: letters and numbers, dictionary words and
-    single characters, numerals and measure words, without stop words.
+    single characters, numerals and measure words, without stop words.  With ``smart``, overlaps
+    are resolved first, so a stop word still takes its place among the tokens around it.
 
     Numerals, measure words and CJK runs come from one scan of every text; letter and number
     tokens from a second that also settles coinciding spans in place."""
@@ -187,7 +188,7 @@ def analyze(docs: DataFrame, text: str, dictionary: DataFrame, id_col: str = "id
     quantity = spans.where(F.col("kind") != "RUN").select("id", "start", "end", "term", F.col("kind").alias("type"))
     words = _dictionary_from_runs(spans.where(F.col("kind") == "RUN"), dictionary, max_dictionary)
     toks = _alnum_from_spans(normed, "norm", "id").unionByName(words).unionByName(quantity)
-    return remove_stopwords(toks).select(*TOKEN_COLUMNS)
+    return remove_stopwords(resolve_overlaps(toks) if smart else toks).select(*TOKEN_COLUMNS)
 
 
 def best_path(cluster):

@@ -182,7 +182,7 @@ SELECT id, author FROM articles WHERE author IS DISTINCT FROM 'amy0' UNION ALL S
 
 def resolve_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smart-mode content tokens: one non-overlapping path per cluster of overlapping tokens."""
-    return text.resolve_overlaps(remove_stopwords(spark, data_dir))
+    return text.analyze(_articles(spark, data_dir, "id", "content"), "content", _dictionary(spark, data_dir), smart=True)
 
 
 # Keyword-search queries: (query id, keywords).
@@ -193,7 +193,7 @@ def keyword_search(spark: SparkSession, data_dir: str, queries=KEYWORD_QUERIES,
     """Articles whose content holds every piece of the smart-segmented keywords."""
     postings, _ = _index(spark, data_dir)
     q = spark.createDataFrame(queries, "id int, text string").coalesce(1)
-    toks = text.resolve_overlaps(text.analyze(q, "text", _dictionary(spark, data_dir)))
+    toks = text.analyze(q, "text", _dictionary(spark, data_dir), smart=True)
     return search.keyword_search(postings, search.keyword_pieces(toks, quick), "content")
 
 

@@ -208,6 +208,12 @@ def test_resolve_overlaps_gives_non_overlapping_paths(spark, medium_dir):
                 assert (s, e) in by[d]
 
 
+def test_stop_words_take_part_in_overlaps(spark):
+    words = spark.createDataFrame([("的",), ("在",), ("的在中",), ("中文",)], "word string")
+    docs = spark.createDataFrame([(1, "的在中文")], "id long, text string")
+    assert [r["term"] for r in text.analyze(docs, "text", words, smart=True).collect()] == ["中文"]
+
+
 def test_keyword_search_requires_every_piece(spark, medium_dir):
     got = {(r.query_id, r.id) for r in news.keyword_search(spark, medium_dir).collect()}
     postings, _ = news._index(spark, medium_dir)
@@ -215,7 +221,7 @@ def test_keyword_search_requires_every_piece(spark, medium_dir):
     for r in postings.where(F.col("field") == "content").collect():
         content[r.doc_id][r.term] = set(r.positions)
     q = spark.createDataFrame(news.KEYWORD_QUERIES, "id int, text string")
-    toks = text.resolve_overlaps(text.analyze(q, "text", news._dictionary(spark, medium_dir)))
+    toks = text.analyze(q, "text", news._dictionary(spark, medium_dir), smart=True)
     from tessera.operators import search
     pieces = collections.defaultdict(lambda: collections.defaultdict(list))
     for r in search.keyword_pieces(toks).collect():
