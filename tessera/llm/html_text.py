@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 # elements without content, elements that are never shown, and elements that stand on lines of their own
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head title script style template noscript iframe object svg math datalist select textarea audio video canvas".split())
+HIDDEN = set("head title script style template noscript iframe object svg annotation annotation-xml mphantom datalist select textarea audio video canvas".split())
 BLOCK = set("html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul caption tr thead tbody tfoot".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
 # an opening tag ends the open elements named here, up to the nearest element that keeps them apart
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
-    "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
-    "thead": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
 }
+FOREIGN = ("svg", "math")  # in these a closing slash ends an element
+GROUPS = {"thead", "tbody", "tfoot"}
+# a part of a table ends all that is open inside the nearest element named here
+PARTS = {"tr": {"table", *GROUPS}, **dict.fromkeys(("td", "th"), {"table", *GROUPS, "tr"}), **dict.fromkeys(("caption", "colgroup", *GROUPS), {"table"})}
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -66,7 +68,22 @@ class TreeBuilder(HTMLParser):
         if found:
             self.cut(found)
 
-    def handle_starttag(self, tag, attrs):
+    def add(self, node: Node) -> None:
+        """Put a node into the innermost open element, and open it."""
+        self.open[-1].children.append(node)
+        self.open.append(node)
+        self.count[node.tag] += 1
+
+    def begin_part(self, tag: str) -> None:
+        """Go back to where a part of the innermost table belongs; a cell outside a row begins one."""
+        depth = len(self.open) - 1
+        while depth and self.open[depth].tag not in PARTS[tag]:
+            depth -= 1
+        self.cut(depth + 1)
+        if tag in ("td", "th") and self.open[-1].tag != "tr":
+            self.add(Node("tr", {}))
+
+    def handle_starttag(self, tag, attrs, closed=False):
         if tag in ("html", "body"):
             self.end({"head"}, set())
             return
@@ -75,14 +92,16 @@ class TreeBuilder(HTMLParser):
             self.end({"p"}, {"td", "th", "table", "button", "caption", "object"})
         if tag in CLOSES:
             self.end(*CLOSES[tag])
-        node = Node(tag, dict(attrs))
-        self.open[-1].children.append(node)
-        if tag not in VOID:
-            self.open.append(node)
-            self.count[tag] += 1
+        if tag in PARTS and self.count["table"]:
+            self.begin_part(tag)
+        if tag == "form" and self.open[-1].tag in PARTS["td"]:
+            return  # a form between the parts of a table holds none of them
+        self.add(Node(tag, dict(attrs)))
+        if tag in VOID or closed and any(self.count[t] for t in FOREIGN):
+            self.cut(len(self.open) - 1)
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)  # a closing slash has no meaning in HTML
+        self.handle_starttag(tag, attrs, closed=True)  # a closing slash has no meaning in other elements
 
     def handle_endtag(self, tag):
         if not self.count[tag]:
@@ -158,10 +177,24 @@ def _rows(table: Node) -> Iterator[list[Node]]:
             continue
         if node.tag == "tr":
             yield [c for c in node.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden()]
-        elif node.tag in ("thead", "tbody", "tfoot"):
+        elif node.tag in GROUPS:
             held += [c for c in reversed(node.children) if isinstance(c, Node)]
 
 
+def _loose(table: Node) -> Iterator[Node | str]:
+    """What stands in a table outside its cells and captions."""
+    held = list(reversed(table.children))
+    while held:
+        node = held.pop()
+        if isinstance(node, str):
+            if not node.isspace():
+                yield node
+        elif node.tag == "tr" or node.tag in GROUPS:
+            held += [] if node.hidden() else reversed(node.children)
+        elif node.tag not in ("td", "th", "caption", "colgroup", "col"):
+            yield node
+
+
 def _table(table: Node) -> list[str]:
     """The rows of a table as lines whose cells begin in the same columns."""
     grid = [[render(cell).split("\n") for cell in row] for row in _rows(table)]
@@ -205,8 +238,7 @@ def render(root: Node) -> str:
                     page.put(line)
                     page.newline()
                 # text between cells is shown before the table by browsers, and must not be lost
-                loose = [c for c in node.children if isinstance(c, str) and not c.isspace() or isinstance(c, Node) and c.tag not in ("caption", "tr", "thead", "tbody", "tfoot", "colgroup", "col")]
-                stack += [("open", c, pre, depth) for c in reversed(loose)]
+                stack += [("open", c, pre, depth) for c in reversed(list(_loose(node)))]
                 continue
             if tag in ("ul", "ol", "menu"):
                 depth += 1

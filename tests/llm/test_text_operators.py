@@ -103,6 +103,21 @@ def test_visible_text():
     assert html_text.visible_text("<div>" * 30_000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<table><tr><form><td>a</td><td>b</td></form></tr></table>", "a | b"),
+    ("<form><table><form><tr><td>a</form><tr><td>b</table>c</form>d", "a\nb\n\nc\nd"),
+    ("<table><tbody><td>a</td><td>b</td><tr><td>c</tbody></table>", "a | b\nc"),
+    ("<table><td>a<td>b</table>", "a | b"),
+    ("<table><tr><div><td>a</td></div></tr></table>", "a"),
+    ("<table><tbody>x<tr>y<td>a</td><b>z</b></tr></table>", "a\nxyz"),
+    ("<table><tr hidden>x<td>a</td></tr><tr><td>b<table><td>c</table></table>", "b\nc"),
+    ("<p>a <svg/> b<svg><path/><text>no</text></svg> c", "a b c"),
+    ("a <math><mi>x</mi><mspace/><mo>=</mo><mn>1</mn><annotation>no</annotation></math><math/> b", "a x=1 b"),
+])
+def test_text_in_odd_markup_is_not_lost(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_page_rows_stay(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a"), (1, "u", "<p>a"), (None, None, None)], "page_id long, url string, html string")
     assert sorted((r["page_id"] or 0, r["text"] or "") for r in html_text.page_texts(pages).collect()) == [(0, ""), (1, "a"), (1, "a")]
