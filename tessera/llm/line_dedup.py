@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,36 +16,59 @@ from tessera.llm.components import connected_components
 from tessera.llm.shingles import char_shingles, mix, windows
 from tessera.llm.similar import candidate_groups, in_blocks, verified_links
 
-WIDTH = 8
-BANDS, ROWS = 8, 3
+
+class Scheme(NamedTuple):
+    """Lines of up to ``longest`` characters by shingles of ``width``, in ``bands`` keys of ``rows`` hashes each."""
+
+    width: int
+    bands: int
+    rows: int
+    longest: float
+
+
+# One changed character touches ``width`` shingles, which is too many of a short line's eight-character ones.
+# At similarity 0.8 the bands miss one pair in 97,000 and one in 12,000; the rows keep unrelated lines apart.
+SCHEMES = {"keys": Scheme(8, 16, 3, float("inf")), "short_keys": Scheme(3, 40, 7, 100)}
 _draw = np.random.default_rng(20240502)
-_XOR = _draw.integers(0, 2**32, BANDS * ROWS, np.uint32)
-_TIMES = _draw.integers(0, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
+_HASHES = max(x.bands * x.rows for x in SCHEMES.values())
+_XOR = _draw.integers(0, 2**32, _HASHES, np.uint32)
+_TIMES = _draw.integers(0, 2**31, _HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
 _CHUNK = 200_000  # characters whose shingles are in memory at once
 
 
-def line_bands(lines: list[str]) -> np.ndarray:
-    """One row of ``BANDS`` keys per line: hashes of the smallest hashes of its character shingles."""
-    padded = [x.lower().ljust(WIDTH, "\0") for x in lines]
+def line_bands(lines: list[str], scheme: Scheme) -> np.ndarray:
+    """One row of keys per line: hashes of the smallest hashes of its character shingles."""
+    width, bands, rows, _ = scheme
+    if not lines:
+        return np.empty((0, bands), np.uint64)
+    padded = [x.lower().ljust(width, "\0") for x in lines]
     lengths = np.fromiter(map(len, padded), np.int64, len(padded))
     codes = np.frombuffer("".join(padded).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     ends = np.cumsum(lengths)
     inside = np.ones(len(codes), bool)
-    for k in range(1, WIDTH):
+    for k in range(1, width):
         inside[ends - k] = False
-    short = (windows(codes, WIDTH) >> np.uint64(32)).astype(np.uint32)[inside[:len(codes) - WIDTH + 1]]
-    starts = np.concatenate([[0], np.cumsum(lengths - WIDTH + 1)[:-1]])
-    keys = np.empty((len(lines), BANDS), np.uint64)
-    for band in range(BANDS):
+    short = (windows(codes, width) >> np.uint64(32)).astype(np.uint32)[inside[:len(codes) - width + 1]]
+    starts = np.concatenate([[0], np.cumsum(lengths - width + 1)[:-1]])
+    keys = np.empty((len(lines), bands), np.uint64)
+    for band in range(bands):
         key = np.full(len(lines), band, np.uint64)
-        for k in range(band * ROWS, band * ROWS + ROWS):
+        for k in range(band * rows, band * rows + rows):
             key = mix(key * np.uint64(31) + np.minimum.reduceat((short ^ _XOR[k]) * _TIMES[k], starts))
         keys[:, band] = key
     return keys
 
 
+def _key_lists(lines: list[str], scheme: Scheme) -> pa.ListArray:
+    """The keys of each line; none for lines that are too long for the scheme."""
+    fits = np.array([len(x) <= scheme.longest for x in lines])
+    keys = line_bands([x for x, y in zip(lines, fits) if y], scheme).view(np.int64)
+    ends = np.concatenate([[0], np.cumsum(fits * scheme.bands)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel()))
+
+
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, keys) for the distinct lines of each batch of texts; id is Spark's xxhash64 of the line."""
+    """(id, keys, short_keys) for the distinct lines of each batch of texts; id is Spark's xxhash64 of the line."""
     for batch in batches:
         known: set[str] = set()
         for text in batch.column(0).to_pylist():
@@ -54,9 +79,7 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size += len(x)
             if size > _CHUNK or x is lines[-1]:
                 ids = np.array([xxhash.xxh64_intdigest(y.encode("utf-8", "replace"), 42) for y in held], np.uint64).view(np.int64)
-                keys = line_bands(held).view(np.int64)
-                flat = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS), pa.int32()), pa.array(keys.ravel()))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), flat], ["id", "keys"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), *(_key_lists(held, s) for s in SCHEMES.values())], ["id", *SCHEMES])
                 held, size = [], 0
 
 
@@ -70,8 +93,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     ``removed`` lists, in order, the 0-based numbers of the lines that repeat an earlier one exactly or
     nearly: lines are linked when their eight-character shingles (in lower case; a shorter line is one
-    shingle) overlap by ``percent`` of their union or more, and of all lines that are connected by
-    links only the first stays, in the order of doc_id, text_id and line number.  ``text_id`` is
+    shingle) overlap by ``percent`` of their union or more, or, for lines of up to 100 characters, their
+    three-character shingles.  So at 80 percent one changed character anywhere links lines of 29
+    characters or more.  Of all lines that are connected by links only the first stays, in the order of
+    doc_id, text_id and line number.  ``text_id`` is
     Spark's xxhash64 of the text and tells apart rows that repeat a doc_id with another text; fully
     equal rows are one document.
 
@@ -82,11 +107,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = rows.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
     lines = lines.select("doc_id", "text_id", "line_no", "line", F.when(_solid(F.col("line")), F.xxhash64("line")).alias("id"))
 
-    banded = rows.select("text").mapInArrow(_banded, "id long, keys array<long>").checkpoint()
-    units = in_blocks(candidate_groups(banded.select("id", F.explode("keys").alias("key")))).checkpoint()
-    wanted = units.select("id").hint("shuffle_hash")
-    texts = lines.select("id", F.col("line").alias("text")).join(wanted, "id", "left_semi").dropDuplicates(["id"])
-    components = connected_components(verified_links(units, texts, char_shingles, percent))
+    banded = rows.select("text").mapInArrow(_banded, "id long, keys array<long>, short_keys array<long>").checkpoint()
+    units = {name: in_blocks(candidate_groups(banded.select("id", F.explode(name).alias("key")))).checkpoint() for name in SCHEMES}
+    wanted = units["keys"].select("id").union(units["short_keys"].select("id")).hint("shuffle_hash")
+    texts = lines.select("id", F.col("line").alias("text")).join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    links = [verified_links(units[name], texts, partial(char_shingles, width=s.width), percent) for name, s in SCHEMES.items()]
+    components = connected_components(links[0].union(links[1]))
 
     places = lines.select("id", F.struct("doc_id", "text_id", "line_no").alias("place"))
     solid = places.where("id is not null").join(components, "id", "left").select(F.coalesce("component", "id").alias("id"), "place")

@@ -81,6 +81,13 @@ def test_one_of_each_group_of_lines_stays(spark):
     assert line_dedup.repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_with_a_change_in_the_middle_are_linked(spark):
+    draw = random.Random(3)
+    lines = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in range(29, 110)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(f"{x[:len(x) // 2]}7{x[len(x) // 2 + 1:]}" for x in lines))], "doc_id long, text string")
+    assert {r["doc_id"]: r["removed"] for r in line_dedup.repeated_lines(docs).collect()} == {1: [], 2: list(range(len(lines)))}
+
+
 def test_leaked_items_are_found(spark):
     draw = random.Random(2)
     items = [(k, " ".join(draw.choices(WORDS, k=n))) for k, n in enumerate((20, 35, 50, 50, 3))]
