@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,15 +18,19 @@ from tessera.llm.shingles import windows
 SYMBOLS = "#*$%&|<>"
 _WHITE = " \t\n\x0b\x0c\r"
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
+MEASURES = {"chars_per_token": 2, "byte_share": 4, "token_entropy": 4}  # how much each varies in short texts
+RARE = 8  # single-byte tokens of two rare characters, which any text may hold
 _SALTS = 256  # a language may hold most documents, so its band is copied to this many join keys
 _TYPE = f"doc_id long, text_id long, language string, {_COUNTS}, n_tokens long, {', '.join(m + ' double' for m in MEASURES)}"
 
 
 def script(text: str) -> str:
-    """The script of most letters among evenly spaced characters of the whole text, such as LATIN."""
-    names = [unicodedata.name(c, "?").split(" ")[0] for c in text[::max(1, len(text) // 200)] if c.isalpha()]
-    return max(sorted(set(names)), key=names.count) if names else "NONE"
+    """The script of most letters of the text, such as LATIN."""
+    found: Counter[str] = Counter()
+    for c, n in Counter(text).items():
+        if c.isalpha():
+            found[unicodedata.name(c, "?").split(" ")[0]] += n
+    return max(sorted(found), key=found.__getitem__) if found else "NONE"
 
 
 def repeated_words(words: list[bytes], width: int = 5) -> int:
@@ -64,9 +69,11 @@ def quality_rules(docs: DataFrame, model: str, spread: float = 1.5) -> DataFrame
     ``base_failed``: fewer than ten words, or over a fifth of them in five-word runs that the text
     repeats.  Otherwise a document is kept when the three tokenizer measures lie in the band of its
     language (``lang``, or the script of the text where that is missing).  A band reaches ``spread``
-    times the distance between the quartiles of all documents of the language beyond them, plus four
-    times the median over the square root of the number of tokens, because short texts vary more, and
-    0.2 at least.
+    times the distance between the quartiles of all documents of the language beyond them, plus two
+    (characters per token) or four times the median over the square root of the number of tokens,
+    because short texts vary more.  It reaches at least as far as the middle nine tenths of the
+    documents of all languages are wide, and for single-byte tokens the share that two rare characters
+    have in the text besides.
 
     ``model`` is the path of a public merge-type vocabulary with byte fallback.  Null texts count as
     empty: no words, not kept.  Repeated rows and null doc_ids get their own verdicts.  Other columns
@@ -92,14 +99,18 @@ def quality_rules(docs: DataFrame, model: str, spread: float = 1.5) -> DataFrame
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_id"), lang.alias("lang"), text.alias("text"))
     measured = rows.mapInPandas(measure, _TYPE).checkpoint()
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in MEASURES]
-    bands = measured.where("n_words >= 10").groupBy("language").agg(*quartiles)
+    long = measured.where("n_words >= 10")
+    overall = long.agg(*(F.percentile_approx(m, [0.05, 0.95], 1000).alias(f"{m}_all") for m in MEASURES))
+    bands = long.groupBy("language").agg(*quartiles).crossJoin(F.broadcast(overall))
     bands = bands.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     salt = F.pmod(F.xxhash64("doc_id", "text_id"), F.lit(_SALTS)).cast("int")
     judged = measured.withColumn("salt", salt).join(bands, ["language", "salt"], "left")
     inside = F.lit(True)
-    for m in MEASURES:
+    tokens = F.greatest("n_tokens", F.lit(1))
+    for m, varies in MEASURES.items():
         low, middle, high = (F.col(f"{m}_q")[k] for k in range(3))
-        reach = F.greatest(spread * (high - low) + 4 * middle / F.sqrt(F.greatest("n_tokens", F.lit(1))), F.lit(0.2))
+        least = F.col(f"{m}_all")[1] - F.col(f"{m}_all")[0] + (RARE / tokens if m == "byte_share" else 0)
+        reach = F.greatest(spread * (high - low) + varies * middle / F.sqrt(tokens), least)
         inside = inside & F.col(m).between(low - reach, high + reach)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     names = [c.split()[0] for c in _COUNTS.split(", ")]

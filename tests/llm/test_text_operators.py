@@ -85,6 +85,23 @@ def test_quality_counts(docs):
         assert not (got["base_failed"] and got["kept"])
 
 
+def test_texts_that_the_vocabulary_does_not_fit_are_rejected(spark, medium_dir):
+    clean = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text", "lang")
+    draw, rows = random.Random(6), []
+    for k, text in enumerate(r["text"] for r in clean.where("lang = 'en' and length(text) > 1000").orderBy("doc_id").limit(20).collect()):
+        # made up for the test: characters that the vocabulary lacks strewn into real text, and random letters
+        rows.append((-3 * k - 1, "".join(draw.choice("ꀀꀁꀂ") if draw.random() < 0.03 else c for c in text[:200 if k % 2 else 1000]), "en"))
+        rows += [(-3 * k - 2, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz    ", k=200)), "en"), (-3 * k - 3, f"{text[:500]} ꀀ", "en")]
+    found = by_id(quality.quality_rules(clean.union(spark.createDataFrame(rows, clean.schema)), model("piece_bpe_32k.model")))
+    kept = [sum(found[-3 * k - j]["kept"] for k in range(20)) for j in (1, 2, 3)]
+    assert kept[0] <= 2 and kept[1] <= 2 and kept[2] >= 18
+
+
+def test_script_is_that_of_most_letters():
+    assert quality.script(("a" + "я" * 9) * 200) == "CYRILLIC"
+    assert quality.script("12 !") == "NONE"
+
+
 def test_personal_data_spans(spark):
     # invented addresses and numbers; the card and the bank account are the usual documentation examples
     text = "é mail a.b@mail.example.org, host 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111 not 4111 1111 1111 1112, call +1 (555) 555-0199, IBAN GB82 WEST 1234 5698 7654 32"
