@@ -110,6 +110,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``docs`` without the documents that are near copies of one with a smaller doc_id; all columns stay."""
-    kept = near_duplicates(docs, percent).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].cast("long") == F.col("_kept_id"), "left_semi")
+    """``docs`` with one row of each group of near copies; all columns stay.
+
+    The row with the smallest doc_id stays, and one without a doc_id only where no other row of its
+    group has one.  Rows count one by one, so different texts under one doc_id are judged apart; rows
+    that repeat both doc_id and text are one document and leave one row.  Texts without words are
+    copies of nothing."""
+    number = F.col("doc_id").cast("long")
+    keyed = docs.withColumn("_key", F.xxhash64(number, F.col("text").cast("string")))
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), percent).select(F.col("doc_id").alias("_key"), "component_id")
+    places = keyed.select("_key", F.struct(number.isNull().alias("unnamed"), number.alias("number"), "_key").alias("place")).distinct()
+    kept = groups.distinct().join(places, "_key").groupBy("component_id").agg(F.min("place").alias("place")).select("place._key")
+    return keyed.join(kept, "_key").dropDuplicates(["_key"]).select(*docs.columns)

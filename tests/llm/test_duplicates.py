@@ -52,6 +52,15 @@ def test_near_duplicates_equal_all_pairs(copies):
     assert near_dedup.without_near_duplicates(copies).columns == copies.columns
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    draw = random.Random(5)
+    a, b, c, d = (" ".join(draw.choices(WORDS, k=60)) for _ in range(4))
+    rows = [(None, a, 1), (None, f"{b} end", 2), (3, b, 3), (5, c, 4), (5, f"{b} last", 5), (7, d, 6), (7, d, 6), (None, f"{a} end", 7), (8, "", 8), (9, None, 9)]
+    left = near_dedup.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, n int")).collect()
+    assert sorted(r["n"] for r in left if r["n"] not in (1, 7)) == [3, 4, 6, 8, 9]
+    assert len([r for r in left if r["n"] in (1, 7)]) == 1
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(8, 60)] + [(3, 3), (5, None), (9, 2), (2, 9)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long").repartition(5)).collect()}
