@@ -1,6 +1,6 @@
 """The operators of this package bound to the tables of a data folder.
 
-Every job takes (spark, data_dir) and returns one row per document or page of its table.  Tokenizer files
+Every job takes (spark, data_dir); most return one row per document or page of their table.  Tokenizer files
 are looked up in the folder that ``TOKENIZER_DIR`` names, unless a path is given."""
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, html_text, language_id, language_model, line_dedup, near_dedup, piece_codec, pii, quality, token_files
+from tessera.llm import decontamination, html_text, language_id, language_model, lexical_search, line_dedup, near_dedup, piece_codec, pii, quality, token_counts, token_files, whitening
 from tessera.session import ensure_checkpoint_dir, work_path
 
 END_ID = 1  # closes each document in token files
@@ -84,3 +84,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = hashed_share(5, 0)
     found = language_id.identify_languages(table(spark, data_dir), ~held_out)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the 16 strongest uncorrelated components of all embeddings, at unit variance."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """How many tokens each document takes, and whether that is over the context length of 1024."""
+    return token_counts.token_counts(table(spark, data_dir), tokenizer or tokenizer_file("byte_bpe_50k.json"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents closest to each benchmark item by the words they share."""
+    return lexical_search.ranked_documents(table(spark, data_dir), table(spark, data_dir, "benchmark"))
