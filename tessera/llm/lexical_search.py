@@ -119,14 +119,17 @@ class Block:
             most = np.array([saturation(2 ** (level + 1) - 1, p) for p in parts], np.int64)
             steps.append(most - before)
             before = most
-            present.append(np.bitwise_and.reduce(slices[slots(queries.hashes, level, self.width)], axis=0))
+            rows = np.bitwise_and.reduce(slices[slots(queries.hashes, level, self.width)], axis=0)
+            present.append((rows, rows.any(axis=1)))
         counts: dict[int, dict[int, int]] = {}
         for item, places, weights in queries.items:
             bound = np.zeros(len(self.docs), np.int64)
             for start in range(0, len(places), _TERMS):
-                own, some = weights[start:start + _TERMS], places[start:start + _TERMS]
-                for step, rows in zip(steps, present):
-                    bound += step * (own @ np.unpackbits(rows[some], axis=1, count=len(self.docs), bitorder="little"))
+                some = slice(start, start + _TERMS)
+                for step, (rows, alive) in zip(steps, present):
+                    held = np.flatnonzero(alive[places[some]]) + start
+                    bits = np.unpackbits(rows[places[held]], axis=1, count=len(self.docs), bitorder="little")
+                    bound += step * (weights[held].astype(float) @ bits.astype(float)).astype(np.int64)  # whole numbers under 2**53
             order = np.flatnonzero(bound >= best.least(item))
             for k in order[np.argsort(-bound[order], kind="stable")].tolist():
                 if bound[k] < best.least(item):
