@@ -14,7 +14,18 @@ def _col(c) -> Column:
 
 def utc_text(time, pattern: str) -> Column:
     """A timestamp as text in UTC, whatever zone the session shows times in."""
-    return F.date_format(F.to_utc_timestamp(_col(time), F.current_timezone()), pattern)
+    micros = F.unix_micros(_col(time))
+    wall = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(secs=(micros / F.lit(1_000_000).cast("decimal(8,0)")).cast("decimal(18,6)"))
+    return F.date_format(wall, pattern)
+
+
+def epoch_millis(local_time, zone) -> Column:
+    """Epoch milliseconds of a wall-clock time (timestamp without zone) at a UTC offset such as ``+0530``."""
+    local, z = _col(local_time), _col(zone)
+    seconds = F.datediff(local, F.lit("1970-01-01")) * F.lit(86_400).cast("bigint") + F.hour(local) * 3600 + F.minute(local) * 60 \
+        + F.second(local)
+    offset = (F.substring(z, 2, 2).try_cast("int") * 60 + F.substring(z, 4, 2).try_cast("int")) * 60
+    return (seconds - F.when(z.startswith("-"), -offset).otherwise(offset)) * 1000
 
 
 def split_keep_inner(value, sep: str = " ") -> Column:
@@ -23,7 +34,7 @@ def split_keep_inner(value, sep: str = " ") -> Column:
     string made only of separators gives none.  Null stays null."""
     v = _col(value)
     esc = re.escape(sep)
-    trimmed = F.regexp_replace(v, f"({esc})+$", "")
+    trimmed = F.regexp_replace(v, rf"({esc})+\z", "")
     return (F.when(v.isNull(), F.lit(None))
             .when(v == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))

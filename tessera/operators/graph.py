@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import salted_join
+from tessera.operators.ranking import top_n_per_group
+
 # Friends listed by more owners than this are split into several join groups.
 HOT_FRIEND_DEGREE = 2_000
 
@@ -46,3 +49,30 @@ def common_friend_lists(triples: DataFrame) -> DataFrame:
     """Per pair with at least one common friend: the sorted distinct friends and their number."""
     grouped = triples.groupBy("a", "b").agg(F.array_sort(F.collect_set("friend")).alias("friends"))
     return grouped.withColumn("n", F.size("friends").cast("bigint"))
+
+
+def friend_suggestions(edges: DataFrame, top: int = 10, hot_degree: int = HOT_FRIEND_DEGREE) -> DataFrame:
+    """(owner, rank, suggestion, common): names that an owner doesn't list, by how many of the owner's friends do.
+
+    ``edges`` are distinct (owner, friend) rows.  A path owner - friend - suggestion is a join of the edges with
+    themselves; the owners who list a popular friend are dealt to several tasks.  Ties go by name."""
+    mine = edges.select("owner", F.col("friend").alias("via"))
+    theirs = edges.select(F.col("owner").alias("via"), F.col("friend").alias("suggestion"))
+    paths = salted_join(mine, theirs, ["via"], hot_degree).where(F.col("suggestion") != F.col("owner"))
+    counted = paths.groupBy("owner", "suggestion").agg(F.count(F.lit(1)).alias("common"))
+    new = counted.join(edges.withColumnRenamed("friend", "suggestion"), ["owner", "suggestion"], "left_anti")
+    return top_n_per_group(new, ["owner"], [F.col("common").desc(), F.col("suggestion").asc()], top) \
+        .select("owner", "rank", "suggestion", "common")
+
+
+def related_items(interests: DataFrame, top: int = 5, hot_degree: int = HOT_FRIEND_DEGREE) -> DataFrame:
+    """(item, rank, related, users): for each item the others that share the most users with it.
+
+    ``interests`` are distinct (item, user) rows.  The pairs of a very active user are formed in several tasks
+    (see :func:`common_friends`) and counted there before they are shuffled.  Ties go by name."""
+    pairs = common_friends(interests.select(F.col("item").alias("owner"), F.col("user").alias("friend")), hot_degree)
+    shared = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("users"))
+    both = shared.select(F.inline(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("related"), "users"),
+                                          F.struct(F.col("b").alias("item"), F.col("a").alias("related"), "users"))))
+    return top_n_per_group(both, ["item"], [F.col("users").desc(), F.col("related").asc()], top) \
+        .select("item", "rank", "related", "users")

@@ -30,3 +30,16 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key_l: str, key_r: str, val
              .select(F.coalesce(a[key], b[key]).alias(key),
                      F.coalesce(a[out_l], empty).alias(out_l),
                      F.coalesce(b[out_r], empty.cast(b.schema[out_r].dataType)).alias(out_r)))
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: list[str], group: int = 10_000) -> DataFrame:
+    """Inner join on ``keys`` in which no task gets more than about ``group`` rows of one left key.
+
+    The rows of a more frequent key are dealt to several groups by their hash, and the matching rows of
+    ``right`` are copied to each of them.  Repeated rows stay together, so spread distinct ones."""
+    busy = (left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > group)
+                .select(*keys, F.ceil(F.col("_n") / group).cast("int").alias("_groups")))
+    groups = F.coalesce("_groups", F.lit(1))
+    dealt = left.join(busy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), groups).cast("int"))
+    copied = right.join(busy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), groups - 1)))
+    return dealt.drop("_groups").join(copied.drop("_groups"), [*keys, "_salt"]).drop("_salt")

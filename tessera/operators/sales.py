@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.joins import bounded_broadcast
 from tessera.operators.ranking import global_row_index
+from tessera.operators.sessions import sessions
 
 BUY_URI = "/flash/buy"
 MAX_GOODS_BROADCAST = 1_000_000
@@ -258,42 +259,6 @@ def _rate_limit_chunked(requests: DataFrame, keys: list[str], seconds: int = 5,
 
 def activity_sessions(requests: DataFrame, key: str, ts: str, gap: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
     """Sessions per key that end after ``gap`` of silence: start, end (first and last event)
-    and event count.  An event exactly ``gap`` after the previous one starts a new session.
-
-    Sessions are built in two exact steps so that a key with a huge share of the events is
-    reduced before any shuffle: each input partition, sorted in place by (key, time), folds
-    its own events into local sessions; the local sessions are then shuffled by key and
-    chained (sorted by start, a session joins the previous chain when it starts less than
-    ``gap`` after the latest end so far)."""
-    import pandas as pd
-
-    gap_us = (gap.days * 86_400 + gap.seconds) * 1_000_000 + gap.microseconds
-    key_type = requests.schema[key].dataType.simpleString()
-    schema = f"`{key}` {key_type}, start bigint, end bigint, events bigint"  # microseconds: no session zone comes between
-
-    def local_sessions(batches):
-        cur, first, last, n = None, None, None, 0
-        out = []
-        for pdf in batches:
-            for k, t in zip(pdf[key], pdf[ts].tolist()):
-                if n and k == cur and t - last < gap_us:
-                    last, n = t, n + 1
-                    continue
-                if n:
-                    out.append((cur, first, last, n))
-                cur, first, last, n = k, t, t, 1
-        if n:
-            out.append((cur, first, last, n))
-        if out:
-            yield pd.DataFrame(out, columns=[key, "start", "end", "events"])
-
-    local = (requests.select(key, F.unix_micros(ts).alias(ts)).where(F.col(ts).isNotNull())
-             .sortWithinPartitions(key, ts).mapInPandas(local_sessions, schema)
-             .withColumns({c: F.timestamp_micros(c) for c in ("start", "end")}))
-    w = Window.partitionBy(key).orderBy("start", "end")
-    latest_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = latest_end.isNull() | ((F.unix_micros("start") - F.unix_micros(latest_end)) >= gap_us)
-    chained = local.withColumn("_open", F.when(opens, 1).otherwise(0)) \
-        .withColumn("_sid", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return chained.groupBy(key, "_sid").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                            F.sum("events").alias("events")).drop("_sid")
+    and event count.  An event exactly ``gap`` after the previous one starts a new session."""
+    found = sessions(requests.select(key, F.unix_micros(ts).alias("_us")), key, "_us", gap // dt.timedelta(microseconds=1))
+    return found.withColumns({c: F.timestamp_micros(c) for c in ("start", "end")})

@@ -175,7 +175,7 @@ SELECT o_orderkey, o_totalprice FROM orders WHERE o_totalprice BETWEEN 100000 AN
 def part_name_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part names split at single spaces (trailing spaces dropped, inner empty words kept)."""
     part = read_table(spark, data_dir, "part", "p_partkey", "p_name")
-    words = F.split(F.regexp_replace("p_name", " +$", ""), " ", -1)
+    words = F.split(F.regexp_replace("p_name", r" +\z", ""), " ", -1)
     return part.select("p_partkey", F.posexplode(words).alias("pos", "word"))
 
 
