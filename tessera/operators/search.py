@@ -8,8 +8,9 @@ statistics (document frequency) are aggregates over the postings.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 K1 = 1.2
@@ -88,16 +89,20 @@ def bm25_terms(postings: DataFrame, lengths: DataFrame, field: str, terms: DataF
 
 
 def ranked_search(postings: DataFrame, lengths: DataFrame, query_terms: DataFrame, fields: Sequence[str],
-                  k: int = 10) -> DataFrame:
+                  k: int = 10, every: bool = False) -> DataFrame:
     """Top k documents per query (``query_id, term`` rows): documents with any query term in any
-    field, scored by the sum of the fields' BM25 weights, rounded to 6 decimals, ties by id."""
+    field, or with ``every`` one of them, scored by the sum of the fields' BM25 weights, rounded to
+    6 decimals, ties by id."""
     q = query_terms.select("query_id", "term").distinct()
     weights = None
     for f in fields:
         w = bm25_terms(postings, lengths, f, q)
         weights = w if weights is None else weights.unionByName(w)
     scored = (q.join(weights, "term").groupBy("query_id", "doc_id")
-               .agg(F.round(F.sum("weight"), 6).alias("score")))
+               .agg(F.round(F.sum("weight"), 6).alias("score"), F.countDistinct("term").alias("_held")))
+    if every:
+        asked = q.groupBy("query_id").agg(F.count(F.lit(1)).alias("_asked"))
+        scored = scored.join(asked, "query_id").where(F.col("_held") == F.col("_asked"))
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                   .select("query_id", "rank", F.col("doc_id").alias("id"), "score"))
@@ -127,6 +132,78 @@ def boolean_search(postings: DataFrame, lengths: DataFrame, field: str, must: Se
         F.col("doc_id").alias("id"), F.round(F.coalesce("_s", F.lit(0.0)), 6).alias("score"))
 
 
+@dataclass(frozen=True)
+class Term:
+    """Documents with exactly this term in a field."""
+
+    field: str
+    term: str
+
+
+@dataclass(frozen=True)
+class Not:
+    """Removes the documents that match ``part`` from the group around it."""
+
+    part: Term | Group
+
+
+@dataclass(frozen=True)
+class Group:
+    """Documents that match all ``parts``, or any of them; see :func:`all_of` and :func:`any_of`."""
+
+    parts: tuple[Term | Group | Not, ...]
+    every: bool
+
+
+def all_of(*parts: Term | Group | Not) -> Group:
+    """Documents that match every part."""
+    return Group(parts, True)
+
+
+def any_of(*parts: Term | Group | Not) -> Group:
+    """Documents that match at least one part."""
+    return Group(parts, False)
+
+
+def _leaves(part: Term | Group | Not) -> set[Term]:
+    if isinstance(part, Term):
+        return {part}
+    return set().union(*map(_leaves, part.parts if isinstance(part, Group) else [part.part]))
+
+
+def _evaluate(part: Term | Group, weights: dict[Term, Column]) -> tuple[Column, Column]:
+    """Whether a document matches, and the sum of the weights of the parts that do."""
+    if isinstance(part, Term):
+        return weights[part].isNotNull(), F.coalesce(weights[part], F.lit(0.0))
+    wanted = [_evaluate(p, weights) for p in sorted(part.parts, key=repr) if not isinstance(p, Not)]
+    matches, score = F.lit(part.every and bool(wanted)), F.lit(0.0)
+    for hit, own in wanted:
+        matches, score = (matches & hit) if part.every else (matches | hit), score + own
+    for unwanted in (p for p in part.parts if isinstance(p, Not)):
+        matches = matches & ~_evaluate(unwanted.part, weights)[0]
+    return matches, F.when(matches, score).otherwise(0.0)
+
+
+def nested_search(postings: DataFrame, lengths: DataFrame, query: Term | Group) -> DataFrame:
+    """(id, score): the documents that match a query of any depth over any fields.
+
+    The score adds the BM25 weights of the matching terms, rounded to 6 decimals.  Terms count only if each group
+    around them matches, and never inside :class:`Not`.  A group of nothing but :class:`Not` matches nothing.
+
+    The postings of all terms meet in one aggregation by document, and the query becomes one expression over
+    its result, so its depth adds no shuffle."""
+    leaves = sorted(_leaves(query), key=repr)
+    hits = None
+    for field in sorted({leaf.field for leaf in leaves}):
+        terms = postings.sparkSession.createDataFrame([(leaf.term,) for leaf in leaves if leaf.field == field], "term string")
+        own = bm25_terms(postings, lengths, field, terms).withColumn("field", F.lit(field))
+        hits = own if hits is None else hits.unionByName(own)
+    is_leaf = lambda leaf: (F.col("field") == leaf.field) & (F.col("term") == leaf.term)
+    found = hits.groupBy("doc_id").agg(*[F.max(F.when(is_leaf(leaf), F.col("weight"))).alias(f"_{k}") for k, leaf in enumerate(leaves)])
+    matches, score = _evaluate(query, {leaf: F.col(f"_{k}") for k, leaf in enumerate(leaves)})
+    return found.where(matches).select(F.col("doc_id").alias("id"), F.round(score, 6).alias("score"))
+
+
 def keyword_pieces(query_tokens: DataFrame, quick: bool = False) -> DataFrame:
     """Pieces of smart-segmented keywords, as (query_id, piece, i, term, offset) rows.
 

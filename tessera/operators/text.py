@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.spans import regex_spans
@@ -61,6 +61,9 @@ CJK_RUN = f"[{CJK_RANGE}]+"
 UNIT_AFTER_NUMBER = "(?<=[0-9" + CN_NUMERALS + "])(?:" + "|".join(sorted(CN_UNITS, key=len, reverse=True)) + ")"
 QUANTITY_PATTERNS = [("TYPE_CNUM", f"[{CN_NUMERALS}]+"), ("TYPE_COUNT", UNIT_AFTER_NUMBER)]
 
+# Token kinds, in priority order for tokens with the same span.
+KINDS = ["ENGLISH", "ARABIC", "LETTER", "TYPE_CNUM", "TYPE_COUNT", "CN_WORD", "CN_CHAR"]
+
 # Stop words dropped after segmentation.
 STOP_WORDS = ["的", "了", "和", "是", "在", "也", "就", "都", "a", "an", "the", "of", "and"]
 
@@ -182,13 +185,46 @@ def analyze(docs: DataFrame, text: str, dictionary: DataFrame, id_col: str = "id
 
     Numerals, measure words and CJK runs come from one scan of every text; letter and number
     tokens from a second that also settles coinciding spans in place."""
+    toks = _all_tokens(docs, text, dictionary, id_col, max_dictionary)
+    return remove_stopwords(resolve_overlaps(toks) if smart else toks).select(*TOKEN_COLUMNS)
+
+
+def segment(docs: DataFrame, text: str, dictionary: DataFrame, id_col: str = "id", max_dictionary: int = 5_000_000) -> DataFrame:
+    """Tokens of a text column that don't overlap: overlaps resolved, numbers joined with their units (see
+    :func:`merge_quantities`), and only then stop words dropped."""
+    toks = _all_tokens(docs, text, dictionary, id_col, max_dictionary)
+    return remove_stopwords(merge_quantities(resolve_overlaps(toks))).select(*TOKEN_COLUMNS)
+
+
+def merge_quantities(tokens: DataFrame) -> DataFrame:
+    """Join numbers that touch what follows them, from left to right: digits take in Chinese numerals and become
+    TYPE_CNUM, and either takes in a measure word and becomes TYPE_CQUAN.  Other tokens stay as they are.
+
+    Whether a token joins the one before depends on those two alone, so a joined token has three parts at
+    most and its first part finds the others by looking ahead."""
+    order = Window.partitionBy("id").orderBy("start")
+    before = lambda c: F.lag(c).over(order)
+    joins = (before("end") == F.col("start")) & (
+        ((F.col("type") == "TYPE_CNUM") & (before("type") == "ARABIC"))
+        | ((F.col("type") == "TYPE_COUNT") & before("type").isin("ARABIC", "TYPE_CNUM")))
+    marked = tokens.withColumn("_part", F.struct(F.coalesce(joins, F.lit(False)).alias("joins"), "end", "term", "type"))
+    part = lambda k: F.lead("_part", k).over(order)
+    ahead = marked.withColumns({"_second": part(1), "_third": part(2)}).where(~F.col("_part.joins"))
+    two = F.coalesce("_second.joins", F.lit(False))
+    three = two & F.coalesce("_third.joins", F.lit(False))
+    last = F.when(three, F.col("_third")).when(two, F.col("_second")).otherwise(F.col("_part"))
+    kind = F.when(~two, F.col("type")).when(last["type"] == "TYPE_COUNT", "TYPE_CQUAN").otherwise("TYPE_CNUM")
+    term = F.concat("term", F.when(two, F.col("_second.term")).otherwise(""), F.when(three, F.col("_third.term")).otherwise(""))
+    return ahead.select("id", "start", last["end"].alias("end"), term.alias("term"), kind.alias("type"))
+
+
+def _all_tokens(docs: DataFrame, text: str, dictionary: DataFrame, id_col: str, max_dictionary: int) -> DataFrame:
     normed = docs.select(F.col(id_col).alias("id"), normalize(text).alias("norm")) \
         .where(F.col("norm").isNotNull() & (F.col("norm") != ""))
     spans = span_rows(normed, "norm", QUANTITY_PATTERNS + [("RUN", CJK_RUN)])
     quantity = spans.where(F.col("kind") != "RUN").select("id", "start", "end", "term", F.col("kind").alias("type"))
     words = _dictionary_from_runs(spans.where(F.col("kind") == "RUN"), dictionary, max_dictionary)
-    toks = _alnum_from_spans(normed, "norm", "id").unionByName(words).unionByName(quantity)
-    return remove_stopwords(resolve_overlaps(toks) if smart else toks).select(*TOKEN_COLUMNS)
+    return _alnum_from_spans(normed, "norm", "id").unionByName(words).unionByName(quantity)
 
 
 def best_path(cluster):
@@ -261,6 +297,9 @@ def resolve_overlaps(tokens: DataFrame) -> DataFrame:
     """Smart-mode segmentation: within every cluster of overlapping tokens of a document keep
     one non-overlapping path (see :func:`best_path`); tokens that overlap nothing stay.
 
+    Of tokens with the same span the kind that comes first in ``KINDS`` stays, so a numeral or a
+    measure word is not taken for a word or a single character.
+
     Rows are hash-partitioned by document and sorted by offset inside each partition, so one
     pass over the sorted rows meets each cluster as a run of consecutive rows and holds only
     that cluster in memory."""
@@ -291,5 +330,7 @@ def resolve_overlaps(tokens: DataFrame) -> DataFrame:
         if out:
             yield pd.DataFrame(out, columns=["id", "start", "end", "term", "type"])
 
-    ordered = tokens.select(*TOKEN_COLUMNS).repartition("id").sortWithinPartitions("id", "start", F.col("end").desc())
+    kinds = F.array(*[F.lit(k) for k in KINDS])
+    ordered = tokens.select(*TOKEN_COLUMNS).repartition("id").sortWithinPartitions(
+        "id", "start", F.col("end").desc(), F.array_position(kinds, F.col("type")))
     return ordered.mapInPandas(choose, schema)

@@ -54,25 +54,32 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 TEXT_FIELDS = ("title", "content")
 
 
-def index_articles(articles: DataFrame, dictionary: DataFrame, base: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Postings and field lengths: title and content analysed, author kept whole, url stored only.
+ALL_FIELDS = (*TEXT_FIELDS, "author")
+
+
+def index_articles(articles: DataFrame, dictionary: DataFrame, base: str | None = None,
+                   fields: tuple[str, ...] = ALL_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """Postings and field lengths of ``fields``: title and content analysed, author kept whole.
 
     With ``base`` the tokens of both text fields are computed once and stored there first, so
     postings, lengths and the sort sample of the postings all read stored tokens instead of
     tokenizing the corpus again for each of them."""
     def nonempty(c):
         return articles.where(F.col(c).isNotNull() & (F.col(c) != "")).select("id")
+    analysed = [f for f in TEXT_FIELDS if f in fields]
+    keywords = {f: articles.select("id", F.col(f).alias("value")) for f in fields if f not in TEXT_FIELDS}
+    if not analysed:
+        return search.build_postings({}, keywords, {})
     dictionary = text.prepare_dictionary(dictionary)
     tokens = None
-    for f in TEXT_FIELDS:
+    for f in analysed:
         t = text.analyze(articles.select("id", f), f, dictionary).withColumn("field", F.lit(f))
         tokens = t if tokens is None else tokens.unionByName(t)
     if base is not None:
         tokens.write.mode("overwrite").parquet(f"{base}/tokens")
         tokens = articles.sparkSession.read.parquet(f"{base}/tokens")
-    by_field = {f: tokens.where(F.col("field") == f).drop("field") for f in TEXT_FIELDS}
-    return search.build_postings(by_field, {"author": articles.select("id", F.col("author").alias("value"))},
-                                 {f: nonempty(f) for f in TEXT_FIELDS})
+    by_field = {f: tokens.where(F.col("field") == f).drop("field") for f in analysed}
+    return search.build_postings(by_field, keywords, {f: nonempty(f) for f in analysed})
 
 
 def write_index(postings: DataFrame, lengths: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
@@ -85,13 +92,23 @@ def write_index(postings: DataFrame, lengths: DataFrame, base: str) -> tuple[Dat
     return spark.read.parquet(f"{base}/postings"), spark.read.parquet(f"{base}/lengths")
 
 
-def _index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Build the article index and store it in the work folder; the query reads the stored index instead of
-    re-tokenizing the corpus for every branch of its plan."""
-    base = work_path(spark, "article_index")
-    postings, lengths = index_articles(_articles(spark, data_dir, "id", "title", "content", "author"),
-                                       _dictionary(spark, data_dir), base)
-    return write_index(postings, lengths, base)
+def open_index(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The postings and field lengths of a stored index."""
+    return spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/lengths")
+
+
+def build_index(spark: SparkSession, data_dir: str, path: str, fields: tuple[str, ...] = ALL_FIELDS) -> None:
+    """Index ``fields`` of all articles and store the result at ``path``, where every search job can use it."""
+    postings, lengths = index_articles(_articles(spark, data_dir, "id", *fields), _dictionary(spark, data_dir), path, fields)
+    write_index(postings, lengths, path)
+
+
+def _index(spark: SparkSession, data_dir: str, index: str | None = None, fields: tuple[str, ...] = ALL_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """The index stored at ``index``; without one, an index of ``fields`` is built in the work folder first."""
+    if index is None:
+        index = work_path(spark, "article_index")
+        build_index(spark, data_dir, index, fields)
+    return open_index(spark, index)
 
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,15 +116,17 @@ def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _index(spark, data_dir)[0]
 
 
-def term_search(spark: SparkSession, data_dir: str, field: str = "author", term: str = "amy0") -> DataFrame:
+def term_search(spark: SparkSession, data_dir: str, field: str = "author", term: str = "amy0",
+                index: str | None = None) -> DataFrame:
     """Ids of articles with exactly ``term`` in ``field`` (no analysis)."""
-    return search.term_search(_index(spark, data_dir)[0], field, term)
+    fields = (field,) if field in ALL_FIELDS else ("author",)  # other fields have no postings
+    return search.term_search(_index(spark, data_dir, index, fields)[0], field, term)
 
 
 def term_range_search(spark: SparkSession, data_dir: str, lo: str | None = "a", hi: str | None = "m",
-                      lo_closed: bool = True, hi_closed: bool = False) -> DataFrame:
+                      lo_closed: bool = True, hi_closed: bool = False, index: str | None = None) -> DataFrame:
     """Ids of articles with a content term in the given code-point range."""
-    return search.term_range_search(_index(spark, data_dir)[0], "content", lo, hi, lo_closed, hi_closed)
+    return search.term_range_search(_index(spark, data_dir, index, ("content",))[0], "content", lo, hi, lo_closed, hi_closed)
 
 
 # Ranked-search queries: (query id, query text).
@@ -120,27 +139,47 @@ def _query_terms(spark: SparkSession, dictionary: DataFrame, queries=RANKED_QUER
     return toks.select(F.col("id").alias("query_id"), "term").distinct()
 
 
-def ranked_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def ranked_search(spark: SparkSession, data_dir: str, k: int = 10, index: str | None = None) -> DataFrame:
     """Top ten articles per query by BM25 over content."""
-    postings, lengths = _index(spark, data_dir)
+    postings, lengths = _index(spark, data_dir, index, ("content",))
     terms = _query_terms(spark, _dictionary(spark, data_dir))
     return search.ranked_search(postings, lengths, terms, ["content"], k)
 
 
-def multi_field_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def all_terms_search(spark: SparkSession, data_dir: str, k: int = 5, index: str | None = None) -> DataFrame:
+    """Top five articles per query among those whose content has every term of the query."""
+    postings, lengths = _index(spark, data_dir, index, ("content",))
+    terms = _query_terms(spark, _dictionary(spark, data_dir))
+    return search.ranked_search(postings, lengths, terms, ["content"], k, every=True)
+
+
+def multi_field_search(spark: SparkSession, data_dir: str, k: int = 10, index: str | None = None) -> DataFrame:
     """Top ten articles per query over title and content, per-field BM25 scores added."""
-    postings, lengths = _index(spark, data_dir)
+    postings, lengths = _index(spark, data_dir, index, TEXT_FIELDS)
     terms = _query_terms(spark, _dictionary(spark, data_dir))
     return search.ranked_search(postings, lengths, terms, ["title", "content"], k)
 
 
 def boolean_search(spark: SparkSession, data_dir: str, must=("数据",), should=("spark",),
-                   must_not=("秒杀",)) -> DataFrame:
+                   must_not=("秒杀",), index: str | None = None) -> DataFrame:
     """Articles with every must term and no must-not term in their content, BM25-scored."""
-    postings, lengths = _index(spark, data_dir)
+    postings, lengths = _index(spark, data_dir, index, ("content",))
     return search.boolean_search(postings, lengths, "content", list(must), list(should), list(must_not))
 
 
+# Cluster news about data, or Spark articles of one author, but no flash-sale news.
+NESTED_QUERY = search.all_of(
+    search.any_of(search.all_of(search.Term("title", "数据"), search.Term("content", "集群")),
+                  search.all_of(search.Term("author", "amy0"), search.Term("content", "spark"))),
+    search.Not(search.any_of(search.Term("title", "秒杀"), search.Term("content", "秒杀"))))
+
+
+def nested_boolean_search(spark: SparkSession, data_dir: str, query: search.Term | search.Group = NESTED_QUERY,
+                          index: str | None = None) -> DataFrame:
+    """Articles that match a query of nested groups over several fields, BM25-scored."""
+    return search.nested_search(*_index(spark, data_dir, index), query)
+
+
 def delete_by_query(spark: SparkSession, data_dir: str, field: str = "content", term: str = "秒杀") -> DataFrame:
     """Remove the articles matching a term from documents and index; report how many."""
     articles = _articles(spark, data_dir)
@@ -185,13 +224,19 @@ def resolve_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.analyze(_articles(spark, data_dir, "id", "content"), "content", _dictionary(spark, data_dir), smart=True)
 
 
+def segment_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content cut into words that don't overlap, each number joined with its unit, without stop words."""
+    return text.segment(_articles(spark, data_dir, "id", "content"), "content", _dictionary(spark, data_dir))
+
+
 # Keyword-search queries: (query id, keywords).
 KEYWORD_QUERIES = [(1, "数据分析"), (2, "共享单车 北京"), (3, "spark 集群 计算"), (4, "一百元")]
 
 
-def keyword_search(spark: SparkSession, data_dir: str, queries=KEYWORD_QUERIES, quick: bool = False) -> DataFrame:
+def keyword_search(spark: SparkSession, data_dir: str, queries=KEYWORD_QUERIES, quick: bool = False,
+                   index: str | None = None) -> DataFrame:
     """Articles whose content holds every piece of the smart-segmented keywords."""
-    postings, _ = _index(spark, data_dir)
+    postings, _ = _index(spark, data_dir, index, ("content",))
     q = spark.createDataFrame(queries, "id int, text string").coalesce(1)
     toks = text.analyze(q, "text", _dictionary(spark, data_dir), smart=True)
     return search.keyword_search(postings, search.keyword_pieces(toks, quick), "content")
