@@ -12,11 +12,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Where the parts of a time stand in its text, 2024-05-01 07:08:09.123456.
+_TIME_PARTS = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2), "SSS": (21, 3)}
+
+
+def wall_text(time, pattern: str) -> Column:
+    """A timestamp without zone as text; ``date_format`` would move it where the session's clocks change."""
+    whole = _col(time).cast("timestamp_ntz").cast("string")
+    padded = F.rpad(F.when(F.length(whole) == 19, F.concat(whole, F.lit("."))).otherwise(whole), 26, "0")
+    parts = re.split("(" + "|".join(_TIME_PARTS) + ")", pattern)
+    return F.concat(*[F.substring(padded, *_TIME_PARTS[p]) if p in _TIME_PARTS else F.lit(p) for p in parts if p])
+
+
 def utc_text(time, pattern: str) -> Column:
     """A timestamp as text in UTC, whatever zone the session shows times in."""
-    micros = F.unix_micros(_col(time))
-    wall = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(secs=(micros / F.lit(1_000_000).cast("decimal(8,0)")).cast("decimal(18,6)"))
-    return F.date_format(wall, pattern)
+    seconds = (F.unix_micros(_col(time)) / F.lit(1_000_000).cast("decimal(8,0)")).cast("decimal(18,6)")
+    return wall_text(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds), pattern)
 
 
 def epoch_millis(local_time, zone) -> Column:

@@ -14,6 +14,7 @@ from tessera.operators.sessions import sessions
 
 BUY_URI = "/flash/buy"
 MAX_GOODS_BROADCAST = 1_000_000
+_NO_TIME = -(1 << 62)
 
 
 def purchases(requests: DataFrame, goods: DataFrame) -> DataFrame:
@@ -91,66 +92,14 @@ def _group_slices(batches, key_cols, value_cols):
         yield held_key, held
 
 
-RATE_LIMIT_SCHEMA = "request_id bigint, uri string, user_id bigint, ts timestamp, allowed boolean"
-
-
 def rate_limit(requests: DataFrame, keys: list[str], seconds: int = 5, max_count: int = 5,
-               chunk_seconds: int = 3600, hot_rows: int = 100_000) -> DataFrame:
+               chunk_seconds: int = 3600) -> DataFrame:
     """Per key, in (ts, request_id) order: a request opens a window [ts, ts + seconds) when none
     is open; the first ``max_count`` requests of a window pass, the rest are rejected and do not
     extend it.
 
-    Each window depends on the previous one, so every key is a fold over time.  Keys with at
-    most ``hot_rows`` requests are folded in one pass over rows sorted inside their partition
-    (:func:`_rate_limit_sorted`); the few hotter keys are split into time chunks that are folded
-    in parallel and stitched together exactly (:func:`_rate_limit_chunked`)."""
-    from tessera.operators.joins import bounded_broadcast
-
-    req = requests.select("request_id", "uri", "user_id", "ts")
-    hot = (req.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > hot_rows).select(*keys))
-    if hot.limit(1).count() == 0:
-        return _rate_limit_sorted(req, keys, seconds, max_count)
-    hot = bounded_broadcast(hot, 1_000_000)
-    calm = _rate_limit_sorted(req.join(hot, list(keys), "left_anti"), keys, seconds, max_count)
-    busy = _rate_limit_chunked(req.join(hot, list(keys), "left_semi"), keys, seconds, max_count, chunk_seconds)
-    return calm.unionByName(busy)
-
-
-def _rate_limit_sorted(requests: DataFrame, keys: list[str], seconds: int, max_count: int) -> DataFrame:
-    """The fold in one pass: rows hash-partitioned by key and sorted inside each partition;
-    only (key, window end, count) is carried from row to row."""
-    span = int(seconds) * 1_000_000
-    cols = ["request_id", "uri", "user_id", "ts"]
-
-    def fold(batches):
-        cur_key, end, used = None, None, 0
-        for pdf in batches:
-            key_rows = list(zip(*[pdf[k].tolist() for k in keys]))
-            micros = pdf["ts"].to_numpy().astype("datetime64[us]").astype("int64")
-            allowed = []
-            for k, t in zip(key_rows, micros):
-                if k != cur_key:
-                    cur_key, end, used = k, None, 0
-                if end is None or t >= end:
-                    end, used = t + span, 1
-                    allowed.append(True)
-                elif used < max_count:
-                    used += 1
-                    allowed.append(True)
-                else:
-                    allowed.append(False)
-            out = pdf[cols].copy()
-            out["allowed"] = allowed
-            yield out
-
-    ordered = requests.select(*cols).repartition(*keys).sortWithinPartitions(*keys, "ts", "request_id")
-    return ordered.mapInPandas(fold, RATE_LIMIT_SCHEMA)
-
-
-def _rate_limit_chunked(requests: DataFrame, keys: list[str], seconds: int = 5, max_count: int = 5,
-                        chunk_seconds: int = 3600) -> DataFrame:
-    """The fold split into time chunks of ``chunk_seconds`` and made exact in three steps:
+    Each window depends on the one before, so a key is a fold over time.  It is split into time
+    chunks of ``chunk_seconds`` and made exact in three steps:
 
     1. every (key, chunk) summarises how its fold ends for each way it can begin: a window
        carried in from the previous chunk ends within the first ``seconds`` of the chunk, so it
@@ -160,7 +109,7 @@ def _rate_limit_chunked(requests: DataFrame, keys: list[str], seconds: int = 5,
     3. every (key, chunk) is folded again from its true starting state.
 
     Steps 1 and 3 run per chunk in parallel; only step 2 sees a whole key, as one short
-    summary row per chunk."""
+    summary row per chunk.  Requests without a time come first and count as simultaneous."""
     import numpy as np
     import pandas as pd
 
@@ -169,7 +118,7 @@ def _rate_limit_chunked(requests: DataFrame, keys: list[str], seconds: int = 5,
     span, width = int(seconds) * 1_000_000, int(chunk_seconds) * 1_000_000
     group = list(keys) + ["_chunk"]
     rows = (requests.select("request_id", "uri", "user_id", "ts")
-            .withColumn("_us", F.unix_micros("ts"))
+            .withColumn("_us", F.coalesce(F.unix_micros("ts"), F.lit(_NO_TIME)))
             .withColumn("_chunk", F.floor(F.col("_us") / F.lit(width)).cast("bigint")))
     key_ddl = ", ".join(f"`{k}` {requests.schema[k].dataType.simpleString()}" for k in keys)
 
@@ -226,7 +175,7 @@ def _rate_limit_chunked(requests: DataFrame, keys: list[str], seconds: int = 5,
     entries = (summaries.repartition(*keys).sortWithinPartitions(*keys, "_chunk")
                .mapInPandas(scan, entry_ddl))
 
-    cols = ["request_id", "uri", "user_id", "ts"]
+    cols = ["request_id", "uri", "user_id", "_us"]  # microseconds: no session zone comes between
 
     def fold(batches):
         group_now, end, used = None, None, 0
@@ -253,8 +202,10 @@ def _rate_limit_chunked(requests: DataFrame, keys: list[str], seconds: int = 5,
             yield out
 
     joined = rows.join(entries, group)
-    return (joined.repartition(*group).sortWithinPartitions(*group, "ts", "request_id")
-                  .select(*cols, "_us", "_chunk", "_entry_end", "_entry_used").mapInPandas(fold, RATE_LIMIT_SCHEMA))
+    judged = (joined.repartition(*group).sortWithinPartitions(*group, "_us", "request_id")
+                    .select(*cols, "_chunk", "_entry_end", "_entry_used")
+                    .mapInPandas(fold, "request_id bigint, uri string, user_id bigint, _us bigint, allowed boolean"))
+    return judged.select("request_id", "uri", "user_id", F.timestamp_micros(F.nullif("_us", F.lit(_NO_TIME))).alias("ts"), "allowed")
 
 
 def activity_sessions(requests: DataFrame, key: str, ts: str, gap: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.lookup import register_ip_number
+from tessera.functions.lookup import register_ip_province
 from tessera.operators.ranges import DEFAULT_BUCKET_BITS, bucket_ranges
 from tessera.operators.ranking import top_k
 from tessera.session import work_path
@@ -223,16 +223,12 @@ def run_hits_by_region(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 
 def hits_by_region_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same report as SQL over registered views, with a registered function for the addresses.  The rules
-    are joined by bucket, so their number has no bound."""
-    register_ip_number(spark, "ip_number")
+    """The same report as SQL over registered views, with a registered function from address to province."""
+    register_ip_province(spark, "ip_province", bucket_ranges(_rules(spark, data_dir)), DEFAULT_BUCKET_BITS)
     _valid(spark, data_dir).select("ip").createOrReplaceTempView("valid_requests")
-    bucket_ranges(_rules(spark, data_dir)).createOrReplaceTempView("ip_rule_buckets")
     return spark.sql(f"""
-        WITH numbered AS (SELECT ip_number(ip) AS n FROM valid_requests)
-        SELECT CASE WHEN r.lo IS NULL THEN '{ipr.UNKNOWN}' ELSE r.province END AS province, count(*) AS hits
-        FROM numbered LEFT JOIN ip_rule_buckets r ON n >> {DEFAULT_BUCKET_BITS} = r._bucket AND n BETWEEN r.lo AND r.hi
-        GROUP BY 1""")
+        SELECT CASE WHEN p.lo IS NULL THEN '{ipr.UNKNOWN}' ELSE p.province END AS province, count(*) AS hits
+        FROM valid_requests v LEFT JOIN LATERAL ip_province(v.ip) p GROUP BY 1""")
 
 
 def region_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.text import wall_text
+
 # English month abbreviations as they appear in log timestamps, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
@@ -93,5 +95,5 @@ def clean_access_log(parsed: DataFrame) -> DataFrame:
     compact wall-clock time ``yyyyMMddHHmmss``, repeats kept."""
     req = F.col("request")
     return (parsed.where(F.col("valid") & is_page_view(req))
-                  .select("ip", F.date_format("local_time", "yyyyMMddHHmmss").alias("time"),
+                  .select("ip", wall_text("local_time", "yyyyMMddHHmmss").alias("time"),
                           page_url(req).alias("url")))

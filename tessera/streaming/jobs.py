@@ -47,8 +47,8 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
 
 
-def _start_versioned(df: DataFrame, output: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    w = df.writeStream.outputMode("update").foreachBatch(VersionedTable(output)) \
+def _start_versioned(df: DataFrame, keys: list[str], output: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+    w = df.writeStream.outputMode("update").foreachBatch(VersionedTable(output, keys)) \
         .option("checkpointLocation", checkpoint).queryName(name)
     return _trigger(w, available_now).start()
 
@@ -72,7 +72,7 @@ def start_running_revenue(spark: SparkSession, data_dir: str, output: str, check
         rules = ipr.parse_ip_rules(read_table(spark, data_dir, "ip_rules", "line"))
         orders = ipr.locate_ips(orders, rules)
     keys = [by] if by else []
-    return _start_versioned(revenue_totals(orders, keys), output, checkpoint, available_now,
+    return _start_versioned(revenue_totals(orders, keys), keys, output, checkpoint, available_now,
                             f"running_revenue_{by or 'total'}")
 
 
@@ -111,7 +111,7 @@ def start_revenue_counters(spark: SparkSession, data_dir: str, output: str, chec
         F.struct(F.lit("province").alias("metric"), F.col("province").alias("key")))).alias("_k"))
     totals = keyed.groupBy(F.col("_k.metric").alias("metric"), F.col("_k.key").alias("key")).agg(
         F.sum("price").cast(REVENUE).alias("revenue"))
-    return _start_versioned(totals, output, checkpoint, available_now, "revenue_counters")
+    return _start_versioned(totals, ["metric", "key"], output, checkpoint, available_now, "revenue_counters")
 
 
 def revenue_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def start_stream_word_count(spark: SparkSession, data_dir: str, output: str, che
     words = m.select("timestamp", F.explode(split_keep_inner("value", " ")).alias("word"))
     counts = words.groupBy(F.window("timestamp", every).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
-    return _start_versioned(out, output, checkpoint, available_now, "stream_word_count")
+    return _start_versioned(out, ["window_start", "word"], output, checkpoint, available_now, "stream_word_count")
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def start_running_word_count(spark: SparkSession, data_dir: str, output: str, ch
                              available_now: bool = True) -> StreamingQuery:
     """Counts of every word since the start over the document stream."""
     docs = table_stream(spark, data_dir, "documents", _schema(spark, data_dir, "documents"))
-    return _start_versioned(word_counts(docs, "text"), output, checkpoint, available_now, "running_word_count")
+    return _start_versioned(word_counts(docs, "text"), ["word"], output, checkpoint, available_now, "running_word_count")
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +372,7 @@ def start_delivery_counts(spark: SparkSession, data_dir: str, output: str, check
     m = broker.unique_messages(_messages(spark, data_dir).where(F.col("topic") == "orders"), dedupe_within)
     counts = broker.parse_order_messages(m).agg(F.count_if("counted").alias("ok"),
                                                 F.count_if(~F.col("counted")).alias("failed"))
-    return _start_versioned(counts, output, checkpoint, available_now, "delivery_counts")
+    return _start_versioned(counts, [], output, checkpoint, available_now, "delivery_counts")
 
 
 # Rate limiting and sessions on the request stream -----------------------------------------

@@ -391,8 +391,8 @@ def test_sessions_do_not_depend_on_partitioning(spark):
         assert got == sorted((k, s.replace(tzinfo=None), e.replace(tzinfo=None), n) for k, s, e, n in expected)
 
 
-@pytest.mark.parametrize("chunk_seconds,hot_rows", [(5, 0), (7, 0), (13, 100), (3600, 0), (3600, 10**6)])
-def test_chunked_rate_limit_matches_sequential_rule(spark, chunk_seconds, hot_rows):
+@pytest.mark.parametrize("chunk_seconds", [5, 7, 13, 3600])
+def test_chunked_rate_limit_matches_sequential_rule(spark, chunk_seconds):
     base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
     rnd = random.Random(17 + chunk_seconds)
     reqs, rid = [], 0
@@ -404,8 +404,7 @@ def test_chunked_rate_limit_matches_sequential_rule(spark, chunk_seconds, hot_ro
             rid += 1
     rnd.shuffle(reqs)
     df = spark.createDataFrame(reqs, "request_id long, uri string, user_id long, ts timestamp").repartition(4)
-    got = {r.request_id: r.allowed for r in sales.rate_limit(df, ["uri", "user_id"], chunk_seconds=chunk_seconds,
-                                                          hot_rows=hot_rows).collect()}
+    got = {r.request_id: r.allowed for r in sales.rate_limit(df, ["uri", "user_id"], chunk_seconds=chunk_seconds).collect()}
     expected = {}
     for key in {(r[1], r[2]) for r in reqs}:
         end, used = None, 0

@@ -91,7 +91,7 @@ def test_running_word_count_equals_batch(spark, medium_dir):
 
 def test_versioned_sink_replay_is_idempotent(spark):
     path = tempfile.mkdtemp(prefix="tessera-versioned-")
-    sink = VersionedTable(path)
+    sink = VersionedTable(path, ["k"])
     b0 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
     b1 = spark.createDataFrame([("a", 5)], "k string, v long")
     sink(b0, 0)
@@ -100,6 +100,23 @@ def test_versioned_sink_replay_is_idempotent(spark):
     assert sorted(tuple(r) for r in read_latest(spark, path, ["k"], ["v"]).collect()) == [("a", 5), ("b", 2)]
 
 
+def test_long_streams_are_read_from_few_folders(spark):
+    path = tempfile.mkdtemp(prefix="tessera-versioned-")
+    sink, newest = VersionedTable(path, ["k"], every=5), {}
+    for batch in range(23):
+        rows = [(f"k{batch % 7}", batch), ("total", batch * 10)]
+        for _ in range(1 + (batch % 5 == 0)):  # the first batch of each part is replayed
+            sink(spark.createDataFrame(rows, "k string, v long"), batch)
+        newest.update(rows)
+        if batch in (4, 5, 22):
+            found = read_latest(spark, path, ["k"], ["v"])
+            assert dict(map(tuple, found.collect())) == newest
+            assert len({os.path.dirname(f) for f in found.inputFiles()}) <= 6
+    # A snapshot without a complete batch behind it is not used yet.
+    spark.createDataFrame([("k0", -1)], "k string, v long").write.parquet(f"{path}/_part=5/_batch=24")
+    assert dict(map(tuple, read_latest(spark, path, ["k"], ["v"]).collect())) == newest
+
+
 def test_relay_and_archive_keep_each_message_once(spark, medium_dir):
     relayed = jobs.relay_topic(spark, medium_dir)
     assert relayed.count() == relayed.select("topic", "partition", "offset").distinct().count()
