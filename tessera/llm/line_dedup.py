@@ -9,12 +9,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.shingles import char_shingles, mix, windows
-from tessera.llm.similar import candidate_groups, in_blocks, verified_links
+from tessera.llm.similar import in_blocks, verified_links
+from tessera.operators.joins import bounded_broadcast
 
 
 class Scheme(NamedTuple):
@@ -28,11 +29,12 @@ class Scheme(NamedTuple):
 
 # One changed character touches ``width`` shingles, which is too many of a short line's eight-character ones.
 # At similarity 0.8 the bands miss one pair in 97,000 and one in 12,000; the rows keep unrelated lines apart.
-SCHEMES = {"keys": Scheme(8, 16, 3, float("inf")), "short_keys": Scheme(3, 40, 7, 100)}
+SCHEMES = [Scheme(8, 16, 3, float("inf")), Scheme(3, 40, 7, 100)]
 _draw = np.random.default_rng(20240502)
-_HASHES = max(x.bands * x.rows for x in SCHEMES.values())
+_HASHES = max(x.bands * x.rows for x in SCHEMES)
 _XOR = _draw.integers(0, 2**32, _HASHES, np.uint32)
 _TIMES = _draw.integers(0, 2**31, _HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
+_BROADCAST = 1_000_000  # ids of lines with a candidate that are sent to all tasks; more are joined by a shuffle
 _CHUNK = 200_000  # characters whose shingles are in memory at once
 
 
@@ -59,28 +61,47 @@ def line_bands(lines: list[str], scheme: Scheme) -> np.ndarray:
     return keys
 
 
-def _key_lists(lines: list[str], scheme: Scheme) -> pa.ListArray:
-    """The keys of each line; none for lines that are too long for the scheme."""
-    fits = np.array([len(x) <= scheme.longest for x in lines])
-    keys = line_bands([x for x, y in zip(lines, fits) if y], scheme).view(np.int64)
-    ends = np.concatenate([[0], np.cumsum(fits * scheme.bands)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel()))
+def _line_ids(lines: list[str]) -> np.ndarray:
+    """Spark's xxhash64 of each line."""
+    return np.array([xxhash.xxh64_intdigest(x.encode("utf-8", "replace"), 42) for x in lines], np.uint64).view(np.int64)
+
+
+def _distinct(batch: pa.RecordBatch) -> Iterator[list[str]]:
+    """The distinct lines of a batch of texts, but for white space, in lists of bounded size."""
+    known = {line for text in batch.column(0).to_pylist() for line in (text or "").split("\n") if line and not line.isspace()}
+    held, size = [], 0
+    for line in known:
+        held.append(line)
+        size += len(line)
+        if size > _CHUNK:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, keys, short_keys) for the distinct lines of each batch of texts; id is Spark's xxhash64 of the line."""
-    for batch in batches:
-        known: set[str] = set()
-        for text in batch.column(0).to_pylist():
-            known.update((text or "").split("\n"))
-        lines, held, size = [x for x in known if x and not x.isspace()], [], 0
-        for x in lines:
-            held.append(x)
-            size += len(x)
-            if size > _CHUNK or x is lines[-1]:
-                ids = np.array([xxhash.xxh64_intdigest(y.encode("utf-8", "replace"), 42) for y in held], np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), *(_key_lists(held, s) for s in SCHEMES.values())], ["id", *SCHEMES])
-                held, size = [], 0
+    """(key, id) for the distinct lines of each batch of texts; the last bit of a key names its scheme."""
+    for lines in (held for batch in batches for held in _distinct(batch)):
+        for bit, scheme in enumerate(SCHEMES):
+            fits = [x for x in lines if len(x) <= scheme.longest]
+            keys = line_bands(fits, scheme) << np.uint64(1) | np.uint64(bit)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64).ravel()), pa.array(np.repeat(_line_ids(fits), scheme.bands))], ["key", "id"])
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, text) for the distinct lines of each batch of texts."""
+    for lines in (held for batch in batches for held in _distinct(batch)):
+        yield pa.RecordBatch.from_arrays([pa.array(_line_ids(lines)), pa.array([x.encode("utf-8", "replace").decode() for x in lines])], ["id", "text"])
+
+
+def _candidates(bands: DataFrame) -> DataFrame:
+    """(scheme, group, id) for the lines that share a key with another one; a group is named by its smallest id.
+
+    Keys meet once, in a window, because they are many times as many as the lines."""
+    bucket = Window.partitionBy("key")
+    shared = bands.withColumns({"group": F.min("id").over(bucket), "last": F.max("id").over(bucket)}).where("group != last")
+    return shared.select(F.col("key").bitwiseAND(1).alias("scheme"), "group", "id").distinct()
 
 
 def _solid(line: Column) -> Column:
@@ -107,11 +128,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = rows.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
     lines = lines.select("doc_id", "text_id", "line_no", "line", F.when(_solid(F.col("line")), F.xxhash64("line")).alias("id"))
 
-    banded = rows.select("text").mapInArrow(_banded, "id long, keys array<long>, short_keys array<long>").checkpoint()
-    units = {name: in_blocks(candidate_groups(banded.select("id", F.explode(name).alias("key")))).checkpoint() for name in SCHEMES}
-    wanted = units["keys"].select("id").union(units["short_keys"].select("id")).hint("shuffle_hash")
-    texts = lines.select("id", F.col("line").alias("text")).join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
-    links = [verified_links(units[name], texts, partial(char_shingles, width=s.width), percent) for name, s in SCHEMES.items()]
+    candidates = _candidates(rows.select("text").mapInArrow(_banded, "key long, id long")).checkpoint()
+    wanted = bounded_broadcast(candidates.select("id").distinct(), _BROADCAST)
+    texts = rows.select("text").mapInArrow(_texts, "id long, text string").join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    units = [in_blocks(candidates.where(F.col("scheme") == bit).drop("scheme")) for bit in range(len(SCHEMES))]
+    links = [verified_links(units[bit], texts, partial(char_shingles, width=scheme.width), percent) for bit, scheme in enumerate(SCHEMES)]
     components = connected_components(links[0].union(links[1]))
 
     places = lines.select("id", F.struct("doc_id", "text_id", "line_no").alias("place"))
@@ -130,11 +151,11 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     A document that loses every line with content was a copy of others as a whole, and goes.
     Documents without any repeated line, empty ones included, stay as they are."""
-    found = repeated_lines(docs, percent).where("size(removed) > 0").select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), F.col("removed").alias("_removed"))
-    key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    joined = docs.withColumn("_key", key).join(found, F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_text")), "left")
-    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_removed", i)), "\n")
-    joined = joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(left)).where(F.col("_removed").isNull() | _solid(F.col("text")))
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_removed").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+    found = repeated_lines(docs, percent).where("size(removed) > 0").select(F.col("doc_id").alias("d"), F.col("text_id").alias("t"), "removed")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("t"))
+    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("removed", i)), "\n")
+    joined = rows.join(found, same, "left").withColumn("left", F.when(F.col("removed").isNotNull(), left)).where(F.col("removed").isNull() | _solid(F.col("left")))
+    new = {"text": F.col("left"), "n_chars": F.length("left")}
+    return joined.select(*[F.when(F.col("removed").isNotNull(), new[c].cast(docs.schema[c].dataType)).otherwise(F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c)
+                           for c in docs.columns])

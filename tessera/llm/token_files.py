@@ -6,18 +6,21 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_HELD = 700_000  # words whose ids a worker remembers
+_HELD = 48_000_000  # bytes of words and their ids that a worker remembers, in each of two tables
+_ENTRY = 150  # bytes that an entry takes besides
 _MARKS = ".,;:!?|#$%&*()"
-_BLOCK = 4_000_000  # ids in a block of a file, more only when one document has more
+_BLOCK = 2_000_000  # ids in a block of a file, more only when one document has more
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1  # bytes of four values, by control byte
-_FILE = "first_doc long, doc_ids binary, doc_lengths binary, n_ids long, ranks binary, control binary, data binary"
+_FILE = "first_doc long, null_ids long, doc_ids binary, doc_lengths binary, n_ids long, ranks binary, control binary, data binary"
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -50,21 +53,22 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each core a task of its own
         self.tokenizer = Tokenizer.from_file(path)
         self.cores: dict[str, bytes] = {"": b""}
+        self.size = self.core_size = 0
 
     def _encode(self, words: set[str]) -> None:
+        if self.core_size > _HELD:
+            self.cores, self.core_size = {"": b""}, 0
         new = [w for w in words if w not in self.cores]
-        if len(self.cores) + len(new) > _HELD:
-            self.cores = {"": b""}
-            new = list(words)
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.cores[word] = np.array(found.ids, "<u4").tobytes()
+            self.cores[word] = ids = np.array(found.ids, "<u4").tobytes()
+            self.core_size += len(word) + len(ids) + _ENTRY
 
     def learn(self, words: set[str]) -> None:
         """Encode the words of a batch that are not known yet."""
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > _HELD:
+        if self.size > _HELD:
             self.clear()
-            new = list(words)
+            self.size = 0
+        new = [w for w in words if w not in self]
         parts = []
         for word in new:
             core = word.strip(_MARKS)
@@ -76,7 +80,8 @@ class WordIds(dict):
         self._encode(set().union(*parts))
         cores = self.cores
         for word, (before, core, after) in zip(new, parts):
-            self[word] = cores[before] + cores[core] + cores[after]
+            self[word] = ids = cores[before] + cores[core] + cores[after]
+            self.size += len(word) + len(ids) + _ENTRY
 
 
 def split_words(text: str) -> list[str]:
@@ -91,14 +96,14 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def _block(doc_ids: list[int], texts: list[bytes]) -> dict:
+def _block(doc_ids: list[int | None], texts: list[bytes]) -> dict:
     ids = np.frombuffer(b"".join(texts), "<u4")
     count = np.bincount(ids)
     found = np.argsort(-count, kind="stable")[:np.count_nonzero(count)].astype("<u4")
     rank = np.zeros(len(count), np.uint32)
     rank[found] = np.arange(len(found))
     control, data = pack(rank[ids])
-    return {"first_doc": doc_ids[0], "doc_ids": np.array(doc_ids, "<i8").tobytes(), "doc_lengths": np.array([len(t) // 4 for t in texts], "<u8").tobytes(), "n_ids": len(ids), "ranks": found.tobytes(), "control": control, "data": data}
+    return {"first_doc": doc_ids[0], "null_ids": doc_ids.count(None), "doc_ids": np.array([d or 0 for d in doc_ids], "<i8").tobytes(), "doc_lengths": np.array([len(t) // 4 for t in texts], "<u8").tobytes(), "n_ids": len(ids), "ranks": found.tobytes(), "control": control, "data": data}
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -110,8 +115,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     token its place in that list: one byte for the 256 most frequent ids, and rarely more than two.
     Spark commits whole files, so a lost task leaves nothing behind.
 
-    Null texts are empty documents, one end id long.  A null doc_id raises an error, because the order
-    has no place for it; repeated ones stay side by side, by their text."""
+    Null texts are empty documents, one end id long.  Documents with a null doc_id come first; repeated
+    ids stay side by side, by their text."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
@@ -121,19 +126,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 part = batch.iloc[start:start + 500]
                 words = [split_words(t) for t in part["text"]]
                 own.learn(set().union(*words))
-                for doc_id, found in zip(part["doc_id"].tolist(), words):
-                    doc_ids.append(doc_id)
+                for doc_id, found in zip(part["doc_id"], words):
+                    doc_ids.append(None if doc_id is None else int(doc_id))
                     texts.append(b"".join(map(own.__getitem__, found)) + end)
                     size += len(texts[-1]) // 4
                     if size >= _BLOCK:
-                        yield pd.DataFrame([_block(doc_ids, texts)])
+                        yield pd.DataFrame([_block(doc_ids, texts)], dtype=object)
                         doc_ids, texts, size = [], [], 0
         if texts:
-            yield pd.DataFrame([_block(doc_ids, texts)])
+            yield pd.DataFrame([_block(doc_ids, texts)], dtype=object)
 
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("doc_id is null")).cast("long"))
-    rows = docs.select(doc_id.alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text")).mapInPandas(encode, _FILE).write.parquet(path)
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    ordered = rows.repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id", F.xxhash64("text"))
+    # as text, because pandas rounds whole numbers beside a null
+    ordered.select(F.col("id").cast("string").alias("doc_id"), "text").mapInPandas(encode, _FILE).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -141,31 +147,34 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ids of all documents before and ``ids`` holds packed little-endian 32-bit integers.
 
     The first ids of the blocks are summed up and sent to all tasks: some 30 bytes for each block of
-    four million ids, which is under 300 MB for 100 TB of text."""
+    two million ids, which is under 400 MB for 100 TB of text."""
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.itertuples():
+            for block in (SimpleNamespace(**row) for row in batch.to_pylist()):
                 ids = np.frombuffer(block.ranks, "<u4")[unpack(block.control, block.data, block.n_ids)]
                 ends = np.cumsum(np.frombuffer(block.doc_lengths, "<u8")).astype(np.int64)
                 starts = np.concatenate([[0], ends[:-1]])
-                doc_ids = np.frombuffer(block.doc_ids, "<i8")
+                doc_ids = pa.array(np.frombuffer(block.doc_ids, "<i8"), mask=np.arange(len(starts)) < block.null_ids)
                 for k in range(0, len(doc_ids), 2000):
-                    yield pd.DataFrame({"doc_id": doc_ids[k:k + 2000], "start": block.start + starts[k:k + 2000], "ids": [ids[a:b].tobytes() for a, b in zip(starts[k:k + 2000], ends[k:k + 2000])]})
+                    part = [ids[a:b].tobytes() for a, b in zip(starts[k:k + 2000], ends[k:k + 2000])]
+                    yield pa.RecordBatch.from_arrays([doc_ids[k:k + 2000], pa.array(block.start + starts[k:k + 2000]), pa.array(part, pa.binary())], ["doc_id", "start", "ids"])
 
     blocks = spark.read.schema(_FILE).parquet(path)
-    place = F.struct("first_doc", F.xxhash64("doc_ids", "doc_lengths", "control"))
+    place = F.struct(F.coalesce("first_doc", F.lit(0)), F.xxhash64("doc_ids", "doc_lengths", "control"))
     sizes = blocks.select(place.alias("place"), "first_doc", "n_ids", F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row"))
     order = Window.orderBy("first_doc", "file", "row").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("place", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("start"))
-    return blocks.withColumn("place", place).join(F.broadcast(starts), "place").drop("place").mapInPandas(decode, "doc_id long, start long, ids binary")
+    return blocks.withColumn("place", place).join(F.broadcast(starts), "place").drop("place").mapInArrow(decode, "doc_id long, start long, ids binary")
 
 
 def token_digests(documents: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of documents read back from token files."""
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": [len(x) // 4 for x in batch["ids"]], "ids_crc32": [zlib.crc32(x) for x in batch["ids"]]})
+            ids = batch["ids"].to_pylist()
+            counts, sums = pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([zlib.crc32(x) for x in ids], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], counts, sums], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return documents.mapInPandas(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return documents.select("doc_id", "start", "ids").mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")

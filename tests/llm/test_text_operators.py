@@ -51,9 +51,9 @@ def test_pieces_are_those_of_the_library(docs):
 def test_token_files_round_trip(spark, docs, tmp_path):
     library, start = Tokenizer.from_file(model("word_bpe_49k.json")), 0
     path = str(tmp_path / "files")
-    token_files.write_token_files(docs.where("doc_id is not null").repartition(3), path, model("word_bpe_49k.json"), 1)
-    found = sorted(token_files.token_digests(token_files.read_token_files(spark, path)).collect())
-    rows = sorted(docs.where("doc_id is not null").collect(), key=lambda r: r["doc_id"])
+    token_files.write_token_files(docs.repartition(3), path, model("word_bpe_49k.json"), 1)
+    found = sorted(token_files.token_digests(token_files.read_token_files(spark, path)).collect(), key=lambda r: r["start"])
+    rows = sorted(docs.collect(), key=lambda r: -1 if r["doc_id"] is None else r["doc_id"])
     assert len(found) == len(rows)
     for row, got in zip(rows, found):
         ids = [*library.encode(row["text"] or "", add_special_tokens=False).ids, 1]
