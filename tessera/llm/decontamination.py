@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import map_documents, match_documents
 from tessera.llm.shingles import windows
 
 WIDTH = 5
@@ -145,7 +146,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, chara
                 hits = [index.search(t, least) for t in batch["text"]]
                 yield pd.DataFrame({"doc_id": batch["doc_id"], "text_id": batch["text_id"], "items": [sorted(h) for h in hits], "similarity": [max(h.values(), default=0.0) for h in hits]})
 
-        part = rows.mapInPandas(search, "doc_id long, text_id long, items array<long>, similarity double")
+        part = map_documents(rows, search, "doc_id long, text_id long, items array<long>, similarity double")
         found, single = (part, True) if found is None else (found.union(part), False)
     if found is None:
         return rows.select("doc_id", "text_id", F.array().cast("array<long>").alias("items"), F.lit(0.0).alias("similarity"))
@@ -157,5 +158,4 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, chara
 
 def without_benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that repeat a benchmark item; all columns stay."""
-    leaks = benchmark_leaks(docs, items).where("size(items) > 0").select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text")).distinct()
-    return docs.join(leaks, docs["doc_id"].cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_text")), "left_anti")
+    return match_documents(docs, benchmark_leaks(docs, items).where("size(items) > 0"), "left_anti")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # elements without content, elements that are never shown, and elements that stand on lines of their own
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head title script style template noscript iframe object svg annotation annotation-xml mphantom datalist select textarea audio video canvas".split())
+HIDDEN = set("head title script style template noscript iframe object svg annotation annotation-xml mphantom datalist select audio video canvas".split())
 BLOCK = set("html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul caption tr thead tbody tfoot".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
 # an opening tag ends the open elements named here, up to the nearest element that keeps them apart
@@ -25,20 +25,28 @@ FOREIGN = ("svg", "math")  # in these a closing slash ends an element
 GROUPS = {"thead", "tbody", "tfoot"}
 # a part of a table ends all that is open inside the nearest element named here
 PARTS = {"tr": {"table", *GROUPS}, **dict.fromkeys(("td", "th"), {"table", *GROUPS, "tr"}), **dict.fromkeys(("caption", "colgroup", *GROUPS), {"table"})}
-_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+_GONE = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+_EMPTY = re.compile(r"\n{2,}")
 
 
 class Node:
     """An element: its tag, attributes, and children, which are nodes or strings."""
 
-    __slots__ = ("tag", "attrs", "children")
+    __slots__ = ("tag", "attrs", "children", "shown")
 
     def __init__(self, tag: str, attrs: dict[str, str | None]):
-        self.tag, self.attrs, self.children = tag, attrs, []
+        self.tag, self.attrs, self.children, self.shown = tag, attrs, [], True
 
     def hidden(self) -> bool:
-        return self.tag in HIDDEN or "hidden" in self.attrs or self.tag == "dialog" and "open" not in self.attrs or bool(_UNSEEN.search(self.attrs.get("style") or ""))
+        """Whether nothing of the element is on the page; see ``shown`` for its own text."""
+        return self.tag in HIDDEN or "hidden" in self.attrs or self.tag == "dialog" and "open" not in self.attrs or bool(_GONE.search(self.attrs.get("style") or ""))
+
+    def span(self, name: str, most: int) -> int:
+        """The columns or rows that a cell covers."""
+        value = (self.attrs.get(name) or "").strip()
+        return min(most, max(1, int(value))) if value.isascii() and value.isdigit() and len(value) < 9 else 1
 
 
 class TreeBuilder(HTMLParser):
@@ -114,6 +122,14 @@ class TreeBuilder(HTMLParser):
             if self.open[depth].tag in border:
                 break
 
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)  # browsers take <![...> for a comment
+
+    def close(self):
+        if self.rawdata.startswith("<!--"):
+            self.rawdata = ""  # a comment without an end hides the rest of the page
+        super().close()
+
     def handle_data(self, data):
         if self.open[-1].tag == "head" and not data.isspace():
             self.cut(len(self.open) - 1)
@@ -130,7 +146,7 @@ class Page:
 
     def __init__(self):
         self.lines: list[str] = []
-        self.line, self.gap, self.blank = "", False, False
+        self.line, self.gap, self.blank, self.mark = "", False, False, ""
 
     def text(self, data: str, pre: bool) -> None:
         if pre:
@@ -159,7 +175,10 @@ class Page:
             self.lines.append(self.line.rstrip())
         self.line, self.gap = "", False
 
-    def block(self, spaced: bool) -> None:
+    def block(self, spaced: bool, begins: bool = False) -> None:
+        """A block begins or ends here; the first one in a list item goes on behind the item's mark."""
+        if begins and self.mark and self.line == self.mark:
+            return
         self.newline()
         self.blank = self.blank or spaced
 
@@ -195,29 +214,75 @@ def _loose(table: Node) -> Iterator[Node | str]:
             yield node
 
 
-def _table(table: Node) -> list[str]:
-    """The rows of a table as lines whose cells begin in the same columns."""
-    grid = [[render(cell).split("\n") for cell in row] for row in _rows(table)]
-    columns = max(map(len, grid), default=0)
-    widths = [max((_width(x) for row in grid if len(row) > c for x in row[c]), default=0) for c in range(columns)]
-    out = []
+def _columns(rows: list[list[Node]]) -> list[list[int]]:
+    """The column of each cell, past those that wider or taller cells cover; columns where no cell begins don't count."""
+    taken: dict[int, int] = {}  # columns that a cell further up still covers, with the number of rows
+    places = []
+    for row in rows:
+        at, own, below = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for cell in row:
+            while at in taken:
+                at += 1
+            own.append(at)
+            wide, tall = cell.span("colspan", 1000), cell.span("rowspan", 65534)
+            if tall > 1:
+                below.update(dict.fromkeys(range(at, at + wide), tall - 1))
+            at += wide
+        places.append(own)
+        taken = below
+    number = {c: k for k, c in enumerate(sorted({c for own in places for c in own}))}
+    return [[number[c] for c in own] for own in places]
+
+
+def _table(table: Node, tables: dict[int, str]) -> str:
+    """The captions of a table, and its rows as lines whose cells begin in the same columns; no line is empty."""
+    out = [render(c, tables) for c in table.children if isinstance(c, Node) and c.tag == "caption" and not c.hidden()]
+    rows = list(_rows(table))
+    if all(len(row) < 2 for row in rows):  # old pages nest such tables deeply, so their lines stay together
+        return _EMPTY.sub("\n", "\n".join(filter(None, out + [render(cell, tables) for row in rows for cell in row])))
+    grid = [{c: render(cell, tables).split("\n") for c, cell in zip(own, row)} for own, row in zip(_columns(rows), rows)]
+    widths: Counter[int] = Counter()
+    for row, cells in zip(grid, rows):
+        for (c, lines), cell in zip(row.items(), cells):
+            if cell.span("colspan", 1000) == 1 or c == max(row):
+                widths[c] = max(widths[c], *map(_width, lines))
     for row in grid:
-        for k in range(max(map(len, row), default=0)):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            out.append(" | ".join(x + " " * (w - _width(x)) for x, w in zip(cells, widths)).rstrip(" |") if any(cells) else "")
-    return out
+        last = max(row, default=-1)
+        for k in range(max(map(len, row.values()), default=0)):
+            cells = [row[c][k] if c in row and k < len(row[c]) else "" for c in range(last + 1)]
+            out.append(" | ".join(x + " " * (widths[c] - _width(x)) for c, x in enumerate(cells)).rstrip(" |") if any(cells) else "")
+    return _EMPTY.sub("\n", "\n".join(filter(None, out)))
 
 
-def render(root: Node) -> str:
-    """The visible text below a node.  The walk keeps its own stack, so depth is no limit; only tables
-    inside tables call each other."""
+def lay_out(root: Node) -> dict[int, str]:
+    """Find out what is visible below a node, and render its tables, inner ones first."""
+    held, tables = [root], []
+    while held:
+        node = held.pop()
+        if node.tag == "table":
+            tables.append(node)
+        for child in node.children:
+            if isinstance(child, Node) and not child.hidden():
+                own = _VISIBILITY.search(child.attrs.get("style") or "")
+                child.shown = own[1].lower() == "visible" if own else node.shown
+                held.append(child)
+    texts: dict[int, str] = {}
+    for table in reversed(tables):
+        texts[id(table)] = _table(table, texts)
+    return texts
+
+
+def render(root: Node, tables: dict[int, str]) -> str:
+    """The visible text below a node, with its tables as given by :func:`lay_out`.  The walk keeps its own
+    stack, so depth is no limit."""
     page = Page()
-    stack: list = [("open", c, False, 0) for c in reversed(root.children)]
+    stack: list = [("open", c, root.shown, False, 0) for c in reversed(root.children)]
     numbers: dict[int, int] = {}
     while stack:
-        what, node, pre, depth = stack.pop()
+        what, node, shown, pre, depth = stack.pop()
         if isinstance(node, str):
-            page.text(node, pre)
+            if shown:
+                page.text(node, pre)
         elif what == "close":
             page.block(node.tag in SPACED and not (depth and node.tag in ("ul", "ol")))
         elif not node.hidden():
@@ -225,29 +290,26 @@ def render(root: Node) -> str:
             if tag == "br":
                 page.newline(True)
                 continue
-            if tag == "img" and node.attrs.get("alt"):
+            if tag == "img" and node.attrs.get("alt") and node.shown:
                 page.text(node.attrs["alt"], False)
             if tag in BLOCK:
-                page.block(tag in SPACED and not (depth and tag in ("ul", "ol")))
-                stack.append(("close", node, pre, depth))
+                page.block(tag in SPACED and not (depth and tag in ("ul", "ol")), begins=True)
+                stack.append(("close", node, True, pre, depth))
             if tag == "table":
-                for caption in [c for c in node.children if isinstance(c, Node) and c.tag == "caption" and not c.hidden()]:
-                    page.text(render(caption), True)
-                    page.newline()
-                for line in _table(node):
-                    page.put(line)
-                    page.newline()
+                page.put(tables[id(node)])
+                page.newline()
                 # text between cells is shown before the table by browsers, and must not be lost
-                stack += [("open", c, pre, depth) for c in reversed(list(_loose(node)))]
+                stack += [("open", c, node.shown, pre, depth) for c in reversed(list(_loose(node)))]
                 continue
             if tag in ("ul", "ol", "menu"):
                 depth += 1
                 for n, item in enumerate((c for c in node.children if isinstance(c, Node) and c.tag == "li" and not c.hidden()), 1):
                     numbers[id(item)] = n if tag == "ol" else 0
-            if tag == "li":
+            if tag == "li" and node.shown:
                 n = numbers.get(id(node), 0)
                 page.put("  " * max(0, depth - 1) + (f"{n}. " if n else "- "))
-            stack += [("open", c, pre or tag == "pre", depth) for c in reversed(node.children)]
+                page.mark = page.line
+            stack += [("open", c, node.shown, pre or tag in ("pre", "textarea"), depth) for c in reversed(node.children)]
     return page.done()
 
 
@@ -258,7 +320,7 @@ def visible_text(html: str | None) -> str | None:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    return render(builder.root)
+    return render(builder.root, lay_out(builder.root))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import map_documents
 from tessera.llm.shingles import mix
 
 FEATURES = 1 << 16
@@ -123,4 +124,4 @@ def identify_languages(docs: DataFrame, learn_from: Column, per_language: int =
             yield pd.concat([batch["doc_id"], pd.DataFrame(rows, columns=["lang_pred", "score", "ambiguous"], index=batch.index)], axis=1)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInPandas(predict, "doc_id long, lang_pred string, score double, ambiguous boolean")
+    return map_documents(rows, predict, "doc_id long, lang_pred string, score double, ambiguous boolean")

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import map_documents
 from tessera.llm.shingles import EMPTY, word_hashes
 
 END = np.uint64(1)  # stands for the end of a text; no word hashes to it in practice
@@ -204,7 +205,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: int = 511, head:
                 tail = [found[a:a + n][count[a:a + n] < 0].view(np.int64) for a, n in zip(starts, lengths)]
                 yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": lengths, "n_known": np.add.reduceat(count > 0, starts, dtype=np.int64), "base": np.add.reduceat(own, starts) - lengths * scale, "neural": np.add.reduceat(chance, starts), "tail": tail})
 
-    scored = rows.mapInPandas(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, neural double, tail array<long>")
+    scored = map_documents(rows, score, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, neural double, tail array<long>")
     scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     more = scored.select("row", F.explode("tail").alias("token")).join(counts, "token").groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
     more = scored.drop("tail").join(more, "row", "left").na.fill(0, ["more", "gain"])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.rows import map_documents
 from tessera.llm.shingles import runs, word_shingles
 from tessera.llm.similar import UNIT, candidate_groups, in_blocks, spanning, verified_links
 
@@ -96,7 +97,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     its component is that of an equal set, if any, and it is never kept.  Other columns are ignored.
     No rows: an empty result."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("text_id", F.xxhash64("text"))
-    sketched = rows.mapInPandas(_sketch, "doc_id long, text_id long, n_shingles long, set_id binary, sketch binary, bands array<long>").checkpoint()
+    sketched = map_documents(rows, _sketch, "doc_id long, text_id long, n_shingles long, set_id binary, sketch binary, bands array<long>").checkpoint()
     nodes = sketched.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("id"))
     first = nodes.join(sketched.withColumnRenamed("doc_id", "id"), ["set_id", "id"]).dropDuplicates(["id", "set_id"]).checkpoint()
     groups = candidate_groups(first.select("id", F.explode("bands").alias("key")))
@@ -115,10 +116,12 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     The row with the smallest doc_id stays, and one without a doc_id only where no other row of its
     group has one.  Rows count one by one, so different texts under one doc_id are judged apart; rows
     that repeat both doc_id and text are one document and leave one row.  Texts without words are
-    copies of nothing."""
-    number = F.col("doc_id").cast("long")
-    keyed = docs.withColumn("_key", F.xxhash64(number, F.col("text").cast("string")))
-    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), percent).select(F.col("doc_id").alias("_key"), "component_id")
-    places = keyed.select("_key", F.struct(number.isNull().alias("unnamed"), number.alias("number"), "_key").alias("place")).distinct()
-    kept = groups.distinct().join(places, "_key").groupBy("component_id").agg(F.min("place").alias("place")).select("place._key")
-    return keyed.join(kept, "_key").dropDuplicates(["_key"]).select(*docs.columns)
+    copies of nothing, and without a doc_id each of their rows stays."""
+    number, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), number.alias("number"), text.alias("text"), F.xxhash64(number, text).alias("key"))
+    bare = F.col("number").isNull() & ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    keyed = rows.where(~bare)
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), percent).select(F.col("doc_id").alias("key"), "component_id")
+    places = keyed.select("key", F.struct(F.col("number").isNull().alias("unnamed"), "number", "key").alias("place")).distinct()
+    kept = groups.distinct().join(places, "key").groupBy("component_id").agg(F.min("place").alias("place")).select("place.key")
+    return keyed.join(kept, "key").dropDuplicates(["key"]).select("row.*").union(rows.where(bare).select("row.*"))

@@ -13,6 +13,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.rows import map_documents
+
 SPACE = "▁"
 _MARKS = ".,;:!?"
 _UNKNOWN = -1
@@ -212,7 +214,7 @@ def encoded(docs: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [first + own.packed(t) + last for t in batch["text"]]})
 
-    return _rows(docs).mapInPandas(encode, "doc_id long, ids binary")
+    return map_documents(_rows(docs), encode, "doc_id long, ids binary")
 
 
 def decoded(ids: DataFrame, model: str) -> DataFrame:
@@ -223,7 +225,7 @@ def decoded(ids: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             yield batch.assign(text=[own.text(x) for x in batch["ids"]])
 
-    return ids.mapInPandas(decode, "doc_id long, ids binary, text string")
+    return map_documents(ids, decode, "doc_id long, ids binary, text string")
 
 
 def round_trip(docs: DataFrame, model: str) -> DataFrame:
@@ -240,4 +242,4 @@ def round_trip(docs: DataFrame, model: str) -> DataFrame:
             texts = [own.text(x).encode("utf-8", "replace") for x in ids]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "ids_sha256": [*map(sha, ids)], "decoded_sha256": [*map(sha, texts)]})
 
-    return _rows(docs).mapInPandas(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_documents(_rows(docs), digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -20,25 +20,40 @@ CONTEXT = {"iban": r"(?i)\b(?:iban|account|konto|cuenta|compte|bank)", "secret":
 KINDS = ["email", "ip", "card", "phone", "iban", "secret"]
 BASE = KINDS[:4]
 REACH = 40
+_PART = 256
 _SPAN = "array<struct<kind:string,start:int,end:int,term:string,before:string>>"
 
 
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is worked out once, however often the body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _sums_before(sizes: Column) -> Column:
+    """For each of some numbers the sum of those before it.
+
+    A running sum copies its list at each step, so it is taken over parts of ``_PART`` numbers, and once over the parts."""
+    running = lambda numbers: F.aggregate(numbers, F.array(F.lit(0)), lambda a, x: F.concat(a, F.array(F.element_at(a, -1) + x)))
+    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / _PART).cast("int")), lambda k: running(F.slice(sizes, k * _PART + 1, F.lit(_PART))))
+    return _let(parts, lambda own: F.flatten(F.zip_with(own, F.slice(running(F.transform(own, lambda p: F.element_at(p, -1))), F.lit(1), F.size(own)),
+                                                        lambda p, before: F.transform(F.slice(p, F.lit(1), F.size(p) - 1), lambda x: x + before))))
+
+
 def matches(text: Column, kind: str, pattern: str) -> Column:
     """All leftmost non-overlapping matches as (kind, start, end, term, before), in code points, end exclusive.
 
     Splitting at the pattern gives the text between the matches, whose lengths add up to the positions."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    pairs = F.zip_with(between, found, lambda gap, term: F.struct(gap.alias("gap"), term.alias("term")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    pairs = F.zip_with(F.split(text, pattern, -1), found, lambda gap, term: F.struct(gap.alias("gap"), term.alias("term")))
+    size = lambda pair: F.length(pair["gap"]) + F.coalesce(F.length(pair["term"]), F.lit(0))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.coalesce(F.length(pair["term"]), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), begin.cast("int").alias("start"), end.cast("int").alias("end"), pair["term"].alias("term"), F.right(pair["gap"], F.lit(REACH)).alias("before"))
-        return F.struct(end.cast("int").alias("at"), F.when(pair["term"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
+    def span(pair: Column, before: Column) -> Column:
+        begin = before + F.length(pair["gap"])
+        return F.struct(F.lit(kind).alias("kind"), begin.cast("int").alias("start"), (begin + F.length(pair["term"])).cast("int").alias("end"),
+                        pair["term"].alias("term"), F.right(pair["gap"], F.lit(REACH)).alias("before"))
 
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, step)["spans"]).otherwise(F.array().cast(_SPAN))
+    spans = _let(pairs, lambda own: F.zip_with(own, _let(F.transform(own, size), _sums_before), span))
+    return F.when(F.size(found) > 0, F.filter(spans, lambda s: s["term"].isNotNull())).otherwise(F.array().cast(_SPAN))
 
 
 def _digits(term: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.piece_codec import encoder
+from tessera.llm.rows import map_documents, match_documents
 from tessera.llm.shingles import windows
 
 SYMBOLS = "#*$%&|<>"
@@ -91,13 +92,12 @@ def quality_rules(docs: DataFrame, model: str, spread: float = 1.5) -> DataFrame
             rows = []
             for doc_id, text_id, lang, text in zip(batch["doc_id"], batch["text_id"], batch["lang"], batch["text"]):
                 rows.append((doc_id, text_id, lang or script(text), *counts(text), *fertility(text, np.frombuffer(own.packed(text), "<u4"), is_byte)))
-            frame = pd.DataFrame(rows, columns=[c.split()[0] for c in _TYPE.split(", ")])
-            yield frame.assign(doc_id=frame["doc_id"].astype("Int64"))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in _TYPE.split(", ")])
 
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_id"), lang.alias("lang"), text.alias("text"))
-    measured = rows.mapInPandas(measure, _TYPE).checkpoint()
+    measured = map_documents(rows, measure, _TYPE).checkpoint()
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in MEASURES]
     long = measured.where("n_words >= 10")
     overall = long.agg(*(F.percentile_approx(m, [0.05, 0.95], 1000).alias(f"{m}_all") for m in MEASURES))
@@ -119,6 +119,4 @@ def quality_rules(docs: DataFrame, model: str, spread: float = 1.5) -> DataFrame
 
 def without_low_quality(docs: DataFrame, model: str) -> DataFrame:
     """``docs`` without the documents that the quality rules reject; all columns stay."""
-    kept = quality_rules(docs, model).where("kept").select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text")).distinct()
-    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_text"))
-    return docs.join(kept, same, "left_semi")
+    return match_documents(docs, quality_rules(docs, model).where("kept"), "left_semi")

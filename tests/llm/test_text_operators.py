@@ -12,12 +12,15 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import html_text, language_id, language_model, piece_codec, pii, quality, token_files
+from tessera.llm import decontamination, html_text, language_id, language_model, line_dedup, near_dedup, piece_codec, pii, quality, token_files
 
 SCHEMA = "text string, doc_id long, lang string, ids string"  # 'ids' clashes with names that operators use
 ODD = [None, "", "   \n\t ", "a", "x" * 50_000, "the cat " * 6000, "The end.\nThe end.", "é́漢字 \U0001F600 ﬁ", "a  b   c", "\n\n"]
 
 
+TEXT = "An ordinary sentence about the weather of the coast, the boats in its harbour, the price of fish, and how each of them changes when the wind turns and the sky over the hills goes dark before the evening"
+
+
 def model(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -112,6 +115,12 @@ def test_personal_data_spans(spark):
     assert len(found) == 6 and all(r["spans"] == "" for r in found if r["doc_id"] > 1)
 
 
+def test_many_spans_take_time_in_proportion(spark):
+    text = "".join(f"<a{k}@b.example>, " for k in range(16_000))  # made up for this test
+    found = pii.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["found"]
+    assert [(s["start"], s["end"]) for s in found] == [m.span() for m in re.finditer(r"a[0-9]+@b\.example", text)]
+
+
 def test_visible_text():
     page = "<title>T</title>Hello <b>big</b> world<p>One<p>Two<br>three<ul><li>a<li>b<ol><li>x<li>y</ol></ul><table><tr><th>Name<th>Qty<tr><td>Pear<td>10</table><p style='display:none'>no</p><script>'<p>'</script></div>end"
     assert html_text.visible_text(page) == "Hello big world\n\nOne\n\nTwo\nthree\n\n- a\n- b\n  1. x\n  2. y\n\nName | Qty\nPear | 10\n\nend"
@@ -135,6 +144,21 @@ def test_text_in_odd_markup_is_not_lost(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("a<![foo[x]]>b<![ if !x]>c", "abc"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>f<td>g</table>", "a | b | c\n  | d | e\nf |   | g"),
+    ("<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b></div>", "yes"),
+    ("<textarea>box</textarea>", "box"), ("shown<!-- not closed <p>gone", "shown"), ("<ul><li><p>a</li><li><div>b</div></ul>", "- a\n\n- b"),
+])
+def test_what_is_visible_and_where(page, text):
+    assert html_text.visible_text(page) == text
+
+
+def test_deeply_nested_tables_are_rendered():
+    assert html_text.visible_text("<table><tr><td>x" * 5000).split() == ["x"] * 5000
+    assert html_text.visible_text("<table><tr><td>x<td>" * 300).count("x") == 300
+
+
 def test_page_rows_stay(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a"), (1, "u", "<p>a"), (None, None, None)], "page_id long, url string, html string")
     assert sorted((r["page_id"] or 0, r["text"] or "") for r in html_text.page_texts(pages).collect()) == [(0, ""), (1, "a"), (1, "a")]
@@ -172,6 +196,25 @@ def test_texts_without_letters_have_no_language(spark, docs):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_large_ids_stay_exact_beside_a_null(spark, docs):
+    big = [2**60 + 1, 2**53 + 1, None]
+    rows = spark.createDataFrame([(i, f"{TEXT} number {k}", "en", "clash", "clash", "clash") for k, i in enumerate(big)],
+                                 "doc_id long, text string, lang string, _doc string, _key string, row string").coalesce(1)
+    items = spark.createDataFrame([(1, "no such passage in any of these texts at all")], "item_id long, text string")
+    vocabulary = model("piece_bpe_32k.model")
+    results = [
+        line_dedup.repeated_lines(rows), decontamination.benchmark_leaks(rows, items), piece_codec.round_trip(rows, vocabulary),
+        language_model.score_texts(rows, F.lit(False)), near_dedup.near_duplicates(rows), quality.quality_rules(rows, vocabulary),
+        pii.personal_data(rows), language_id.identify_languages(rows, F.lit(True)),
+    ]
+    for found in results:
+        assert sorted((r["doc_id"] for r in found.collect()), key=str) == sorted(big, key=str)
+    texts = [line_dedup.without_repeated_lines(rows), near_dedup.without_near_duplicates(rows)]  # the three are near copies
+    assert [[r["doc_id"] for r in left.collect()] for left in texts] == [[None], [2**53 + 1]]
+    for left in (decontamination.without_benchmark_leaks(rows, items), quality.without_low_quality(rows, vocabulary)):
+        assert left.columns == rows.columns and sorted((r["doc_id"] for r in left.collect()), key=str) == sorted(big, key=str)
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     assert piece_codec.round_trip(none, model("piece_bpe_32k.model")).count() == 0
