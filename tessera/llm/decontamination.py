@@ -28,13 +28,13 @@ def spoken(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def signs(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each shingle its weight, with the sign of each of its 64 hash bits."""
-    return np.where(shingles[:, None] >> _BITS & np.uint64(1), weights[:, None], -weights[:, None])
+def signs(shingles: np.ndarray) -> np.ndarray:
+    """The 64 hash bits of each shingle as 1 and -1."""
+    return np.where(shingles[:, None] >> _BITS & np.uint64(1), 1, -1)
 
 
 def fingerprints(sums: np.ndarray) -> np.ndarray:
-    """SimHash: one bit for each positive sum of signed weights."""
+    """SimHash: one bit for each positive sum of signs."""
     return ((sums > 0) * (np.uint64(1) << _BITS)).sum(axis=1, dtype=np.uint64)
 
 
@@ -46,13 +46,12 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         hashes = [(i, spoken(t)) for i, t in items]
-        self.items = [(i, len(h), windows(h, WIDTH)) for i, h in hashes if len(h)]
-        known, self.frequency = np.unique(np.concatenate([np.empty(0, np.uint64), *(np.unique(s) for _, _, s in self.items)]), return_counts=True)
-        self.known = known
-        self.prints = fingerprints(np.array([signs(s, self.weights(s)).sum(axis=0) for _, _, s in self.items]).reshape(-1, 64))
+        self.items = [(i, windows(h, WIDTH)) for i, h in hashes if len(h)]
+        self.known = np.unique(np.concatenate([np.empty(0, np.uint64), *(s for _, s in self.items)]))
+        self.prints = fingerprints(np.array([signs(s).sum(axis=0) for _, s in self.items]).reshape(-1, 64))
         self.blocks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
         self.lengths: dict[int, set[int]] = defaultdict(set)
-        for k, (_, _, shingles) in enumerate(self.items):
+        for k, (_, shingles) in enumerate(self.items):
             for key in self.keys(len(shingles), int(self.prints[k])):
                 self.blocks[key].append(k)
             for s in shingles.tolist():
@@ -63,17 +62,11 @@ class ItemIndex:
         """The blocks of a fingerprint; only windows and items of one size meet."""
         return [(size, a, value >> a & (1 << b - a) - 1) for a, b in zip(_CUTS, _CUTS[1:])]
 
-    def weights(self, shingles: np.ndarray) -> np.ndarray:
-        """Rare shingles count more: 1 + log(items / items that hold it), and most for those in no item."""
-        if not len(self.known):
-            return np.ones(len(shingles))
-        place = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return 1 + np.log(len(self.items) / np.where(self.known[place] == shingles, self.frequency[place], 1))
-
-    def similarity(self, a: np.ndarray, b: np.ndarray) -> float:
-        """Cosine of two texts' weighted shingle counts."""
+    @staticmethod
+    def similarity(a: np.ndarray, b: np.ndarray) -> float:
+        """Cosine of two texts' shingle counts, each weighted by one plus its logarithm."""
         (x, n), (y, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
-        left, right = n * self.weights(x), m * self.weights(y)
+        left, right = 1 + np.log(n), 1 + np.log(m)
         _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
         return float(left[i] @ right[j] / np.sqrt((left @ left) * (right @ right)))
 
@@ -91,17 +84,16 @@ class ItemIndex:
         for at in shared.tolist():
             for size in self.lengths[int(shingles[at])]:
                 starts[size].update(range(max(0, at - size + 1), max(0, min(at, len(shingles) - size)) + 1))
-        weights = self.weights(shingles)
         for size, places in starts.items():
             order = np.array(sorted(places))
             for begin in np.split(order, np.flatnonzero(np.diff(order) > size) + 1):
                 first, last = int(begin[0]), min(len(shingles), int(begin[-1]) + size)
-                total = np.vstack([np.zeros(64), np.cumsum(signs(shingles[first:last], weights[first:last]), axis=0)])
+                total = np.vstack([np.zeros(64), np.cumsum(signs(shingles[first:last]), axis=0)])
                 ends = np.minimum(begin + size, last)
                 for at, value in zip(begin.tolist(), fingerprints(total[ends - first] - total[begin - first]).tolist()):
                     near = {k for key in self.keys(size, value) for k in self.blocks.get(key, ()) if (value ^ int(self.prints[k])).bit_count() <= RADIUS}
                     for k in near:
-                        item, _, own = self.items[k]
+                        item, own = self.items[k]
                         if (score := self.similarity(shingles[at:at + size], own)) >= least:
                             found[item] = max(score, found.get(item, 0.0))
         return found
@@ -126,7 +118,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, chara
     ``items`` lists, in order, the item_ids of ``items`` (item_id, text) that a window of the document
     repeats: a window has as many words as the item, and the cosine of their weighted five-word
     shingles is ``least`` or more.  ``similarity`` is the best of them, or 0.  Case and punctuation do
-    not matter.  Items of fewer than five words are compared as one shingle.
+    not matter.  An item of fewer than five words is too short to tell a copy from chance: it is found
+    only in a document that holds nothing else.  Neither depends on the other items.
 
     The items are a query set: they go to the tasks in blocks of ``characters``, and each block is held
     against all documents.  Windows that share no shingle with any item have similarity 0, so only the

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,13 +16,14 @@ from tessera.llm.shingles import mix
 FEATURES = 1 << 16
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+_OTHER, _LETTER = regex.compile(r"[^\p{L}\p{M}]+"), regex.compile(r"\p{L}")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def letters(text: str | None) -> str:
-    """The text in lower case with everything but letters and their marks turned into single spaces."""
-    return " ".join("".join(c if c.isalpha() or c >= "̀" and not c.isspace() and not c.isnumeric() and c.isidentifier() else " " for c in text.lower()).split()) if text else ""
+    """The text in lower case with everything but letters and their marks turned into single spaces; empty without letters."""
+    clean = _OTHER.sub(" ", text.lower()).strip() if text else ""
+    return clean if _LETTER.search(clean) else ""
 
 
 def features(text: str) -> np.ndarray:
@@ -60,10 +61,9 @@ class Coder:
         self.weights = np.zeros((FEATURES, bits), np.float32)
         self.bias = np.zeros(bits, np.float32)
 
-    def fit(self, texts: list[str], labels: np.ndarray, passes: int = 12, rate: float = 0.5) -> None:
-        """Gradient steps with AdaGrad over short batches; each text counts as a unit vector of n-gram counts."""
-        rows = [np.unique(features(t), return_counts=True) for t in texts]
-        rows = [(f, (np.sqrt(n) / np.sqrt(n.sum())).astype(np.float32)) for f, n in rows]
+    def fit(self, tallies: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, passes: int = 12, rate: float = 0.5) -> None:
+        """Gradient steps with AdaGrad over texts given by their n-grams and counts; each counts as a unit vector."""
+        rows = [(f, (np.sqrt(n) / np.sqrt(n.sum())).astype(np.float32)) for f, n in tallies]
         draw, seen = np.random.default_rng(5), np.full_like(self.weights, 1e-3)
         for _ in range(passes):
             for k in draw.permutation(len(rows)):
@@ -89,27 +89,34 @@ class Coder:
         return self.languages[best], float(share[best]), bool(len(rest) and share[best] < 2 * rest.max())
 
 
-def identify_languages(docs: DataFrame, learn_from: Column, per_language: int = 600, characters: int = 4000, bits: int = 15) -> DataFrame:
+def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The hashed n-grams of whole texts and their counts, as packed 32-bit numbers."""
+    for batch in batches:
+        found = [np.unique(features(x), return_counts=True) if (x := letters(t)) else (np.empty(0), np.empty(0)) for t in batch["text"]]
+        yield batch[["lang", "turn"]].assign(grams=[f.astype("<u4").tobytes() for f, _ in found], counts=[n.astype("<u4").tobytes() for _, n in found])
+
+
+def identify_languages(docs: DataFrame, learn_from: Column, per_language: int = 600, bits: int = 15) -> DataFrame:
     """Return (doc_id, lang_pred, score, ambiguous) for every row of ``docs`` (doc_id, text, lang).
 
     The model learns from rows where ``learn_from`` (a boolean column expression) holds and both text
-    and lang are given: ``per_language`` texts of each language, drawn by a hash of doc_id and text, of which the
-    first ``characters`` are used.  That bounds what the driver holds; predictions read whole texts and
-    never look at lang.
+    and lang are given: ``per_language`` texts of each language, drawn by a hash of doc_id and text.  The tasks
+    count the n-grams of these whole texts, and the driver gets the counts: some 20 KB for a usual text and
+    half a megabyte for the longest.  Predictions never look at lang.
 
     ``lang_pred`` is a value of lang that was learned, or ``und`` where the text is null or has no
     letter; ``score`` is the confidence from 0 to 1 and ``ambiguous`` marks texts whose second language is
     at least half as likely.  Repeated rows and null doc_ids get their own predictions.  Other columns are
     ignored.  Without any row to learn from, every prediction is ``und``.  No rows: an empty result."""
-    known = docs.where(F.coalesce(learn_from, F.lit(False))).select(F.col("lang").cast("string").alias("lang"), F.left(F.col("text").cast("string"), F.lit(characters)).alias("text"), F.xxhash64("doc_id", "text").alias("draw")).where("lang is not null and text is not null")
+    known = docs.where(F.coalesce(learn_from, F.lit(False))).select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"), F.xxhash64("doc_id", "text").alias("draw")).where("lang is not null and text is not null")
     # a first draw leaves about twice the texts that are wanted, so the ranking of a frequent language stays small;
-    # the shares are one number for each language, of which the driver holds whole texts below
+    # the shares are one number for each language, of which the driver holds counts below
     share = known.groupBy("lang").agg((2 * per_language / F.count("*")).alias("share"))
     known = known.join(F.broadcast(share), "lang").where(F.col("draw") / 2.0**64 + 0.5 < F.col("share"))
     turn = Window.partitionBy("lang").orderBy("draw", "text")
     known = known.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= per_language)
-    sample = [(r["lang"], letters(r["text"])) for r in known.orderBy("lang", "turn").collect()]
-    sample = [(lang, t) for lang, t in sample if t]
+    found = known.select("lang", "turn", "text").mapInPandas(_tally, "lang string, turn int, grams binary, counts binary").where("grams != X''").collect()
+    sample = [(r["lang"], (np.frombuffer(r["grams"], "<u4"), np.frombuffer(r["counts"], "<u4"))) for r in sorted(found, key=lambda r: (r["lang"], r["turn"]))]
     names = sorted({lang for lang, _ in sample})
     coder = Coder(names, bits)
     if len(names) > 1:

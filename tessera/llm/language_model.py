@@ -156,7 +156,14 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: int = 511, head:
     training = rows.where("not held_out").select("text")
     counts = training.mapInArrow(_count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count")).checkpoint()
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("count"), F.count("*")).first())
-    top = counts.orderBy(F.desc("count"), "token").limit(head).toPandas()
+    level = F.floor(16 * F.log2("count")).cast("int")
+    least, held = None, 0
+    for found, size in sorted(map(tuple, counts.groupBy(level).count().collect()), reverse=True):  # a thousand levels at most
+        held += size
+        if least is None or held <= head:
+            least = found
+    # about ``head`` rows are left now, so the tasks send no more than that together
+    top = counts.where(level >= F.lit(least)).orderBy(F.desc("count"), "token").limit(head).toPandas()
     if not len(top):
         top = pd.DataFrame({"token": [1], "count": [0]})
     tokens, tally = top["token"].to_numpy().view(np.uint64), top["count"].to_numpy()

@@ -190,6 +190,10 @@ def test_languages_of_held_out_documents(spark, medium_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.97
 
 
+def test_marks_stay_with_their_letters():
+    assert language_id.letters("हिन्दी, 12 É!") == "हिन्दी é" and language_id.letters(" 7 \u0301!") == ""
+
+
 def test_texts_without_letters_have_no_language(spark, docs):
     found = by_id(language_id.identify_languages(docs, F.lit(True)))
     assert [found[k]["lang_pred"] for k in (0, 1, 2, 9)] == ["und"] * 4
