@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import cache
 from types import SimpleNamespace
@@ -170,11 +169,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def token_digests(documents: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of documents read back from token files."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"].to_pylist()
-            counts, sums = pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([zlib.crc32(x) for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], counts, sums], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return documents.select("doc_id", "start", "ids").mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return documents.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
