@@ -130,7 +130,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     candidates = _candidates(rows.select("text").mapInArrow(_banded, "key long, id long")).checkpoint()
     wanted = bounded_broadcast(candidates.select("id").distinct(), _BROADCAST)
-    texts = rows.select("text").mapInArrow(_texts, "id long, text string").join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    texts = rows.select("text").mapInArrow(_texts, "id long, text string").join(wanted, "id", "left_semi").dropDuplicates(["id"])
     units = [in_blocks(candidates.where(F.col("scheme") == bit).drop("scheme")) for bit in range(len(SCHEMES))]
     links = [verified_links(units[bit], texts, partial(char_shingles, width=scheme.width), percent) for bit, scheme in enumerate(SCHEMES)]
     components = connected_components(links[0].union(links[1]))

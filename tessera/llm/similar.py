@@ -14,8 +14,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.shingles import runs
-
 BLOCK = 1024
 UNIT = ["group", "low", "high"]
 
@@ -65,6 +63,21 @@ def spanning(linked: np.ndarray) -> np.ndarray:
         labels = low
 
 
+def units_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], list[str]]]:
+    """The ids and texts of each unit of work, from batches sorted by unit; most units have two rows, so no frame is made for them."""
+    unit, ids, texts = None, [], []
+    for batch in batches:
+        for *key, own, text in zip(*(batch[c].tolist() for c in UNIT), batch["id"].tolist(), batch["text"]):
+            if key != unit:
+                if ids:
+                    yield ids, texts
+                unit, ids, texts = key, [], []
+            ids.append(own)
+            texts.append(text)
+    if ids:
+        yield ids, texts
+
+
 def verified_links(units: DataFrame, texts: DataFrame, to_set: Callable[[str], np.ndarray], percent: int) -> DataFrame:
     """Edges (a, b) that connect all members of ``units`` whose sets overlap by ``percent`` of their
     union or more; ``texts`` is (id, text) with unique ids, ``to_set`` gives a text's sorted set."""
@@ -72,10 +85,10 @@ def verified_links(units: DataFrame, texts: DataFrame, to_set: Callable[[str], n
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a: list[int] = []
         b: list[int] = []
-        for unit in runs(batches, UNIT):
-            if len(unit) < 2:
+        for own, unit_texts in units_of(batches):
+            if len(own) < 2:
                 continue
-            ids, sets = unit["id"].to_numpy(), [to_set(t) for t in unit["text"]]
+            ids, sets = np.array(own), [to_set(t) for t in unit_texts]
             size = np.array([len(s) for s in sets])
             if len(sets) == 2:
                 common = len(np.intersect1d(sets[0], sets[1], assume_unique=True))
