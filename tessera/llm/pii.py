@@ -14,10 +14,27 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
-SECRET = r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})(?![A-Za-z0-9])"
-# words before a span that make its kind more likely; a secret is only believed with one, or with a known prefix
-CONTEXT = {"iban": r"(?i)\b(?:iban|account|konto|cuenta|compte|bank)", "secret": r"(?i)\b(?:token|secret|key|password|passwd|auth|credential)"}
-KINDS = ["email", "ip", "card", "phone", "iban", "secret"]
+SECRET = (r"(?<![A-Za-z0-9])(?:A[KS]IA[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,200}|sk_live_[0-9A-Za-z]{16,64}|AIza[0-9A-Za-z_-]{35}"
+          r"|-----BEGIN(?: [A-Z]{2,9}){0,2} PRIVATE KEY-----|[0-9a-f]{32,64})(?![A-Za-z0-9])")
+# without a country code: 3-3-4 digits, a leading 0, or an 11-digit mobile number; not the rest of a longer number
+LOCAL_PHONE = r"(?=[(0-9])(?<![0-9][()\x20./-]{0,3})(?:\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}|\(?0[0-9]{1,4}\)?(?:[\x20./-]?[0-9]{2,4}){2,4}|1[3-9][0-9]{9})(?![0-9])"
+# social security numbers, national ids of eight digits and a letter, and resident ids of 18 digits
+IDENTITY = r"(?<![0-9A-Za-z-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{8}-?[A-Z]|[0-9]{17}[0-9X])(?![0-9A-Za-z-])"
+PASSWORD = r"(?<=[:=]\x20{0,1}[\x22']{0,1})[^\s\x22',;<>:=]{6,128}"  # any value; the name before it decides
+# words before a span that make its kind more likely
+CONTEXT = {
+    "email": r"(?i)\b(?:e-?mail|mail|contact|correo|courriel)",
+    "ip": r"(?i)\b(?:ip|host|server|address|login|client)",
+    "card": r"(?i)\b(?:card|visa|mastercard|amex|credit|karte|tarjeta|carte)",
+    "phone": r"(?i)\b(?:tel|phone|mobile|cell|call|fax|handy|m[oó]vil|portable)|电话|手机",
+    "iban": r"(?i)\b(?:iban|account|konto|cuenta|compte|bank)",
+    "secret": r"(?i)(?:\b|_)(?:token|secret|key|password|passwd|auth|credential)",
+    "identity": r"(?i)\b(?:ssn|social security|identity|id (?:card|number|no)|dni|nif|passport)|身份证",
+    "password": r"(?i)(?:passwor[dt]|passwd|pwd|passphrase|contraseña|mot de passe|密码)[\x22']?\s?[:=]\x20?[\x22']?$",
+}
+CONTEXT["local_phone"] = CONTEXT["phone"]
+PATTERNS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE, "iban": IBAN, "secret": SECRET, "local_phone": LOCAL_PHONE, "identity": IDENTITY, "password": PASSWORD}
+KINDS = list(PATTERNS)
 BASE = KINDS[:4]
 REACH = 40
 _PART = 256
@@ -47,12 +64,14 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
     pairs = F.zip_with(F.split(text, pattern, -1), found, lambda gap, term: F.struct(gap.alias("gap"), term.alias("term")))
     size = lambda pair: F.length(pair["gap"]) + F.coalesce(F.length(pair["term"]), F.lit(0))
 
-    def span(pair: Column, before: Column) -> Column:
-        begin = before + F.length(pair["gap"])
+    def span(own: Column, starts: Column, pair: Column, at: Column) -> Column:
+        begin, last = F.get(starts, at) + F.length(pair["gap"]), F.get(own, at - 1)
+        # a word before the last match may speak for this one too
+        near = F.concat(F.coalesce(F.right(F.concat(last["gap"], last["term"]), F.lit(REACH)), F.lit("")), F.right(pair["gap"], F.lit(REACH)))
         return F.struct(F.lit(kind).alias("kind"), begin.cast("int").alias("start"), (begin + F.length(pair["term"])).cast("int").alias("end"),
-                        pair["term"].alias("term"), F.right(pair["gap"], F.lit(REACH)).alias("before"))
+                        pair["term"].alias("term"), F.right(near, F.lit(REACH)).alias("before"))
 
-    spans = _let(pairs, lambda own: F.zip_with(own, _let(F.transform(own, size), _sums_before), span))
+    spans = _let(pairs, lambda own: _let(_let(F.transform(own, size), _sums_before), lambda starts: F.transform(own, lambda pair, at: span(own, starts, pair, at))))
     return F.when(F.size(found) > 0, F.filter(spans, lambda s: s["term"].isNotNull())).otherwise(F.array().cast(_SPAN))
 
 
@@ -75,19 +94,42 @@ def mod97(term: Column) -> Column:
     return F.aggregate(signs, F.lit(0), lambda a, c: (a * F.when(c.rlike("[0-9]"), 10).otherwise(100) + value(c)) % 97) == 1
 
 
+def identity_number(term: Column) -> Column:
+    """How sure the form and the check sign of a personal number are, 0 to 1.
+
+    A social security number has no check sign, only ranges that are never given out; a letter that stands for
+    the rest over 23 is right by chance too often to do without a near word; a resident id also holds a date."""
+    plain = F.regexp_replace(term, "-", "")
+    letter = F.substr(F.lit("TRWAGMYFPDXBNJZSQVHLCKE"), (F.left(plain, F.lit(8)).try_cast("int") % 23 + 1).cast("int"), F.lit(1))
+    signs = F.filter(F.split(plain, ""), lambda c: c != "")
+    rest = F.aggregate(signs, F.lit(0), lambda a, c: (a * 2 + F.when(c == "X", 10).otherwise(c.try_cast("int"))) % 11)
+    return (F.when(term.rlike("^[0-9]{3}-"), F.when(term.rlike("^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)"), 0.3).otherwise(0.0))
+            .when(F.length(plain) == 9, F.when(F.right(plain, F.lit(1)) == letter, 0.3).otherwise(0.0))
+            .otherwise(F.when(plain.rlike("^[1-9][0-9]{5}(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])") & (rest == 1), 0.6).otherwise(0.0)))
+
+
 def score(span: Column) -> Column:
-    """How sure a span is, 0 to 1: the pattern gives a start, a checksum decides, near words add to it."""
+    """How sure a span is, 0 to 1: the pattern gives a start, a checksum decides, a near word adds 0.4.
+
+    What starts below 0.5 is believed only with such a word: hexadecimal secrets, phone numbers without a
+    country code, most identity numbers, and passwords, which nothing but their name tells from other values."""
     kind, term, before = span["kind"], span["term"], span["before"]
     digits = _digits(term)
     size = F.length(digits)
     small = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
-    near = lambda k: F.when(before.rlike(CONTEXT[k]), 0.4).otherwise(0.0)
-    return (F.when(kind == "email", F.lit(1.0))
-            .when(kind == "ip", F.when(term.rlike(small), 1.0).otherwise(0.0))
-            .when(kind == "card", F.when(size.between(12, 19), F.when(luhn(digits), 1.0).otherwise(0.0)).otherwise(0.0))
-            .when(kind == "phone", F.when(size.between(9, 15), 1.0).otherwise(0.0))
-            .when(kind == "iban", F.when(mod97(term), 0.6 + near("iban")).otherwise(0.0))
-            .otherwise(F.when(term.startswith("AKIA"), 0.6).otherwise(0.3) + near("secret")))
+    near = F.lit(False)
+    for name, words in CONTEXT.items():
+        near = F.when(kind == name, before.rlike(words)).otherwise(near)
+    start = (F.when(kind == "email", 0.6)
+             .when(kind == "ip", F.when(term.rlike(small), 0.6).otherwise(0.0))
+             .when(kind == "card", F.when(size.between(12, 19), F.when(luhn(digits), 0.6).otherwise(0.0)).otherwise(0.0))
+             .when(kind == "phone", F.when(size.between(9, 15), 0.6).otherwise(0.0))
+             .when(kind == "iban", F.when(mod97(term), 0.6).otherwise(0.0))
+             .when(kind == "secret", F.when(term.rlike("^[0-9a-f]+$"), 0.3).otherwise(0.6))
+             .when(kind == "local_phone", F.when(size.between(9, 12), 0.3).otherwise(0.0))
+             .when(kind == "identity", identity_number(term))
+             .otherwise(0.2))
+    return _let(start, lambda own: F.when(own > 0, own + F.when(near, 0.4).otherwise(0.0)).otherwise(0.0))
 
 
 def _listed(spans: Column) -> Column:
@@ -101,12 +143,11 @@ def personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
     ``least`` or more, as (kind, start, end, term, before), with ``before`` the characters in front.
 
     E-mail addresses, IPv4 addresses, payment cards (Luhn), international phone numbers, bank accounts
-    (mod 97), and access keys or hexadecimal secrets named by a word near them.  Spans of different kinds
-    may overlap.  Null and empty texts have none; repeated rows and null doc_ids stay as they are; other
-    columns are ignored."""
+    (mod 97), access keys, private keys and hexadecimal secrets, phone numbers without a country code,
+    identity numbers, and passwords.  Spans of different kinds may overlap.  Null and empty texts have none;
+    repeated rows and null doc_ids stay as they are; other columns are ignored."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    patterns = dict(zip(KINDS, (EMAIL, IP, CARD, PHONE, IBAN, SECRET)))
-    found = F.concat(*(matches(F.col("text"), kind, p) for kind, p in patterns.items()))
+    found = F.concat(*(matches(F.col("text"), kind, p) for kind, p in PATTERNS.items()))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).select("doc_id", F.filter(found, lambda s: score(s) >= least).alias("found"))
 
 

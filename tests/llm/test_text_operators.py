@@ -115,6 +115,25 @@ def test_personal_data_spans(spark):
     assert len(found) == 6 and all(r["spans"] == "" for r in found if r["doc_id"] > 1)
 
 
+@pytest.mark.parametrize("text, spans", [  # all numbers, keys and passwords are made up for this test
+    ("Phone: (555) 555-0142 or 030 1234 5678", ["local_phone:(555) 555-0142", "local_phone:030 1234 5678"]),
+    ("The parts 555 555 0142 and 13812345678 are in stock", []),
+    ("my SSN is 123-45-6789, not 000-45-6789", ["identity:123-45-6789"]),
+    ("order 123-45-6789", []),
+    ("DNI 12345678Z and DNI 12345678A", ["identity:12345678Z"]),
+    ("born 11010519491231002X, not 110105194912310021", ["identity:11010519491231002X"]),
+    ("password: hunter2x! and user: someone", ["password:hunter2x!"]),
+    ('{"pwd":"correct-horse"}', ["password:correct-horse"]),
+    ("-----BEGIN RSA PRIVATE KEY-----", ["secret:-----BEGIN RSA PRIVATE KEY-----"]),
+    ("use ghp_" + "a1B2" * 9, ["secret:ghp_" + "a1B2" * 9]),
+    ("sum " + "0a" * 20, []),
+    ("api_token=" + "0a" * 20, ["secret:" + "0a" * 20]),
+])
+def test_near_words_and_check_signs_decide(spark, text, spans):
+    found = pii.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["found"]
+    assert [f"{s['kind']}:{text[s['start']:s['end']]}" for s in found] == spans
+
+
 def test_many_spans_take_time_in_proportion(spark):
     text = "".join(f"<a{k}@b.example>, " for k in range(16_000))  # made up for this test
     found = pii.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["found"]
