@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,60 +17,112 @@ from tessera.llm.shingles import EMPTY, word_hashes
 END = np.uint64(1)  # stands for the end of a text; no word hashes to it in practice
 CONTEXT = 2
 WIDTH = 16
+GROUP = 512  # words in each group of the second choice
+FIRST_STEP, FIRST_RATE = 1024, 0.5  # words learned from at once, and how far each step goes
+GROUP_STEP, GROUP_RATE = 256, 8.0
+
+
+class Choice:
+    """A softmax over some symbols: p(symbol | state) is in proportion to exp(bias + output . state)."""
+
+    def __init__(self, tally: np.ndarray, draw: np.random.Generator):
+        self.share = tally / tally.sum()
+        self.bias = np.log(self.share).astype(np.float32)
+        self.output = draw.normal(0, 0.03, (len(tally), WIDTH)).astype(np.float32)
+
+    def learn(self, symbols: np.ndarray, state: np.ndarray, draw: np.random.Generator, rate: float, noise: int = 64) -> np.ndarray:
+        """One step of noise-contrastive estimation: tell each symbol from ``noise`` symbols drawn by frequency,
+        shared by the batch so that all scores come from two matrix products.  Returns where the states should move."""
+        drawn = draw.choice(len(self.bias), noise, p=self.share)
+        odds = np.log(noise * self.share).astype(np.float32)
+        true = 1 / (1 + np.exp(np.einsum("bd,bd->b", state, self.output[symbols]) + self.bias[symbols] - odds[symbols]))
+        false = -1 / (1 + np.exp(-(state @ self.output[drawn].T + self.bias[drawn] - odds[drawn])))
+        push = true[:, None] * self.output[symbols] + false @ self.output[drawn]
+        size, n = np.float32(rate / len(symbols)), len(self.bias)
+        output, bias = sums(symbols, true[:, None] * state, n), np.bincount(symbols, true, n)
+        np.add.at(output, drawn, false.T @ state)
+        np.add.at(bias, drawn, false.sum(axis=0))
+        self.output += np.clip(size * 20 * output, -0.1, 0.1).astype(np.float32)
+        self.bias += np.clip(size * bias, -0.1, 0.1).astype(np.float32)
+        return push
+
+    def log_probabilities(self, symbols: np.ndarray, state: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Natural logarithms of the normalised probabilities of symbols whose states are ``state[at]``."""
+        total = np.empty(len(state), np.float32)
+        for start in range(0, len(state), 4096):
+            score = state[start:start + 4096] @ self.output.T + self.bias
+            top = score.max(axis=1)
+            total[start:start + 4096] = top + np.log(np.exp(score - top[:, None]).sum(axis=1))
+        return np.einsum("bd,bd->b", state[at], self.output[symbols]) + self.bias[symbols] - total[at]
 
 
 class Model:
-    """p(word | two words before) = softmax(bias + output . sum(weight_k * input(word_k))).
+    """p(word | two words before), from the state sum(weight_k * input(word_k)), in two steps.
 
-    The vocabulary holds the most frequent tokens; its last entry stands for all other tokens, and
-    before the first token stand ends of text."""
+    Words are numbered by falling frequency; the last number stands for all words without one, and before the
+    first token stand ends of text.  The first choice is between the ``first`` most frequent words, groups of
+    ``GROUP`` words each, and the last number; the second is between the words of a group.  So a vocabulary
+    that grows with the corpus costs little more for each token."""
 
-    def __init__(self, tally: np.ndarray, seed: int = 7):
+    def __init__(self, tally: np.ndarray, first: int = 511, seed: int = 7):
         draw = np.random.default_rng(seed)
-        self.bias = np.log(tally / tally.sum()).astype(np.float32)
+        self.named = len(tally) - 1
+        self.first = min(first, self.named)
+        parts = [tally[k:min(k + GROUP, self.named)] for k in range(self.first, self.named, GROUP)]
+        self.top = Choice(np.array([*tally[:self.first], *(p.sum() for p in parts), tally[-1]]), draw)
+        self.groups = [Choice(p, draw) for p in parts]
         self.input = draw.normal(0, 0.3, (len(tally), WIDTH)).astype(np.float32)
-        self.output = draw.normal(0, 0.3, (len(tally), WIDTH)).astype(np.float32) * np.float32(0.1)
         self.weight = np.full((CONTEXT, WIDTH), 1 / CONTEXT, np.float32)
-        self.noise = tally / tally.sum()
 
     def parameters(self) -> list[np.ndarray]:
-        return [self.bias, self.input, self.output, self.weight]
-
-    def fit(self, words: np.ndarray, before: np.ndarray, draw: np.random.Generator, noise: int = 64, rate: float = 0.2) -> None:
-        """One step of noise-contrastive estimation: tell each word from ``noise`` words drawn by frequency,
-        shared by the batch so that all scores come from two matrix products."""
-        drawn = draw.choice(len(self.bias), noise, p=self.noise)
-        seen = self.input[before]
-        state = np.einsum("bkd,kd->bd", seen, self.weight)
-        odds = np.log(noise * self.noise).astype(np.float32)
-        true = 1 / (1 + np.exp(np.einsum("bd,bd->b", state, self.output[words]) + self.bias[words] - odds[words]))
-        false = -1 / (1 + np.exp(-(state @ self.output[drawn].T + self.bias[drawn] - odds[drawn])))
-        push = true[:, None] * self.output[words] + false @ self.output[drawn]
-        size, n = np.float32(rate / len(words)), len(self.bias)
-        output, bias = np.zeros_like(self.output), np.bincount(words, true, n)
-        for d in range(WIDTH):
-            output[:, d] = np.bincount(words, true * state[:, d], n)
-        np.add.at(output, drawn, false.T @ state)
-        np.add.at(bias, drawn, false.sum(axis=0))
-        for k in range(CONTEXT):
-            step = push * self.weight[k]
-            change = np.stack([np.bincount(before[:, k], step[:, d], n) for d in range(WIDTH)], axis=1)
-            self.weight[k] += size * (push * seen[:, k]).sum(axis=0)
-            self.input += np.clip(size * 20 * change, -0.1, 0.1).astype(np.float32)
-        self.output += np.clip(size * 20 * output, -0.1, 0.1)
-        self.bias += np.clip(size * bias, -0.1, 0.1).astype(np.float32)
+        return [self.input, self.weight, *(x for c in (self.top, *self.groups) for x in (c.bias, c.output))]
+
+    def _symbols(self, words: np.ndarray) -> np.ndarray:
+        """What stands for each word in the first choice."""
+        group = np.where(words < self.named, (words - self.first) // GROUP, len(self.groups))
+        return np.where(words < self.first, words, self.first + group)
+
+    def _grouped(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each group with the places of its words, in their order."""
+        places = np.flatnonzero((words >= self.first) & (words < self.named))
+        group = (words[places] - self.first) // GROUP
+        order = np.argsort(group, kind="stable")
+        ends = np.cumsum(np.bincount(group, minlength=len(self.groups)))
+        for g, part in enumerate(np.split(places[order], ends[:-1]) if self.groups else []):
+            yield g, part
+
+    def fit(self, words: np.ndarray, before: np.ndarray, draw: np.random.Generator) -> None:
+        """Learn from words in random order: the inputs with the first choice, then the choices in groups."""
+        symbols = self._symbols(words)
+        for start in range(0, len(words), FIRST_STEP):
+            near = before[start:start + FIRST_STEP]
+            seen = self.input[near]
+            push = self.top.learn(symbols[start:start + FIRST_STEP], np.einsum("bkd,kd->bd", seen, self.weight), draw, FIRST_RATE)
+            size = np.float32(FIRST_RATE / len(near))
+            for k in range(CONTEXT):
+                distinct, at = np.unique(near[:, k], return_inverse=True)
+                change = sums(at, push * self.weight[k], len(distinct))
+                self.weight[k] += size * (push * seen[:, k]).sum(axis=0)
+                self.input[distinct] += np.clip(size * 20 * change, -0.1, 0.1).astype(np.float32)
+        for g, places in self._grouped(words):
+            for start in range(0, len(places), GROUP_STEP):
+                at = places[start:start + GROUP_STEP]
+                self.groups[g].learn(words[at] - self.first - g * GROUP, np.einsum("bkd,kd->bd", self.input[before[at]], self.weight), draw, GROUP_RATE)
 
     def log_probabilities(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Natural logarithms of the normalised probabilities; each distinct context is normalised once."""
-        n = len(self.bias)
+        n = len(self.input)
         key, at = np.unique(before[:, 0] * n + before[:, 1], return_inverse=True)
         state = self.input[key // n] * self.weight[0] + self.input[key % n] * self.weight[1]
-        total = np.empty(len(key), np.float32)
-        for start in range(0, len(key), 4096):
-            score = state[start:start + 4096] @ self.output.T + self.bias
-            top = score.max(axis=1)
-            total[start:start + 4096] = top + np.log(np.exp(score - top[:, None]).sum(axis=1))
-        return np.einsum("bd,bd->b", state[at], self.output[words]) + self.bias[words] - total[at]
+        found = self.top.log_probabilities(self._symbols(words), state, at)
+        for g, places in self._grouped(words):
+            found[places] += self.groups[g].log_probabilities(words[places] - self.first - g * GROUP, state[at[places]], np.arange(len(places)))
+        return found
+
+
+def sums(keys: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the rows of each key from 0 to n - 1."""
+    return np.stack([np.bincount(keys, rows[:, d], n) for d in range(rows.shape[1])], axis=1)
 
 
 def contexts(words: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
@@ -132,7 +185,7 @@ def _average(parts: DataFrame) -> list[np.ndarray]:
     return [np.frombuffer(r["packed"], np.float32) for r in parts.collect()]
 
 
-def score_texts(docs: DataFrame, held_out: Column, vocabulary: int = 511, head: int = 200_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, vocabulary: int | None = None, head: int = 200_000) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text) with models learned from the rows that are not
     ``held_out`` (a boolean column expression over ``docs``).
 
@@ -143,10 +196,12 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: int = 511, head:
 
     All training tokens are counted and all of them train the model: each task runs over its texts with
     noise-contrastive estimation from the same start, and the results are averaged.  The model predicts
-    the ``vocabulary`` most frequent tokens and one class for the rest; within that class a token has
-    its share by count plus one, with one more for all that are unseen.
+    the ``vocabulary`` most frequent tokens (four times the square root of the number of training tokens,
+    unless given) and one class for the rest; within that class a token has its share by count plus one,
+    with one more for all that are unseen.
 
-    The counts of the ``head`` most frequent tokens (16 bytes each) go to every task; tokens beyond them
+    The counts of the ``head`` most frequent tokens (16 bytes each; at least the vocabulary) go to every task,
+    and so does the model, with 130 bytes for each word that it predicts; tokens beyond them
     are rare by definition and are looked up with a join.  Null texts count as empty: an end alone.
     Repeated rows are scored alike, each on its own; null doc_ids stay null, and a null in
     ``held_out`` means false.  Other columns are ignored.  No rows: an empty result.  Without any
@@ -156,6 +211,8 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: int = 511, head:
     training = rows.where("not held_out").select("text")
     counts = training.mapInArrow(_count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count")).checkpoint()
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("count"), F.count("*")).first())
+    vocabulary = vocabulary or 4 * math.isqrt(total)
+    head = max(head, vocabulary)
     level = F.floor(16 * F.log2("count")).cast("int")
     least, held = None, 0
     for found, size in sorted(map(tuple, counts.groupBy(level).count().collect()), reverse=True):  # a thousand levels at most
@@ -167,12 +224,13 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: int = 511, head:
     if not len(top):
         top = pd.DataFrame({"token": [1], "count": [0]})
     tokens, tally = top["token"].to_numpy().view(np.uint64), top["count"].to_numpy()
-    lookup, named = Lookup(tokens, tally, vocabulary), min(vocabulary, len(tokens))
-    end = int(np.flatnonzero(tokens == END)[0]) if (tokens[:named] == END).any() else vocabulary
-    rest = float(total - tally[:named].sum() + distinct - named + 1)  # of the other class: counts plus one, and one for the unseen
+    vocabulary = min(vocabulary, len(tokens))
+    lookup = Lookup(tokens, tally, vocabulary)
+    end = int(np.flatnonzero(tokens == END)[0]) if (tokens[:vocabulary] == END).any() else vocabulary
+    rest = float(total - tally[:vocabulary].sum() + distinct - vocabulary + 1)  # of the other class: counts plus one, and one for the unseen
     start = np.ones(vocabulary + 1)
-    start[:named] += tally[:named]
-    start[-1] = max(1.0, total - tally[:named].sum())
+    start[:-1] += tally[:vocabulary]
+    start[-1] = max(1.0, total - tally[:vocabulary].sum())
     shared = docs.sparkSession.sparkContext.broadcast((lookup, start))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
@@ -183,8 +241,8 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: int = 511, head:
             words = lookup.find(found)[0]
             before = contexts(words, np.cumsum(lengths) - lengths, end)
             order = draw.permutation(len(words))
-            for at in range(0, len(words), 8192):
-                model.fit(words[order[at:at + 8192]], before[order[at:at + 8192]], draw)
+            for at in range(0, len(words), 2**20):
+                model.fit(words[order[at:at + 2**20]], before[order[at:at + 2**20]], draw)
             n += len(words)
         if n:
             yield pa.RecordBatch.from_pydict({"n": [n], "packed": [np.concatenate([x.ravel() for x in model.parameters()]).astype(np.float32).tobytes()]})

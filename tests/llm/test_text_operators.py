@@ -197,10 +197,31 @@ def test_language_scores(spark, docs):
         assert got["score"] < 0
 
 
-def test_model_is_normalised():
-    fitted = language_model.Model(np.array([5.0, 3.0, 2.0]))
-    before = np.zeros((3, 2), np.int64)
-    assert np.exp(fitted.log_probabilities(np.arange(3), before)).sum() == pytest.approx(1, abs=1e-5)
+@pytest.mark.parametrize("words, first", [(3, 511), (1300, 100), (1300, 0)])  # in one choice, and in two
+def test_model_is_normalised(words, first):
+    fitted, draw = language_model.Model(np.arange(words, 0, -1.0), first), np.random.default_rng(1)
+    seen = draw.integers(0, words, 5000)
+    fitted.fit(seen, np.stack([seen, seen], axis=1), draw)
+    for near in (0, words - 1):
+        before = np.full((words, 2), near)
+        assert np.exp(fitted.log_probabilities(np.arange(words), before).astype(float)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_rare_words_are_told_apart_by_context():
+    draw = np.random.default_rng(2)
+    near = draw.integers(0, 2, 60_000)  # word 0 stands before even words only, word 1 before odd ones
+    words = 2 + 2 * draw.integers(0, 200, 60_000) + near
+    fitted = language_model.Model(np.bincount(words, minlength=403) + 1.0, first=2)
+    fitted.fit(words, np.stack([near, near], axis=1), draw)
+    right, wrong = (fitted.log_probabilities(words, np.stack([x, x], axis=1)).mean() for x in (near, 1 - near))
+    assert right > np.log(1 / 400) + 0.3 > wrong
+
+
+def test_neural_score_beats_counts_on_held_out_documents(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    scored = language_model.score_texts(docs, F.col("doc_id") % 5 == 0).where("held_out")
+    neural, base = scored.agg(F.sum("score"), F.sum("base_score")).first()
+    assert neural > base
 
 
 def test_languages_of_held_out_documents(spark, medium_dir):
