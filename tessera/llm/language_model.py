@@ -17,9 +17,9 @@ from tessera.llm.shingles import EMPTY, word_hashes
 END = np.uint64(1)  # stands for the end of a text; no word hashes to it in practice
 CONTEXT = 2
 WIDTH = 16
-GROUP = 512  # words in each group of the second choice
+GROUP = 256  # words in each group of the second choice
 FIRST_STEP, FIRST_RATE = 1024, 0.5  # words learned from at once, and how far each step goes
-GROUP_STEP, GROUP_RATE = 256, 8.0
+GROUP_STEP, GROUP_RATE = 128, 4.0
 
 
 class Choice:
@@ -34,14 +34,18 @@ class Choice:
         """One step of noise-contrastive estimation: tell each symbol from ``noise`` symbols drawn by frequency,
         shared by the batch so that all scores come from two matrix products.  Returns where the states should move."""
         drawn = draw.choice(len(self.bias), noise, p=self.share)
-        odds = np.log(noise * self.share).astype(np.float32)
-        true = 1 / (1 + np.exp(np.einsum("bd,bd->b", state, self.output[symbols]) + self.bias[symbols] - odds[symbols]))
-        false = -1 / (1 + np.exp(-(state @ self.output[drawn].T + self.bias[drawn] - odds[drawn])))
+        level = self.bias - np.log(noise * self.share).astype(np.float32)
+        true = 1 / (1 + np.exp(np.einsum("bd,bd->b", state, self.output[symbols]) + level[symbols]))
+        false = state @ -self.output[drawn].T
+        false -= level[drawn]
+        np.exp(false, out=false)
+        false += 1
+        np.divide(-1, false, out=false)
         push = true[:, None] * self.output[symbols] + false @ self.output[drawn]
         size, n = np.float32(rate / len(symbols)), len(self.bias)
-        output, bias = sums(symbols, true[:, None] * state, n), np.bincount(symbols, true, n)
-        np.add.at(output, drawn, false.T @ state)
-        np.add.at(bias, drawn, false.sum(axis=0))
+        both = np.concatenate([symbols, drawn])
+        output = sums(both, np.concatenate([true[:, None] * state, false.T @ state]), n)
+        bias = np.bincount(both, np.concatenate([true, false.sum(axis=0)]), n)
         self.output += np.clip(size * 20 * output, -0.1, 0.1).astype(np.float32)
         self.bias += np.clip(size * bias, -0.1, 0.1).astype(np.float32)
         return push
@@ -49,10 +53,12 @@ class Choice:
     def log_probabilities(self, symbols: np.ndarray, state: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Natural logarithms of the normalised probabilities of symbols whose states are ``state[at]``."""
         total = np.empty(len(state), np.float32)
-        for start in range(0, len(state), 4096):
-            score = state[start:start + 4096] @ self.output.T + self.bias
+        for start in range(0, len(state), 256):  # few enough for the scores to stay in the processor's cache
+            score = state[start:start + 256] @ self.output.T
+            score += self.bias
             top = score.max(axis=1)
-            total[start:start + 4096] = top + np.log(np.exp(score - top[:, None]).sum(axis=1))
+            score -= top[:, None]
+            total[start:start + 256] = top + np.log(np.exp(score, out=score).sum(axis=1))
         return np.einsum("bd,bd->b", state[at], self.output[symbols]) + self.bias[symbols] - total[at]
 
 
@@ -99,11 +105,10 @@ class Model:
             seen = self.input[near]
             push = self.top.learn(symbols[start:start + FIRST_STEP], np.einsum("bkd,kd->bd", seen, self.weight), draw, FIRST_RATE)
             size = np.float32(FIRST_RATE / len(near))
-            for k in range(CONTEXT):
-                distinct, at = np.unique(near[:, k], return_inverse=True)
-                change = sums(at, push * self.weight[k], len(distinct))
-                self.weight[k] += size * (push * seen[:, k]).sum(axis=0)
-                self.input[distinct] += np.clip(size * 20 * change, -0.1, 0.1).astype(np.float32)
+            distinct, at = np.unique(near.ravel(), return_inverse=True)
+            change = sums(at, (push[:, None] * self.weight).reshape(-1, WIDTH), len(distinct))
+            self.weight += size * np.einsum("bd,bkd->kd", push, seen)
+            self.input[distinct] += np.clip(size * 20 * change, -0.1, 0.1).astype(np.float32)
         for g, places in self._grouped(words):
             for start in range(0, len(places), GROUP_STEP):
                 at = places[start:start + GROUP_STEP]
@@ -122,7 +127,8 @@ class Model:
 
 def sums(keys: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     """The sum of the rows of each key from 0 to n - 1."""
-    return np.stack([np.bincount(keys, rows[:, d], n) for d in range(rows.shape[1])], axis=1)
+    width = rows.shape[1]
+    return np.bincount((keys[:, None] * width + np.arange(width)).ravel(), rows.ravel(), n * width).reshape(n, width)
 
 
 def contexts(words: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
