@@ -19,11 +19,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
+# Parquet bytes that a micro-batch takes in.  Each batch opens and commits every state partition, so
+# their number has to follow the amount of data and not the number of files.
+BATCH_BYTES = 256 << 20
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream, oldest file first: ``name.parquet``, a file or a
-    folder of part files, and any later parts ``name-<suffix>.parquet`` dropped beside it."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    folder of part files, and any later parts ``name-<suffix>.parquet`` dropped beside it.  A batch takes
+    files up to ``max_bytes_per_trigger`` in all, and one file at least."""
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
             .parquet(os.path.join(data_dir, f"{{{name}.parquet,{name}-*.parquet}}")))
 
 

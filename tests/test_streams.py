@@ -168,3 +168,13 @@ def test_bounded_dedupe_equals_exact_when_redeliveries_are_recent(spark, medium_
                                              dedupe_within="2 days"))
     got = read_latest(spark, os.path.join(base, "out"), [], ["revenue", "orders"]).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in jobs.running_revenue(spark, medium_dir).collect()]
+
+
+def test_small_files_share_a_batch(spark, medium_dir, tmp_path):
+    data = tmp_path / "data"
+    data.mkdir()
+    spark.read.parquet(f"{medium_dir}/broker_messages.parquet").repartition(6).write.parquet(str(data / "broker_messages.parquet"))
+    run_available(jobs.start_running_revenue(spark, str(data), str(tmp_path / "out"), str(tmp_path / "state"), by="category"))
+    assert len(list((tmp_path / "state" / "commits").glob("[0-9]*"))) == 1
+    got = read_latest(spark, str(tmp_path / "out"), ["category"], ["revenue", "orders"])
+    assert_same_bag(map(tuple, got.collect()), map(tuple, jobs.running_revenue_by_category(spark, medium_dir).collect()))
