@@ -3,14 +3,17 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 
+from tessera.functions.spans import regex_spans
 from tessera.functions.text import full_match
 from tessera.operators.aggregates import word_class
 from tessera.operators.ranges import range_join
 from tessera.operators.ranking import global_row_index, running_totals
-from tessera.operators.sales import activity_sessions
-from tessera.plans import forum, messages, traffic
+from tessera.operators.sales import activity_sessions, rate_limit
+from tessera.plans import bikeapp, forum, messages, traffic
 from tessera.plans.courses import split_url
+from tessera.plans.orders import PartWords
 from tessera.sources import access_log, broker
 from tessera.streaming.sinks import run_available, table_stream
 
@@ -111,3 +114,10 @@ def test_streams_read_files_and_folders_of_part_files(spark, tmp_path):
         rows = table_stream(spark, str(tmp_path / name), "t", spark.range(0).schema)
         run_available(rows.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / name / "state")).start(str(tmp_path / name / "out")))
         assert spark.read.parquet(str(tmp_path / name / "out")).distinct().count() == 30
+
+
+def test_order_messages_are_split_once(spark):
+    rows = spark.createDataFrame([("0 1.2.3.4 shoes P1 49.37",), ("1 1.2.3.4 shoes P1 49,37",), ("",), (None,)], "value string")  # made up
+    orders = broker.parse_order_messages(rows).where("counted")
+    assert [(r.ip, r.category, str(r.price)) for r in orders.collect()] == [("1.2.3.4", "shoes", "49.37")]
+    assert orders._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
