@@ -1,15 +1,34 @@
 """Match positions of regular expressions, computed inside each task.
 
-(No postponed annotations here: pandas UDF types are read from the signature.)"""
+(No postponed annotations here: Arrow UDF types are read from the signature.)"""
 
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,term:string>>"
+# Texts whose matches are held as Python objects at a time; Arrow columns take a tenth of that memory.
+_SLICE = 256
+
+
+def _matches(texts: pa.Array, compiled) -> pa.Array:
+    kinds, starts, ends, terms, offsets, missing = [], [], [], [], [0], []
+    for t in texts.to_pylist():
+        missing.append(t is None)
+        if t is not None:
+            for kind, rx in compiled:
+                for m in rx.finditer(t):
+                    kinds.append(kind)
+                    starts.append(m.start())
+                    ends.append(m.end())
+                    terms.append(m.group())
+        offsets.append(len(kinds))
+    rows = pa.StructArray.from_arrays([pa.array(kinds, pa.string()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()),
+                                       pa.array(terms, pa.string())], ["kind", "start", "end", "term"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows, mask=pa.array(missing, pa.bool_()))
 
 
 def regex_spans(text, patterns) -> Column:
@@ -22,14 +41,8 @@ def regex_spans(text, patterns) -> Column:
     task that holds it, without any shuffle."""
     compiled = [(kind, re.compile(p, re.S)) for kind, p in patterns]
 
-    @pandas_udf(SPAN_TYPE)
-    def spans(texts: pd.Series) -> pd.Series:
-        out = []
-        for t in texts:
-            if t is None:
-                out.append(None)
-                continue
-            out.append([(kind, m.start(), m.end(), m.group(0)) for kind, rx in compiled for m in rx.finditer(t)])
-        return pd.Series(out)
+    @arrow_udf(SPAN_TYPE)
+    def spans(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_matches(texts.slice(i, _SLICE), compiled) for i in range(0, max(len(texts), 1), _SLICE)])
 
     return spans(F.col(text) if isinstance(text, str) else text)

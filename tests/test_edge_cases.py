@@ -121,3 +121,10 @@ def test_order_messages_are_split_once(spark):
     orders = broker.parse_order_messages(rows).where("counted")
     assert [(r.ip, r.category, str(r.price)) for r in orders.collect()] == [("1.2.3.4", "shoes", "49.37")]
     assert orders._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_matches_keep_to_their_text_beyond_one_slice(spark):
+    rows = spark.range(1000).coalesce(1).select("id", F.when(F.col("id") % 3 > 0, F.concat(F.lit("é a"), "id")).alias("t"))
+    for r in rows.select("id", regex_spans("t", [("NUMBER", "[0-9]+"), ("LETTER", "a")]).alias("s")).collect():
+        n = str(r.id)
+        assert r.s == ([("NUMBER", 3, 3 + len(n), n), ("LETTER", 2, 3, "a")] if r.id % 3 else None)
