@@ -15,6 +15,7 @@ from tessera.operators.sessions import sessions
 BUY_URI = "/flash/buy"
 MAX_GOODS_BROADCAST = 1_000_000
 _NO_TIME = -(1 << 62)
+_ROWS_HELD = 5_000  # summaries that a task keeps before it hands them on
 
 
 def purchases(requests: DataFrame, goods: DataFrame) -> DataFrame:
@@ -142,6 +143,9 @@ def rate_limit(requests: DataFrame, keys: list[str], seconds: int = 5, max_count
                     run_end.append(int(exit_end[p]))
                     run_used.append(int(exit_used[p]))
             out.append(list(gkey) + [ts[:heads].tolist(), run_p, run_end, run_used])
+            if len(out) == _ROWS_HELD:
+                yield pd.DataFrame(out, columns=group + ["heads", "run_p", "run_end", "run_used"])
+                out = []
         if out:
             yield pd.DataFrame(out, columns=group + ["heads", "run_p", "run_end", "run_used"])
 
@@ -151,9 +155,9 @@ def rate_limit(requests: DataFrame, keys: list[str], seconds: int = 5, max_count
     summaries = by_chunk.select(*group, "_us").mapInPandas(summarise, summary_ddl)
 
     def scan(batches):
-        out = []
         key_now, carry_end, carry_used, prev = None, -1, 0, None
         for pdf in batches:
+            out = []
             for rd in pdf.to_dict("records"):
                 k = tuple(rd[c] for c in keys)
                 chunk = rd["_chunk"]
@@ -168,7 +172,6 @@ def rate_limit(requests: DataFrame, keys: list[str], seconds: int = 5, max_count
                 carry_end, carry_used = int(rd["run_end"][run]), int(rd["run_used"][run])
                 out.append(list(k) + [chunk, entry_end, entry_used])
                 prev = chunk
-        if out:
             yield pd.DataFrame(out, columns=list(keys) + ["_chunk", "_entry_end", "_entry_used"])
 
     entry_ddl = f"{key_ddl}, _chunk bigint, _entry_end bigint, _entry_used bigint"

@@ -128,3 +128,9 @@ def test_matches_keep_to_their_text_beyond_one_slice(spark):
     for r in rows.select("id", regex_spans("t", [("NUMBER", "[0-9]+"), ("LETTER", "a")]).alias("s")).collect():
         n = str(r.id)
         assert r.s == ([("NUMBER", 3, 3 + len(n), n), ("LETTER", 2, 3, "a")] if r.id % 3 else None)
+
+
+def test_rate_limit_of_many_users(spark):
+    asked = spark.range(50_000).select(F.col("id").alias("request_id"), F.lit("/a").alias("uri"), F.col("id").alias("user_id"),
+                                       F.timestamp_seconds("id").alias("ts"))
+    assert rate_limit(asked, ["uri", "user_id"]).where("allowed").count() == 50_000
