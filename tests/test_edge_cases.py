@@ -134,3 +134,7 @@ def test_rate_limit_of_many_users(spark):
     asked = spark.range(50_000).select(F.col("id").alias("request_id"), F.lit("/a").alias("uri"), F.col("id").alias("user_id"),
                                        F.timestamp_seconds("id").alias("ts"))
     assert rate_limit(asked, ["uri", "user_id"]).where("allowed").count() == 50_000
+
+
+def test_name_words_travel_without_arrow():
+    assert PartWords.evalType == PythonEvalType.SQL_TABLE_UDF
