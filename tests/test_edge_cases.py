@@ -138,3 +138,7 @@ def test_rate_limit_of_many_users(spark):
 
 def test_name_words_travel_without_arrow():
     assert PartWords.evalType == PythonEvalType.SQL_TABLE_UDF
+
+
+def test_served_searches_need_no_ranking(spark, small_dir):
+    assert "Window" not in bikeapp.unserved_searches(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
