@@ -3,6 +3,7 @@
 (No postponed annotations here: Arrow UDF types are read from the signature.)"""
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,term:string>>"
-# Texts whose matches are held as Python objects at a time; Arrow columns take a tenth of that memory.
+# Texts whose matches are held and handed on at a time.  A text can have hundreds of matches.
 _SLICE = 256
 
 
@@ -42,7 +43,9 @@ def regex_spans(text, patterns) -> Column:
     compiled = [(kind, re.compile(p, re.S)) for kind, p in patterns]
 
     @arrow_udf(SPAN_TYPE)
-    def spans(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_matches(texts.slice(i, _SLICE), compiled) for i in range(0, max(len(texts), 1), _SLICE)])
+    def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for i in range(0, len(texts), _SLICE):
+                yield _matches(texts.slice(i, _SLICE), compiled)
 
     return spans(F.col(text) if isinstance(text, str) else text)

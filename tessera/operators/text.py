@@ -81,26 +81,26 @@ def pattern_tokens(docs: DataFrame, norm: str, pattern: str, kind: str, id_col:
         "id", "start", "end", "term", F.col("kind").alias("type"))
 
 
-def _alnum_from_spans(docs: DataFrame, norm: str, id_col: str) -> DataFrame:
-    """Letter and number tokens of every text in one scan; coinciding spans are resolved inside
-    each text's array (sorted by span, then pattern priority), so no shuffle is needed."""
-    prio = {k: i for i, (k, _) in enumerate(ALNUM_PATTERNS)}
+def _text_tokens(docs: DataFrame, norm: str, id_col: str, more=()) -> DataFrame:
+    """Letter and number tokens, and the matches of ``more`` patterns, from one scan of every text; coinciding
+    spans of letters and numbers are resolved inside each text's array (sorted by span, then pattern
+    priority), so no shuffle is needed."""
+    prio = {k: i for i, (k, _) in enumerate([*ALNUM_PATTERNS, *more])}
     rank = F.create_map(*[x for k, i in prio.items() for x in (F.lit(k), F.lit(i))])
-    found = docs.select(F.col(id_col).alias("id"), regex_spans(norm, ALNUM_PATTERNS).alias("_arr"))
-    keyed = F.transform("_arr", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
-                                                    rank[s["kind"]].alias("p"), s["term"].alias("term"),
-                                                    s["kind"].alias("kind")))
-    ordered = found.select("id", F.array_sort(keyed).alias("_ord"))
+    found = docs.select(F.col(id_col).alias("id"), regex_spans(norm, [*ALNUM_PATTERNS, *more]).alias("_arr"))
+    alnum = lambda s: s["kind"].isin([k for k, _ in ALNUM_PATTERNS])
+    keyed = F.transform(F.filter("_arr", alnum), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), rank[s["kind"]].alias("p"), s["term"].alias("term"), s["kind"].alias("kind")))
+    ordered = found.select("id", F.array_sort(keyed).alias("_ord"), F.filter("_arr", lambda s: ~alnum(s)).alias("_more"))
     prev = lambda i: F.element_at(F.col("_ord"), i)
     first = F.filter("_ord", lambda s, i: (i == 0) | ~((prev(i)["start"] == s["start"]) & (prev(i)["end"] == s["end"])))
-    toks = ordered.select("id", F.explode(first).alias("_t"))
-    return toks.select("id", F.col("_t.start").alias("start"), F.col("_t.end").alias("end"),
-                       F.col("_t.term").alias("term"), F.col("_t.kind").alias("type"))
+    token = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["term"].alias("term"), s["kind"].alias("type"))
+    return ordered.select("id", F.explode(F.concat(F.transform(first, token), F.transform("_more", token))).alias("_t")).select("id", "_t.*")
 
 
 def alnum_tokens(docs: DataFrame, norm: str = "norm", id_col: str = "id") -> DataFrame:
     """ENGLISH, ARABIC and LETTER tokens; where spans coincide the first kind in that order wins."""
-    return _alnum_from_spans(docs, norm, id_col)
+    return _text_tokens(docs, norm, id_col)
 
 
 def dictionary_from_tags(articles: DataFrame, tags: str = "tags") -> DataFrame:
@@ -130,27 +130,29 @@ def prepare_dictionary(dictionary, max_rows: int = 5_000_000) -> PreparedDiction
     return PreparedDictionary(hinted, tuple(stats["lens"]) or (1,))
 
 
-def _dictionary_from_runs(runs: DataFrame, dictionary, max_dictionary: int) -> DataFrame:
+def _cut_runs(tokens: DataFrame, dictionary, max_dictionary: int) -> DataFrame:
+    """``tokens`` with every RUN of CJK characters replaced by the dictionary words in it and by the characters
+    that no word covers.
+
+    Runs and other tokens take the same way, so the scan that found them runs once."""
     prepared = prepare_dictionary(dictionary, max_dictionary)
-    words, lengths = prepared.words, prepared.lengths
     # Words are cut inside the array of a run's characters, so no row carries the run and the work is linear in it.
-    runs = runs.select("id", F.col("start").alias("run_start"), F.split("term", "").alias("chars"))
-    cut = F.transform(F.sequence(F.lit(0), F.size("chars") - F.col("len")), lambda k: F.struct(
-        (F.col("run_start") + k).cast("int").alias("start"),
-        F.array_join(F.slice("chars", k + 1, F.col("len")), "").alias("term")))
-    cands = (runs.select("*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("len"))
-                 .where(F.size("chars") >= F.col("len"))
-                 .select("id", "len", F.explode(cut).alias("w")).select("id", "len", "w.start", "w.term"))
-    hits = cands.join(words, "term")
-    cn_words = hits.select("id", "start", (F.col("start") + F.col("len")).cast("int").alias("end"),
-                           "term", F.lit("CN_WORD").alias("type"))
-    covered = cn_words.select("id", F.explode(F.sequence("start", F.col("end") - 1)).alias("start")).distinct()
-    singles = (runs.select("id", "run_start", F.posexplode("chars").alias("k", "term"))
-               .select("id", (F.col("run_start") + F.col("k")).cast("int").alias("start"), "term")
-               .join(covered, ["id", "start"], "left_anti")
-               .select("id", "start", (F.col("start") + 1).cast("int").alias("end"), "term",
-                       F.lit("CN_CHAR").alias("type")))
-    return cn_words.unionByName(singles)
+    # A length of 0 stands for the single characters, -1 for a token that stays whole.
+    lengths = F.when(F.col("type") == "RUN", F.array(*[F.lit(n) for n in (0, *prepared.lengths)])).otherwise(F.array(F.lit(-1)))
+    sized = (tokens.withColumn("chars", F.split("term", "")).withColumn("len", F.explode(lengths))
+                   .where(F.size("chars") >= F.col("len")).withColumn("n", F.greatest("len", F.lit(1))))
+    cut = F.transform(F.sequence(F.lit(0), F.size("chars") - F.col("n")), lambda k: F.struct(
+        (F.col("start") + k).cast("int").alias("start"), (F.col("start") + k + F.col("n")).cast("int").alias("end"),
+        F.array_join(F.slice("chars", k + 1, F.col("n")), "").alias("term"),
+        F.when(F.col("len") == 0, "CN_CHAR").otherwise("CN_WORD").alias("type")))
+    whole = F.array(F.struct("start", "end", "term", "type"))
+    pieces = sized.select("id", F.col("start").alias("run"), F.explode(F.when(F.col("len") < 0, whole).otherwise(cut)).alias("_p"))
+    known = (pieces.select("id", "run", "_p.*").join(prepared.words.withColumn("known", F.lit(True)), "term", "left")
+                   .where((F.col("type") != "CN_WORD") | F.col("known")))
+    words_end = F.max(F.when(F.col("type") == "CN_WORD", F.col("end"))).over(Window.partitionBy("id", "run").orderBy("start"))
+    return (known.withColumn("reach", words_end)
+                 .where((F.col("type") != "CN_CHAR") | F.col("reach").isNull() | (F.col("reach") <= F.col("start")))
+                 .select(*TOKEN_COLUMNS))
 
 
 def dictionary_tokens(docs: DataFrame, dictionary: DataFrame, norm: str = "norm", id_col: str = "id",
@@ -161,8 +163,7 @@ def dictionary_tokens(docs: DataFrame, dictionary: DataFrame, norm: str = "norm"
     Dictionary words consist of CJK ideographs only, so matches lie inside maximal CJK runs:
     each run is cut into (position, length) candidates for the distinct word lengths and the
     candidates are joined to the dictionary (broadcast after a size check)."""
-    runs = span_rows(docs, norm, [("RUN", CJK_RUN)], id_col)
-    return _dictionary_from_runs(runs, dictionary, max_dictionary)
+    return _cut_runs(pattern_tokens(docs, norm, CJK_RUN, "RUN", id_col), dictionary, max_dictionary)
 
 
 def quantity_tokens(docs: DataFrame, norm: str = "norm", id_col: str = "id") -> DataFrame:
@@ -183,8 +184,7 @@ def analyze(docs: DataFrame, text: str, dictionary: DataFrame, id_col: str = "id
     single characters, numerals and measure words, without stop words.  With ``smart``, overlaps
     are resolved first, so a stop word still takes its place among the tokens around it.
 
-    Numerals, measure words and CJK runs come from one scan of every text; letter and number
-    tokens from a second that also settles coinciding spans in place."""
+    All of them come from one scan of every text."""
     toks = _all_tokens(docs, text, dictionary, id_col, max_dictionary)
     return remove_stopwords(resolve_overlaps(toks) if smart else toks).select(*TOKEN_COLUMNS)
 
@@ -221,10 +221,7 @@ def merge_quantities(tokens: DataFrame) -> DataFrame:
 def _all_tokens(docs: DataFrame, text: str, dictionary: DataFrame, id_col: str, max_dictionary: int) -> DataFrame:
     normed = docs.select(F.col(id_col).alias("id"), normalize(text).alias("norm")) \
         .where(F.col("norm").isNotNull() & (F.col("norm") != ""))
-    spans = span_rows(normed, "norm", QUANTITY_PATTERNS + [("RUN", CJK_RUN)])
-    quantity = spans.where(F.col("kind") != "RUN").select("id", "start", "end", "term", F.col("kind").alias("type"))
-    words = _dictionary_from_runs(spans.where(F.col("kind") == "RUN"), dictionary, max_dictionary)
-    return _alnum_from_spans(normed, "norm", "id").unionByName(words).unionByName(quantity)
+    return _cut_runs(_text_tokens(normed, "norm", "id", [*QUANTITY_PATTERNS, ("RUN", CJK_RUN)]), dictionary, max_dictionary)
 
 
 def best_path(cluster):
@@ -313,7 +310,7 @@ def resolve_overlaps(tokens: DataFrame) -> DataFrame:
 
         def flush():
             if cluster:
-                for s, e, term, kind in best_path(cluster):
+                for s, e, term, kind in best_path(cluster) if len(cluster) > 1 else cluster:
                     out.append((cur_id, s, e, term, kind))
 
         for pdf in batches:

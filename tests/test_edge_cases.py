@@ -7,6 +7,7 @@ from pyspark.util import PythonEvalType
 
 from tessera.functions.spans import regex_spans
 from tessera.functions.text import full_match
+from tessera.operators import text
 from tessera.operators.aggregates import word_class
 from tessera.operators.ranges import range_join
 from tessera.operators.ranking import global_row_index, running_totals
@@ -142,3 +143,15 @@ def test_name_words_travel_without_arrow():
 
 def test_served_searches_need_no_ranking(spark, small_dir):
     assert "Window" not in bikeapp.unserved_searches(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_every_text_is_scanned_once_for_all_kinds_of_tokens(spark):
+    docs = spark.createDataFrame([(1, "云计算平台 3万元 Spark3"), (2, None), (3, "平台")], "id bigint, text string")
+    words = spark.createDataFrame([("云计算",), ("计算",)], "word string")
+    tokens = text.analyze(docs, "text", words)
+    assert tokens._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {(r.id, r.start, r.end, r.term, r.type) for r in tokens.collect()} == {
+        (1, 0, 3, "云计算", "CN_WORD"), (1, 1, 3, "计算", "CN_WORD"), (1, 3, 4, "平", "CN_CHAR"), (1, 4, 5, "台", "CN_CHAR"),
+        (1, 6, 7, "3", "ARABIC"), (1, 7, 8, "万", "TYPE_CNUM"), (1, 7, 8, "万", "CN_CHAR"), (1, 8, 9, "元", "CN_CHAR"),
+        (1, 8, 9, "元", "TYPE_COUNT"), (1, 10, 15, "spark", "ENGLISH"), (1, 15, 16, "3", "ARABIC"), (1, 10, 16, "spark3", "LETTER"),
+        (3, 0, 1, "平", "CN_CHAR"), (3, 1, 2, "台", "CN_CHAR")}
