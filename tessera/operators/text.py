@@ -5,8 +5,8 @@ The per-string segmenters of a search analyzer become corpus jobs:
 * :func:`normalize` narrows full-width ASCII, maps the ideographic space and lower-cases A-Z.
 * :func:`pattern_tokens` finds leftmost-longest matches of a regular expression with
   code-point offsets, inside each task.
-* :func:`dictionary_tokens` joins every position of a text, for each dictionary word length,
-  to the dictionary table; uncovered CJK characters become single-character tokens.
+* :func:`dictionary_tokens` finds every occurrence of every dictionary word; uncovered CJK
+  characters become single-character tokens.
 * :func:`quantity_tokens` finds Chinese numeral runs and the measure words right after a number.
 * :func:`analyze` chains them and drops stop words; the search index and the query side use it.
 """
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.spans import regex_spans
+from tessera.functions.spans import regex_spans, word_cutter
 
 TOKEN_COLUMNS = ["id", "start", "end", "term", "type"]
 
@@ -81,21 +81,12 @@ def pattern_tokens(docs: DataFrame, norm: str, pattern: str, kind: str, id_col:
         "id", "start", "end", "term", F.col("kind").alias("type"))
 
 
-def _text_tokens(docs: DataFrame, norm: str, id_col: str, more=()) -> DataFrame:
-    """Letter and number tokens, and the matches of ``more`` patterns, from one scan of every text; coinciding
-    spans of letters and numbers are resolved inside each text's array (sorted by span, then pattern
-    priority), so no shuffle is needed."""
-    prio = {k: i for i, (k, _) in enumerate([*ALNUM_PATTERNS, *more])}
-    rank = F.create_map(*[x for k, i in prio.items() for x in (F.lit(k), F.lit(i))])
-    found = docs.select(F.col(id_col).alias("id"), regex_spans(norm, [*ALNUM_PATTERNS, *more]).alias("_arr"))
-    alnum = lambda s: s["kind"].isin([k for k, _ in ALNUM_PATTERNS])
-    keyed = F.transform(F.filter("_arr", alnum), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), rank[s["kind"]].alias("p"), s["term"].alias("term"), s["kind"].alias("kind")))
-    ordered = found.select("id", F.array_sort(keyed).alias("_ord"), F.filter("_arr", lambda s: ~alnum(s)).alias("_more"))
-    prev = lambda i: F.element_at(F.col("_ord"), i)
-    first = F.filter("_ord", lambda s, i: (i == 0) | ~((prev(i)["start"] == s["start"]) & (prev(i)["end"] == s["end"])))
-    token = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["term"].alias("term"), s["kind"].alias("type"))
-    return ordered.select("id", F.explode(F.concat(F.transform(first, token), F.transform("_more", token))).alias("_t")).select("id", "_t.*")
+def _text_tokens(docs: DataFrame, norm: str, id_col: str, more=(), cutter=None) -> DataFrame:
+    """Letter and number tokens, and the matches of ``more`` patterns and of ``cutter``, from one scan of every
+    text; of coinciding letters and numbers the first kind stays."""
+    spans = regex_spans(norm, [*ALNUM_PATTERNS, *more], cutter, once=[k for k, _ in ALNUM_PATTERNS])
+    return docs.select(F.col(id_col).alias("id"), F.explode(spans).alias("_t")).select(
+        "id", "_t.start", "_t.end", "_t.term", F.col("_t.kind").alias("type"))
 
 
 def alnum_tokens(docs: DataFrame, norm: str = "norm", id_col: str = "id") -> DataFrame:
@@ -110,32 +101,46 @@ def dictionary_from_tags(articles: DataFrame, tags: str = "tags") -> DataFrame:
     return t.select(w.alias("word")).where(F.col("word").rlike(f"^[{CJK_RANGE}]+$")).distinct()
 
 
+# Words of a dictionary that every task holds itself; with more, the texts meet them in a join.
+HELD_WORDS = 100_000
+
+
 @dataclass(frozen=True)
 class PreparedDictionary:
-    """Dictionary words (column ``term``), marked for broadcast when their number is within
-    the bound, and the distinct word lengths; prepared once and shared by every text field and
-    query that is tokenized with it."""
+    """Dictionary words, prepared once and shared by every text field and query that is tokenized with them.
+
+    ``held`` has the words themselves if they are few.  Otherwise it is None, and ``words`` (column ``term``) is
+    marked for broadcast when their number is within the bound, with the distinct word ``lengths`` beside it."""
 
     words: DataFrame
     lengths: tuple
+    held: frozenset | None = None
 
 
-def prepare_dictionary(dictionary, max_rows: int = 5_000_000) -> PreparedDictionary:
-    """Check the dictionary's size and collect its distinct word lengths in one small job."""
+def prepare_dictionary(dictionary, max_rows: int = 5_000_000, max_held: int | None = None) -> PreparedDictionary:
+    """Collect a dictionary of up to ``max_held`` words; of a larger one, check the size and collect the word lengths."""
     if isinstance(dictionary, PreparedDictionary):
         return dictionary
+    max_held = HELD_WORDS if max_held is None else max_held
     words = dictionary.select(F.col("word").alias("term")).distinct()
+    few = words.limit(max_held + 1).collect() if max_held else []
+    if max_held and len(few) <= max_held:
+        held = frozenset(r.term for r in few if r.term)
+        return PreparedDictionary(words, tuple(sorted({len(w) for w in held})) or (1,), held)
     stats = words.agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set(F.length("term"))).alias("lens")).first()
     hinted = F.broadcast(words) if stats["n"] <= max_rows else words
     return PreparedDictionary(hinted, tuple(stats["lens"]) or (1,))
 
 
-def _cut_runs(tokens: DataFrame, dictionary, max_dictionary: int) -> DataFrame:
+def _cutter(prepared: PreparedDictionary):
+    return word_cutter(CJK_RUN, prepared.held, "CN_WORD", "CN_CHAR")
+
+
+def _cut_runs(tokens: DataFrame, prepared: PreparedDictionary) -> DataFrame:
     """``tokens`` with every RUN of CJK characters replaced by the dictionary words in it and by the characters
     that no word covers.
 
     Runs and other tokens take the same way, so the scan that found them runs once."""
-    prepared = prepare_dictionary(dictionary, max_dictionary)
     # Words are cut inside the array of a run's characters, so no row carries the run and the work is linear in it.
     # A length of 0 stands for the single characters, -1 for a token that stays whole.
     lengths = F.when(F.col("type") == "RUN", F.array(*[F.lit(n) for n in (0, *prepared.lengths)])).otherwise(F.array(F.lit(-1)))
@@ -160,10 +165,15 @@ def dictionary_tokens(docs: DataFrame, dictionary: DataFrame, norm: str = "norm"
     """CN_WORD for every occurrence of every dictionary word (overlaps kept) and CN_CHAR for
     each CJK character inside no word occurrence.
 
-    Dictionary words consist of CJK ideographs only, so matches lie inside maximal CJK runs:
-    each run is cut into (position, length) candidates for the distinct word lengths and the
-    candidates are joined to the dictionary (broadcast after a size check)."""
-    return _cut_runs(pattern_tokens(docs, norm, CJK_RUN, "RUN", id_col), dictionary, max_dictionary)
+    Dictionary words consist of CJK ideographs only, so matches lie inside maximal CJK runs.  Each
+    task looks up the words of a small dictionary itself.  For a large one, each run is cut into
+    (position, length) candidates for the distinct word lengths and the candidates are joined to the
+    dictionary (broadcast after a size check)."""
+    prepared = prepare_dictionary(dictionary, max_dictionary)
+    if prepared.held is None:
+        return _cut_runs(pattern_tokens(docs, norm, CJK_RUN, "RUN", id_col), prepared)
+    found = docs.select(F.col(id_col).alias("id"), F.explode(regex_spans(norm, [], _cutter(prepared))).alias("_t"))
+    return found.select("id", "_t.start", "_t.end", "_t.term", F.col("_t.kind").alias("type"))
 
 
 def quantity_tokens(docs: DataFrame, norm: str = "norm", id_col: str = "id") -> DataFrame:
@@ -221,7 +231,10 @@ def merge_quantities(tokens: DataFrame) -> DataFrame:
 def _all_tokens(docs: DataFrame, text: str, dictionary: DataFrame, id_col: str, max_dictionary: int) -> DataFrame:
     normed = docs.select(F.col(id_col).alias("id"), normalize(text).alias("norm")) \
         .where(F.col("norm").isNotNull() & (F.col("norm") != ""))
-    return _cut_runs(_text_tokens(normed, "norm", "id", [*QUANTITY_PATTERNS, ("RUN", CJK_RUN)]), dictionary, max_dictionary)
+    prepared = prepare_dictionary(dictionary, max_dictionary)
+    if prepared.held is None:
+        return _cut_runs(_text_tokens(normed, "norm", "id", [*QUANTITY_PATTERNS, ("RUN", CJK_RUN)]), prepared)
+    return _text_tokens(normed, "norm", "id", QUANTITY_PATTERNS, _cutter(prepared))
 
 
 def best_path(cluster):

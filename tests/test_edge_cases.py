@@ -131,6 +131,19 @@ def test_matches_keep_to_their_text_beyond_one_slice(spark):
         assert r.s == ([("NUMBER", 3, 3 + len(n), n), ("LETTER", 2, 3, "a")] if r.id % 3 else None)
 
 
+def test_small_dictionary_is_looked_up_without_a_shuffle_and_finds_what_a_large_one_does(spark):
+    texts = ["共享单车共享单车a1了", "单车", "共享单", "车，享单车二十公里", "x 3元", "共", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
+    words = spark.createDataFrame([("共享",), ("单车",), ("共享单车",), ("享单",), ("车",), ("公里",), (None,)], "word string")
+    few, many = text.prepare_dictionary(words), text.prepare_dictionary(words, max_held=2)
+    assert few.held and many.held is None
+    found = text.analyze(docs, "t", few)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(found.collect()) == sorted(text.analyze(docs, "t", many).collect()) and found.count() == 30
+    normed = docs.withColumnRenamed("t", "norm")
+    assert sorted(text.dictionary_tokens(normed, few).collect()) == sorted(text.dictionary_tokens(normed, many).collect())
+
+
 def test_rate_limit_of_many_users(spark):
     asked = spark.range(50_000).select(F.col("id").alias("request_id"), F.lit("/a").alias("uri"), F.col("id").alias("user_id"),
                                        F.timestamp_seconds("id").alias("ts"))
