@@ -12,7 +12,7 @@ from tessera.functions.net import ipv4_to_long
 from tessera.functions.text import split_keep_inner
 from tessera.operators import aggregates as agg
 from tessera.operators import cells, graph, keyed, sales
-from tessera.operators.geo import EARTH_RADIUS_KM, nearest_within
+from tessera.operators.geo import EARTH_RADIUS_KM, _dense_reach, nearest_within
 from tessera.operators.ranges import range_join
 from tessera.operators.ranking import global_ranks, global_row_index, running_totals, top_n_per_group
 from tessera.plans.messages import route, topic_pattern_regex
@@ -229,6 +229,17 @@ def test_topic_patterns_and_routing(spark):
                           ("applog.recharge", "q_audit"), ("weblog.u1", "q_audit")])
 
 
+def test_nearest_search_of_dense_items_meets_few_of_them(spark):
+    """4,000 probes and 4,000 items within 35 m: 16 million pairs lie within reach."""
+    grid = spark.range(4_000).select("id", (116.4 + F.col("id") % 200 * 2e-6).alias("lng"), (39.9 + F.floor(F.col("id") / 200) * 2e-6).alias("lat"))
+    items = grid.select(F.col("id").alias("bike_id"), F.col("lng").alias("item_lng"), F.col("lat").alias("item_lat"))
+    levels = _dense_reach(grid, items, "bike_id", 0.2, 1, "lat", "lng", "item_lat", "item_lng", EARTH_RADIUS_KM)
+    assert levels.where("_level = 3").count() == 4_000
+    copies = items.withColumn("bike_id", F.explode(F.array("bike_id", F.col("bike_id") + 4_000)))
+    found = nearest_within(grid, ["id"], copies, "bike_id", 0.2, 1)
+    assert found.where("id = bike_id and distance_km = 0 and rank = 1").count() == found.count() == 4_000
+
+
 def test_nearest_within_matches_brute_force(spark):
     random.seed(11)
     items = [(i, 116.4 + random.uniform(-0.01, 0.01), 39.9 + random.uniform(-0.01, 0.01)) for i in range(300)]
