@@ -19,16 +19,24 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-# Parquet bytes that a micro-batch takes in.  Each batch opens and commits every state partition, so
-# their number has to follow the amount of data and not the number of files.
+# Parquet bytes that a micro-batch takes in: at least so many in all, and so many for each state partition.
+# Each batch opens and commits every state partition, so with batches of a fixed size the number of tasks
+# would grow with the amount of data times the number of partitions.
 BATCH_BYTES = 256 << 20
+PARTITION_BYTES = 8 << 20
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of a micro-batch that gives each shuffle partition of the session enough to do."""
+    return max(BATCH_BYTES, PARTITION_BYTES * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType,
-                 max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream, oldest file first: ``name.parquet``, a file or a
     folder of part files, and any later parts ``name-<suffix>.parquet`` dropped beside it.  A batch takes
-    files up to ``max_bytes_per_trigger`` in all, and one file at least."""
+    files up to ``max_bytes_per_trigger`` in all (:func:`batch_bytes` if not given), and one file at least."""
+    max_bytes_per_trigger = max_bytes_per_trigger or batch_bytes(spark)
     return (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
             .parquet(os.path.join(data_dir, f"{{{name}.parquet,{name}-*.parquet}}")))
 

@@ -5,11 +5,12 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tessera.plans import corpus, flash, messages
-from tessera.streaming import jobs
+from tessera.streaming import jobs, sinks
 from tessera.streaming.sinks import VersionedTable, read_latest, run_available
 
 from helpers import assert_same_bag
@@ -178,3 +179,17 @@ def test_small_files_share_a_batch(spark, medium_dir, tmp_path):
     assert len(list((tmp_path / "state" / "commits").glob("[0-9]*"))) == 1
     got = read_latest(spark, str(tmp_path / "out"), ["category"], ["revenue", "orders"])
     assert_same_bag(map(tuple, got.collect()), map(tuple, jobs.running_revenue_by_category(spark, medium_dir).collect()))
+
+
+def test_batches_grow_with_the_number_of_partitions(spark, tmp_path, monkeypatch):
+    """Eight partitions take eight files at once, so sixteen files are two batches."""
+    for k in range(16):
+        pq.write_table(pa.table({"id": [k]}), tmp_path / f"t-{k:02d}.parquet")
+    monkeypatch.setattr(sinks, "BATCH_BYTES", 1)
+    monkeypatch.setattr(sinks, "PARTITION_BYTES", os.path.getsize(tmp_path / "t-00.parquet"))
+    stream = sinks.table_stream(spark, str(tmp_path), "t", spark.range(0).schema)
+    query = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "checkpoint")) \
+        .option("path", str(tmp_path / "out")).trigger(availableNow=True).start()
+    run_available(query)
+    assert query.lastProgress["batchId"] <= 2
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 16
