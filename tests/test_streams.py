@@ -193,3 +193,14 @@ def test_batches_grow_with_the_number_of_partitions(spark, tmp_path, monkeypatch
     run_available(query)
     assert query.lastProgress["batchId"] <= 2
     assert spark.read.parquet(str(tmp_path / "out")).count() == 16
+
+
+def test_archive_writes_few_files_for_many_days(spark, tmp_path):
+    """Messages made up for this test: 40 on each of five days, one file for each day and run of 100 offsets."""
+    rows = spark.range(200).selectExpr(
+        "'orders' AS topic", "0 AS partition", "id AS offset", "'k' AS key", "concat('made up ', id) AS value",
+        "timestamp_seconds(1714521600 + 86400 * (id div 40)) AS timestamp")
+    rows.coalesce(1).write.parquet(str(tmp_path / "broker_messages.parquet"))
+    run_available(jobs.start_archive_messages(spark, str(tmp_path), str(tmp_path / "out"), str(tmp_path / "checkpoint"), 100))
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) == 6
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 200
